@@ -1,0 +1,25 @@
+"""DuckDB statements that state what a report returns, kept beside the reports.
+
+Each ``<query>.sql`` file in this package is a self-contained query over the
+landed tables registered as views under their own names.  They document the
+expected result in plain SQL and serve as an independent check of the Spark
+plans.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def reference_sql(name: str) -> str:
+    """The SQL text of one report."""
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
+
+def available() -> list[str]:
+    """Names of all reports that have reference SQL."""
+    return sorted(
+        p.name[: -len(".sql")]
+        for p in resources.files(__package__).iterdir()
+        if p.name.endswith(".sql")
+    )
