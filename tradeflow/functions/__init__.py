@@ -1,6 +1,6 @@
 """Column expressions shared by the operators."""
 
-from tradeflow.functions.text import is_aggregate, strip_space, WHITE_SPACE_CLASS
+from tradeflow.functions.text import WHITE_SPACE, is_aggregate, strip_space
 from tradeflow.functions.numbers import (
     format_currency,
     growth_pct,
@@ -10,7 +10,7 @@ from tradeflow.functions.numbers import (
 from tradeflow.functions.years import header_year, year_of_header
 
 __all__ = [
-    "WHITE_SPACE_CLASS",
+    "WHITE_SPACE",
     "format_currency",
     "growth_pct",
     "header_year",

@@ -1,8 +1,9 @@
 """Label cleaning.
 
 Partner labels arrive padded with all kinds of white space (tabs, no-break
-spaces, double spaces).  Spark's ``trim`` only removes ASCII spaces, so labels
-are stripped with one explicit character class instead.
+spaces, double spaces).  Spark's plain ``trim`` only removes ASCII spaces, so
+labels are trimmed of an explicit character set instead; trimming a set of
+characters is a plain scan, with no regular expression per row.
 """
 
 from __future__ import annotations
@@ -10,16 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters a label is stripped of: the Unicode White_Space set plus the
-# information separators U+001C..U+001F (the set Python's str.isspace accepts).
-# Written with \xhh / \x{hhhh} escapes, which Java and RE2 both understand.
-WHITE_SPACE_CLASS = (
-    r"[\t\n\x0b\x0c\r\x1c-\x1f \x85\xa0\x{1680}\x{2000}-\x{200a}"
-    r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+# The characters a label is stripped of, in code-point order: the Unicode
+# White_Space characters plus the information separators U+001C..U+001F,
+# which is exactly the set Python's str.isspace() accepts.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x20\x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
 
-_EDGE_SPACE = f"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$"
-
 # The label of the sheet's aggregate line, after stripping; case-sensitive.
 AGGREGATE_LABEL = "World"
 
@@ -27,9 +27,14 @@ AGGREGATE_LABEL = "World"
 def strip_space(column: Column | str) -> Column:
     """Remove leading and trailing white space; inner spaces and case stay."""
     c = F.col(column) if isinstance(column, str) else column
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    return F.trim(c, F.lit(WHITE_SPACE))
 
 
 def is_aggregate(partner: Column | str, label: str = AGGREGATE_LABEL) -> Column:
-    """True for the sheet's aggregate line, never NULL (a NULL label is not one)."""
-    return F.coalesce(strip_space(partner) == F.lit(label), F.lit(False))
+    """True for the sheet's aggregate line, never NULL (a NULL label is not one).
+
+    The substring test runs first and settles almost every row without
+    trimming.
+    """
+    c = F.col(partner) if isinstance(partner, str) else partner
+    return F.coalesce(c.contains(label) & (strip_space(c) == F.lit(label)), F.lit(False))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tradeflow.functions.numbers import format_currency
 from tradeflow.operators.aggregates import explode_years, sum_years, yearly_totals, zero
 from tradeflow.operators.filters import exclude_aggregate, filter_partners
-from tradeflow.operators.reshape import pivot_products, unpivot_products
+from tradeflow.operators.reshape import pivot_products
 from tradeflow.operators.series import growth_columns, growth_series
 from tradeflow.sources.sheets import trade_sheets, year_columns
 
@@ -130,17 +130,29 @@ def pivot_product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return pivot_products(product_totals(spark, data_dir))
 
 
+def product_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each (flow, reporter)'s year by product cross-tab, one row per year.
+
+    The products of a reporter's cross-tab are only those it trades, so a
+    row holds its cells as a ``product -> total`` map rather than as one
+    column per product of every reporter.  A row holds at most one entry per
+    catalogue product.
+    """
+    totals = product_totals(spark, data_dir)
+    return totals.groupBy("flow", "reporter", "year").agg(
+        F.map_from_entries(F.collect_list(F.struct("product", "total"))).alias("cells")
+    )
+
+
 def unpivot_product_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product cross-tab turned back into long rows.
+    """The product cross-tabs turned back into long rows of year, product and value.
 
-    Each (flow, reporter) cross-tab only has the products that reporter
-    trades, so the cells a shared cross-tab leaves empty are dropped; what
-    remains equals the yearly totals per product.
+    Equal to the yearly totals per product; a hole in a cross-tab would
+    stay NULL.
     """
-    matrix = pivot_products(product_totals(spark, data_dir))
-    long = unpivot_products(matrix, value="value")
-    return long.where(F.col("value").isNotNull()).select(
-        "flow", "reporter", "year", "product", "value"
+    crosstabs = product_crosstabs(spark, data_dir)
+    return crosstabs.select(
+        "flow", "reporter", "year", F.explode("cells").alias("product", "value")
     )
 
 
