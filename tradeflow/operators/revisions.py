@@ -22,14 +22,16 @@ from tradeflow.sources.sheets import year_columns
 MERGE_KEY = ["flow", "reporter", "partner", "product_code"]
 
 
-def file_values(wide: DataFrame) -> DataFrame:
+def file_values(wide: DataFrame, unique_rows: bool = False) -> DataFrame:
     """Per merge key and file: the file's yearly sums (NULL when all blank).
 
-    Copies of a sheet row count once.  Two steps, each partially aggregated
-    before its shuffle, so a file or key holding many rows never lands whole
-    on one task.
+    Copies of a sheet row count once; pass ``unique_rows`` when the input
+    already holds each sheet row once, which saves the deduplicating shuffle.
+    Each step is partially aggregated before its shuffle, so a file or key
+    holding many rows never lands whole on one task.
     """
-    rows = dedupe_copies(wide).withColumn("partner", strip_space("partner"))
+    rows = wide if unique_rows else dedupe_copies(wide)
+    rows = rows.withColumn("partner", strip_space("partner"))
     return sum_years(rows, [*MERGE_KEY, "source_file", "published_at"])
 
 

@@ -34,7 +34,9 @@ LONG_TABLE_COLUMNS = ["flow", "source_file", "sheet_row", "year", "reporter", "p
                       "product_code", "product", "value", "published_at"]
 CURRENT_COLUMNS = ["flow", "reporter", "partner", "product_code", "year", "value",
                    "source_file", "published_at"]
-DEFAULT_BUCKETS = 64
+# Key buckets of the current table.  Each micro-batch rewrites the buckets it
+# touches, so size buckets to a few hundred MB of current rows each.
+DEFAULT_BUCKETS = 16
 
 
 @dataclass(frozen=True)
@@ -142,6 +144,7 @@ def start_year_totals(spark: SparkSession, exports: Landing, imports: Landing, t
     sums = sum_years(rows, ["flow", "reporter"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         updated = explode_years(batch, ["flow", "reporter"],
                                 lambda y, c: {"total": F.coalesce(F.col(c), zero())})
         prev_version = _latest_version(spark, table_dir, below=batch_id)
@@ -155,6 +158,7 @@ def start_year_totals(spark: SparkSession, exports: Landing, imports: Landing, t
             )
             updated = kept.unionByName(updated)
         updated.write.mode("overwrite").parquet(f"{table_dir}/version={batch_id}")
+        batch.unpersist()
 
     return _start(sums, merge, checkpoint, trigger, output_mode="update")
 
@@ -199,15 +203,19 @@ def start_revision_merge(spark: SparkSession, exports: Landing, imports: Landing
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         landed = batch.withColumn("bucket", key_bucket(strip_space("partner"), buckets))
-        landed = landed.withColumn("batch_id", F.lit(batch_id))
-        _overwrite_partitions(landed, log_dir, "bucket", "batch_id")
-        touched = [r[0] for r in landed.select("bucket").distinct().collect()]
+        landed = landed.withColumn("batch_id", F.lit(batch_id)).persist()
+        try:
+            _overwrite_partitions(landed.repartition("bucket"), log_dir, "bucket", "batch_id")
+            touched = [r[0] for r in landed.select("bucket").distinct().collect()]
+        finally:
+            landed.unpersist()
         if not touched:
             return
         log = spark.read.parquet(log_dir).where(F.col("bucket").isin(touched))
-        current = current_rows(file_values(log.drop("bucket", "batch_id")))
+        # The log holds each sheet row once: the stream dropped its copies.
+        current = current_rows(file_values(log.drop("bucket", "batch_id"), unique_rows=True))
         current = current.withColumn("bucket", key_bucket(F.col("partner"), buckets))
-        _overwrite_partitions(current, current_dir, "bucket")
+        _overwrite_partitions(current.repartition("bucket"), current_dir, "bucket")
 
     return _start(rows, merge, checkpoint, trigger)
 
