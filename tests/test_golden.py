@@ -191,3 +191,17 @@ def test_current_table_prefers_later_publication(spark, tmp_path):
     ]
     totals = revisions.current_total_by_year(spark, folder).where("year = 2020").collect()
     assert [r["total"] for r in totals] == [Decimal("5.00")]
+
+
+def test_pivot_then_unpivot_gives_back_the_totals(spark, golden):
+    from tradeflow.operators.reshape import pivot_products, unpivot_products
+
+    totals = drilldown.product_totals(spark, golden)
+    matrix = pivot_products(totals)
+    assert matrix.columns == ["flow", "reporter", "year", "Buds", "Ground", "Whole"]
+    back = unpivot_products(matrix, value="total").where("total IS NOT NULL")
+    assert sorted(tuple(r) for r in back.select("flow", "reporter", "year", "product", "total").collect()) == sorted(
+        tuple(r) for r in totals.select("flow", "reporter", "year", "product", "total").collect()
+    )
+    holes = unpivot_products(matrix, value="total").where("flow = 'export' AND product = 'Buds'")
+    assert {r["total"] for r in holes.collect()} == {None}
