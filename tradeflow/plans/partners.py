@@ -164,3 +164,38 @@ def partner_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("labels") >= 2)
         .select("flow", "country", "partner", "row_count")
     )
+
+
+def top_products(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
+    """Each reporter's ``k`` largest products per flow over the whole period.
+
+    World lines and rows without a product are left out; ties go to the
+    product label in code-point order.
+    """
+    rows = exclude_aggregate(trade_sheets(spark, data_dir)).where(F.col("product").isNotNull())
+    totals = period_totals(rows, ["flow", "reporter", "product"])
+    ranked = top_k(
+        totals, ["flow", "reporter"], [F.col("total").desc(), F.col("product").asc()], k
+    )
+    return ranked.select("flow", "reporter", F.col("rank").cast("int"), "product", "total")
+
+
+def partner_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How concentrated each reporter's trade is on few partners, per flow and year.
+
+    ``hhi`` is the Herfindahl-Hirschman index: the sum of squared partner
+    shares in percent (10,000 when one partner takes everything), over raw
+    partner labels without World lines.  Years whose partner totals do not
+    add up to a positive value get a NULL index.  Partners are first summed
+    per year, so the second aggregation sees one row per partner.
+    """
+    per_partner = yearly_totals(
+        named_partner_rows(spark, data_dir), ["flow", "reporter", "partner"]
+    )
+    whole = F.sum("total").over(Window.partitionBy("flow", "reporter", "year"))
+    shares = per_partner.withColumn("share", share_pct(F.col("total"), whole))
+    return shares.groupBy("flow", "reporter", "year").agg(
+        F.count(F.when(F.col("total") != 0, 1)).alias("trading_partners"),
+        F.sum("total").cast("decimal(30,2)").alias("total"),
+        F.when(F.sum("total") > 0, F.sum(F.col("share") * F.col("share"))).alias("hhi"),
+    )
