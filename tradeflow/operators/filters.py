@@ -16,7 +16,8 @@ from tradeflow.functions.text import AGGREGATE_LABEL, is_aggregate, strip_space
 from tradeflow.sources.sheets import sheet_spec
 
 
-def _as_list(values) -> list | None:
+def as_list(values) -> list | None:
+    """A selection as a list: ``None`` stays ``None``, a string becomes a list of one."""
     if values is None:
         return None
     if isinstance(values, str):
@@ -28,7 +29,7 @@ def _as_list(values) -> list | None:
 
 def matches(column: str, values) -> Column:
     """Predicate for ``column`` being one of ``values`` (see module doc)."""
-    wanted = _as_list(values)
+    wanted = as_list(values)
     if wanted is None:
         return F.lit(True)
     present = [v for v in wanted if v is not None]

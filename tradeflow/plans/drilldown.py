@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tradeflow.functions.numbers import format_currency
 from tradeflow.operators.aggregates import explode_years, sum_years, yearly_totals, zero
-from tradeflow.operators.filters import exclude_aggregate, filter_partners
+from tradeflow.operators.filters import as_list, exclude_aggregate, filter_partners, filter_products
 from tradeflow.operators.reshape import pivot_products
 from tradeflow.operators.series import growth_columns, growth_series
 from tradeflow.sources.sheets import trade_sheets, year_columns
@@ -156,6 +156,12 @@ def unpivot_product_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _cross_tab_columns(products) -> list[str] | None:
+    """Cross-tab columns for a product selection; ``None`` lets the data decide."""
+    wanted = as_list(products)
+    return None if wanted is None else [p for p in wanted if p is not None]
+
+
 def product_matrix(
     spark: SparkSession,
     data_dir: str,
@@ -170,10 +176,8 @@ def product_matrix(
     wide = trade_sheets(spark, data_dir).where(F.col("product").isNotNull())
     if not include_aggregate:
         wide = exclude_aggregate(wide)
-    wide = filter_partners(wide, None, products)
-    totals = yearly_totals(wide, ["flow", "reporter", "product"])
-    wanted = None if products is None else [p for p in ([products] if isinstance(products, str) else products) if p is not None]
-    return pivot_products(totals, products=wanted)
+    totals = yearly_totals(filter_products(wide, products), ["flow", "reporter", "product"])
+    return pivot_products(totals, products=_cross_tab_columns(products))
 
 
 def partner_matrix(spark: SparkSession, data_dir: str, partners=None, products=None) -> DataFrame:
@@ -181,5 +185,4 @@ def partner_matrix(spark: SparkSession, data_dir: str, partners=None, products=N
     totals = partner_year_totals(spark, data_dir, partners, products).where(
         F.col("product").isNotNull()
     )
-    wanted = None if products is None else [p for p in ([products] if isinstance(products, str) else products) if p is not None]
-    return pivot_products(totals, products=wanted)
+    return pivot_products(totals, products=_cross_tab_columns(products))
