@@ -18,21 +18,28 @@ from tradeflow.sources.sheets import trade_sheets, year_columns
 FLOW_REPORTER = ["flow", "reporter"]
 
 
-def total_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def _rows(spark: SparkSession, data_dir: str, include_aggregate: bool) -> DataFrame:
+    wide = trade_sheets(spark, data_dir)
+    return wide if include_aggregate else exclude_aggregate(wide)
+
+
+def total_by_year(spark: SparkSession, data_dir: str, include_aggregate: bool = False) -> DataFrame:
     """Yearly total per flow and reporter, without the sheets' World lines.
 
     Rows with no partner or product still count; a NULL reporter is a group.
+    ``include_aggregate`` counts the World lines too, as the overview does.
     """
-    wide = exclude_aggregate(trade_sheets(spark, data_dir))
+    wide = _rows(spark, data_dir, include_aggregate)
     return yearly_totals(wide, FLOW_REPORTER).select("flow", "reporter", "year", "total")
 
 
-def share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def share_by_year(spark: SparkSession, data_dir: str, include_aggregate: bool = False) -> DataFrame:
     """Each year's share of its flow and reporter's all-years total, without World lines.
 
     The share is NULL, never NaN or infinite, when the all-years total is 0.
+    ``include_aggregate`` counts the World lines too.
     """
-    wide = exclude_aggregate(trade_sheets(spark, data_dir))
+    wide = _rows(spark, data_dir, include_aggregate)
     return shares_by_year(wide, FLOW_REPORTER).select(
         "flow", "reporter", "year", "total", "share_pct"
     )
@@ -44,10 +51,7 @@ def overview_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     World lines are included here, exactly like the dashboard's first panel,
     which runs before they are removed.
     """
-    wide = trade_sheets(spark, data_dir)
-    return shares_by_year(wide, FLOW_REPORTER).select(
-        "flow", "reporter", "year", "total", "share_pct"
-    )
+    return share_by_year(spark, data_dir, include_aggregate=True)
 
 
 def _flow_sums(wide: DataFrame) -> tuple[DataFrame, list[int]]:
@@ -63,12 +67,13 @@ def _flow_sums(wide: DataFrame) -> tuple[DataFrame, list[int]]:
     return wide.groupBy("reporter").agg(*aggs), [y for y, _ in cols]
 
 
-def flows_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def flows_by_year(spark: SparkSession, data_dir: str, include_aggregate: bool = False) -> DataFrame:
     """Export and import totals and shares side by side, per reporter and year.
 
     A flow in which the reporter has no rows leaves its columns NULL.
+    ``include_aggregate`` counts the World lines too.
     """
-    wide = exclude_aggregate(trade_sheets(spark, data_dir))
+    wide = _rows(spark, data_dir, include_aggregate)
     sums, years = _flow_sums(wide)
     filled = []
     for flow in ("export", "import"):
@@ -124,12 +129,15 @@ def growth_of_yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def total_by_year_product(spark: SparkSession, data_dir: str) -> DataFrame:
+def total_by_year_product(
+    spark: SparkSession, data_dir: str, include_aggregate: bool = False
+) -> DataFrame:
     """Yearly total per flow, reporter and raw product label, without World lines.
 
     Rows with no product are left out; rows with no partner count.
+    ``include_aggregate`` counts the World lines too.
     """
-    wide = exclude_aggregate(trade_sheets(spark, data_dir)).where(F.col("product").isNotNull())
+    wide = _rows(spark, data_dir, include_aggregate).where(F.col("product").isNotNull())
     return yearly_totals(wide, ["flow", "reporter", "product"]).select(
         "flow", "reporter", "product", "year", "total"
     )
@@ -137,10 +145,7 @@ def total_by_year_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overview_product_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overview's product chart data: yearly totals per product, World lines included."""
-    wide = trade_sheets(spark, data_dir).where(F.col("product").isNotNull())
-    return yearly_totals(wide, ["flow", "reporter", "product"]).select(
-        "flow", "reporter", "product", "year", "total"
-    )
+    return total_by_year_product(spark, data_dir, include_aggregate=True)
 
 
 def product_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
