@@ -1,0 +1,21 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a per-file listing may have and still be broadcast to every task
+# (one short row per landed file: tens of MB at this bound).
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when its row count is at most ``max_rows``.
+
+    Joining raw rows against a broadcast side never shuffles them, so a key
+    that holds a large share of the rows cannot overload one task.  Past the
+    bound the join stays a shuffle join, where adaptive execution splits
+    skewed partitions.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df

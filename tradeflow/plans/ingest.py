@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tradeflow.operators.aggregates import TOTAL, dedupe_copies
 from tradeflow.functions.years import year_of_header
 from tradeflow.operators import reshape
+from tradeflow.operators.joins import broadcast_if_small
 from tradeflow.operators.reshape import long_rows, row_total
 from tradeflow.sources.sheets import (
     EXPORT,
@@ -82,7 +83,8 @@ def load_long_table(spark: SparkSession, wide: DataFrame, table_dir: str) -> str
     load_id = uuid.uuid4().hex
     loaded = _read_or_none(spark, f"{table_dir}/loaded_files")
     if loaded is not None:
-        wide = wide.join(loaded.select("flow", "source_file"), ["flow", "source_file"], "left_anti")
+        done = broadcast_if_small(loaded.select("flow", "source_file").distinct())
+        wide = wide.join(done, ["flow", "source_file"], "left_anti")
     rows = to_long_table(wide).withColumn("load_id", F.lit(load_id))
     (
         rows.sortWithinPartitions("source_file", "sheet_row")

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tradeflow.operators.joins import broadcast_if_small
 from tradeflow.sources.sheets import DEFAULT_YEARS, EXPORT, IMPORT, VALUE, VALUE_PREFIX
 
 # Sheet name -> layout, as the trade-statistics workbooks name their sheets.
@@ -203,7 +204,7 @@ def landed_sheet_rows(spark: SparkSession, root: str, listing: DataFrame, years=
     ``listing`` has ``file_path`` (relative to ``root``) and ``published_at``.
     """
     decoded = decode_workbooks(read_workbooks(spark, root), root, years)
-    pub = listing.select(F.col("file_path").alias("source_file"), "published_at")
+    pub = broadcast_if_small(listing.select(F.col("file_path").alias("source_file"), "published_at"))
     return decoded.join(pub, "source_file", "left").select(
         "flow", "source_file", "sheet_row", "reporter", "partner", "product_code", "product",
         "published_at", *[f"{VALUE_PREFIX}{y}" for y in years],
