@@ -61,7 +61,7 @@ IMPORT_SHEET = (
     + inline("C1", "Imported value in 2022") + "</row>"
     + '<row r="2">' + inline("A2", "Zland") + inline("B2", "Buds") + num("C2", "1234567.8") + "</row>"
 )
-STRINGS = ["Importers", "Product Description", "Xland ", "<r><t>Cinnamon </t></r><r><t>bark</t></r>"]
+STRINGS = ["Importers", "Product Description", "Xland ", "<r><t>Vanilla </t></r><r><t>pods</t></r>"]
 
 
 def test_header_key():
@@ -76,7 +76,7 @@ def test_decode_one_workbook_by_sheet_name_and_header():
     by_key = {(r["flow"], r["sheet_row"]): r for r in rows}
     assert set(by_key) == {("export", 2), ("export", 4), ("import", 2)}
     x = by_key["export", 2]
-    assert (x["partner"], x["product"], x["reporter"]) == ("Xland ", "Cinnamon bark", "Vland")
+    assert (x["partner"], x["product"], x["reporter"]) == ("Xland ", "Vanilla pods", "Vland")
     assert (x["value_2021"], x["value_2022"]) == (None, Decimal("12.50"))
     y = by_key["export", 4]
     assert (y["partner"], y["product"], y["value_2021"], y["value_2022"]) == ("\tYland", None, Decimal("-3.00"), Decimal("0.00"))

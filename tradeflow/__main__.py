@@ -5,7 +5,7 @@
     python -m tradeflow --list
 
 ``DATA_DIR`` holds the landed tables; ``--param`` passes a report's own
-parameters as JSON values, e.g. ``--param products='["Cinnamon bark"]'``.
+parameters as JSON values, e.g. ``--param products='["Vanilla pods"]'``.
 """
 
 from __future__ import annotations

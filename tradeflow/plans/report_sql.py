@@ -11,13 +11,13 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def report_sql(name: str) -> str:
     """The SQL text of one report."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
 def available() -> list[str]:
-    """Names of all reports that have reference SQL."""
+    """Names of all reports that have a SQL statement."""
     return sorted(
         p.name[: -len(".sql")]
         for p in resources.files(__package__).iterdir()
