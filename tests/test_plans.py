@@ -57,3 +57,14 @@ def test_growth_needs_no_window(spark, small_dir):
 def test_top_partners_limits_before_the_window_shuffle(spark, small_dir):
     text = plan_text(partners.top_partners(spark, small_dir))
     assert "WindowGroupLimit" in text
+
+
+def test_one_year_selection_reads_one_value_column(spark, small_dir):
+    text = plan_text(selections.filter_year(spark, small_dir, year=2020))
+    read = [line for line in text.split("\n") if "ReadSchema" in line or "FileScan" in line]
+    assert read and all("2020" in line and "2019" not in line and "2021" not in line for line in read)
+
+
+def test_year_outside_the_headers_gives_no_rows(spark, small_dir):
+    assert selections.filter_year(spark, small_dir, year=1999).count() == 0
+    assert selections.product_year_rows(spark, small_dir, year=2031).count() == 0
