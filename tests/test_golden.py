@@ -205,3 +205,15 @@ def test_pivot_then_unpivot_gives_back_the_totals(spark, golden):
     )
     holes = unpivot_products(matrix, value="total").where("flow = 'export' AND product = 'Buds'")
     assert {r["total"] for r in holes.collect()} == {None}
+
+
+def test_year_range_limits_the_period(spark, golden):
+    rows = overview.share_by_year(spark, golden, years=(2021, 2022)).where("flow = 'export'").collect()
+    assert sorted((r["year"], float(r["total"])) for r in rows) == [(2021, 118.0), (2022, 214.0)]
+    assert sum(r["share_pct"] for r in rows) == pytest.approx(100.0)
+    top = partners.top_partners(spark, golden, years=(2022, 2022)).where("flow = 'export'").orderBy("rank").collect()
+    assert [(r["partner"], float(r["total"])) for r in top][:2] == [("Japan", 80.0), ("India", 75.0)]
+    growth = drilldown.growth_rates(spark, golden, years=(2021, 2022)).where(
+        "flow = 'export' AND partner = 'India' AND product = 'Whole'"
+    ).orderBy("year").collect()
+    assert [r["growth_pct"] for r in growth] == [0.0, 0.0]

@@ -22,19 +22,20 @@ SERIES = ["flow", "reporter", "partner", "product"]
 DEFAULT_YEAR = 2022
 
 
-def series_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_rows(spark: SparkSession, data_dir: str, years=None) -> DataFrame:
     """Wide rows that belong to a partner and product series."""
-    wide = trade_sheets(spark, data_dir)
+    wide = trade_sheets(spark, data_dir, years=years)
     wide = wide.where(F.col("partner").isNotNull() & F.col("product").isNotNull())
     return exclude_aggregate(wide)
 
 
-def growth_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def growth_rates(spark: SparkSession, data_dir: str, years=None) -> DataFrame:
     """Year-on-year growth of every series, carrying the last known value over blanks.
 
-    ``100, 150, NULL, 75`` gives ``0, 50, 0, -50``.
+    ``100, 150, NULL, 75`` gives ``0, 50, 0, -50``.  ``years=(lo, hi)`` limits
+    the series; the first year kept has growth 0.
     """
-    return growth_series(series_rows(spark, data_dir), SERIES, carry=True).select(
+    return growth_series(series_rows(spark, data_dir, years), SERIES, carry=True).select(
         *SERIES, "year", "value", "growth_pct"
     )
 
@@ -50,8 +51,13 @@ def growth_rates_no_carry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def growth_for_year(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Growth of every series in one year, computed over the full series first."""
-    return growth_rates(spark, data_dir).where(F.col("year") == F.lit(int(year)))
+    """Growth of every series in one year, computed over the full series first.
+
+    Growth in a year depends only on that year and earlier ones, so later
+    year columns are not read.
+    """
+    series = growth_rates(spark, data_dir, years=(0, int(year)))
+    return series.where(F.col("year") == F.lit(int(year)))
 
 
 def partner_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,28 +18,34 @@ from tradeflow.sources.sheets import trade_sheets, year_columns
 FLOW_REPORTER = ["flow", "reporter"]
 
 
-def _rows(spark: SparkSession, data_dir: str, include_aggregate: bool) -> DataFrame:
-    wide = trade_sheets(spark, data_dir)
+def _rows(spark: SparkSession, data_dir: str, include_aggregate: bool, years=None) -> DataFrame:
+    wide = trade_sheets(spark, data_dir, years=years)
     return wide if include_aggregate else exclude_aggregate(wide)
 
 
-def total_by_year(spark: SparkSession, data_dir: str, include_aggregate: bool = False) -> DataFrame:
+def total_by_year(
+    spark: SparkSession, data_dir: str, include_aggregate: bool = False, years=None
+) -> DataFrame:
     """Yearly total per flow and reporter, without the sheets' World lines.
 
     Rows with no partner or product still count; a NULL reporter is a group.
-    ``include_aggregate`` counts the World lines too, as the overview does.
+    ``include_aggregate`` counts the World lines too, as the overview does;
+    ``years=(lo, hi)`` limits the years (all years found by default).
     """
-    wide = _rows(spark, data_dir, include_aggregate)
+    wide = _rows(spark, data_dir, include_aggregate, years)
     return yearly_totals(wide, FLOW_REPORTER).select("flow", "reporter", "year", "total")
 
 
-def share_by_year(spark: SparkSession, data_dir: str, include_aggregate: bool = False) -> DataFrame:
+def share_by_year(
+    spark: SparkSession, data_dir: str, include_aggregate: bool = False, years=None
+) -> DataFrame:
     """Each year's share of its flow and reporter's all-years total, without World lines.
 
     The share is NULL, never NaN or infinite, when the all-years total is 0.
-    ``include_aggregate`` counts the World lines too.
+    ``include_aggregate`` counts the World lines too; ``years=(lo, hi)``
+    limits the period the shares are taken of.
     """
-    wide = _rows(spark, data_dir, include_aggregate)
+    wide = _rows(spark, data_dir, include_aggregate, years)
     return shares_by_year(wide, FLOW_REPORTER).select(
         "flow", "reporter", "year", "total", "share_pct"
     )
@@ -67,13 +73,16 @@ def _flow_sums(wide: DataFrame) -> tuple[DataFrame, list[int]]:
     return wide.groupBy("reporter").agg(*aggs), [y for y, _ in cols]
 
 
-def flows_by_year(spark: SparkSession, data_dir: str, include_aggregate: bool = False) -> DataFrame:
+def flows_by_year(
+    spark: SparkSession, data_dir: str, include_aggregate: bool = False, years=None
+) -> DataFrame:
     """Export and import totals and shares side by side, per reporter and year.
 
     A flow in which the reporter has no rows leaves its columns NULL.
-    ``include_aggregate`` counts the World lines too.
+    ``include_aggregate`` counts the World lines too; ``years=(lo, hi)``
+    limits the period.
     """
-    wide = _rows(spark, data_dir, include_aggregate)
+    wide = _rows(spark, data_dir, include_aggregate, years)
     sums, years = _flow_sums(wide)
     filled = []
     for flow in ("export", "import"):

@@ -19,27 +19,31 @@ from tradeflow.sources.sheets import trade_sheets
 TOP_K = 10
 
 
-def named_partner_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def named_partner_rows(spark: SparkSession, data_dir: str, years=None) -> DataFrame:
     """Wide rows with a partner label that is not the sheet's World line."""
-    wide = trade_sheets(spark, data_dir)
+    wide = trade_sheets(spark, data_dir, years=years)
     return exclude_aggregate(wide.where(F.col("partner").isNotNull()))
 
 
-def total_by_partner(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole-period total per flow, reporter and raw partner label."""
-    rows = named_partner_rows(spark, data_dir)
+def total_by_partner(spark: SparkSession, data_dir: str, years=None) -> DataFrame:
+    """Whole-period total per flow, reporter and raw partner label.
+
+    ``years=(lo, hi)`` limits the period (all years found by default).
+    """
+    rows = named_partner_rows(spark, data_dir, years)
     return period_totals(rows, ["flow", "reporter", "partner"]).select(
         "flow", "reporter", "partner", "total"
     )
 
 
-def top_partners(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
+def top_partners(spark: SparkSession, data_dir: str, k: int = TOP_K, years=None) -> DataFrame:
     """Each reporter's ``k`` largest export and import partners over the whole period.
 
     Ranked by total descending, ties broken by partner label in code-point
-    order; a group with fewer partners returns all of them.
+    order; a group with fewer partners returns all of them.  ``years=(lo, hi)``
+    limits the period.
     """
-    totals = total_by_partner(spark, data_dir)
+    totals = total_by_partner(spark, data_dir, years)
     ranked = top_k(
         totals, ["flow", "reporter"], [F.col("total").desc(), F.col("partner").asc()], k
     )
