@@ -20,9 +20,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeflow.operators.aggregates import TOTAL, dedupe_copies
 from tradeflow.functions.years import year_of_header
 from tradeflow.operators import reshape
+from tradeflow.operators.aggregates import TOTAL, dedupe_copies
 from tradeflow.operators.joins import broadcast_if_small
 from tradeflow.operators.reshape import long_rows, row_total
 from tradeflow.sources.sheets import (
@@ -71,7 +71,9 @@ def read_long_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The committed rows of a long trade table written by :func:`load_long_table`."""
     loads = spark.read.parquet(f"{table_dir}/loaded_files").select("load_id").distinct()
     rows = spark.read.parquet(f"{table_dir}/rows")
-    return rows.join(loads, "load_id", "left_semi").select(*LONG_TABLE_COLUMNS)
+    # One load usually holds most rows, so the load list is broadcast rather
+    # than shuffled against them.
+    return rows.join(broadcast_if_small(loads), "load_id", "left_semi").select(*LONG_TABLE_COLUMNS)
 
 
 def load_long_table(spark: SparkSession, wide: DataFrame, table_dir: str) -> str:
