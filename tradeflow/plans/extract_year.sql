@@ -23,8 +23,8 @@ distinct_cells AS (
     SELECT * EXCLUDE (vals), unnest(range(2013, 2023)) AS year, unnest(vals) AS value
     FROM distinct_sheets
 )
-SELECT CASE table_name WHEN 'export_sheet_rows' THEN 'export' ELSE 'import' END AS flow,
-       column_name AS header, CAST(regexp_extract(column_name, '([0-9]{4})', 1) AS INT) AS year
-FROM information_schema.columns
-WHERE table_name IN ('export_sheet_rows', 'import_sheet_rows')
-  AND regexp_matches(column_name, '[0-9]{4}')
+SELECT flow, header, CAST(regexp_extract(header, '([0-9]{4})', 1) AS INT) AS year
+FROM (SELECT 'export' AS flow, column_name AS header FROM (DESCRIBE export_sheet_rows)
+      UNION ALL
+      SELECT 'import' AS flow, column_name AS header FROM (DESCRIBE import_sheet_rows))
+WHERE regexp_matches(header, '[0-9]{4}')
