@@ -89,7 +89,9 @@ def load_long_table(spark: SparkSession, wide: DataFrame, table_dir: str) -> str
         wide = wide.join(done, ["flow", "source_file"], "left_anti")
     rows = to_long_table(wide).withColumn("load_id", F.lit(load_id))
     (
-        rows.sortWithinPartitions("source_file", "sheet_row")
+        # Sorted by the partition columns first, so the writer adds no sort of
+        # its own; file-ordered rows give tight row-group statistics.
+        rows.sortWithinPartitions("flow", "year", "source_file", "sheet_row")
         .write.mode("append")
         .partitionBy("flow", "year")
         .parquet(f"{table_dir}/rows")

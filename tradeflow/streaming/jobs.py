@@ -107,7 +107,8 @@ def start_trade_ingest(spark: SparkSession, exports: Landing, imports: Landing,
             "batch_id", F.lit(batch_id)
         )
         _overwrite_partitions(
-            out.sortWithinPartitions("source_file", "sheet_row"), table_dir, "flow", "year", "batch_id"
+            out.sortWithinPartitions("flow", "year", "batch_id", "source_file", "sheet_row"),
+            table_dir, "flow", "year", "batch_id",
         )
 
     return _start(rows, write_batch, checkpoint, trigger)
