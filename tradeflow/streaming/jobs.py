@@ -212,7 +212,10 @@ def start_revision_merge(spark: SparkSession, exports: Landing, imports: Landing
             landed.unpersist()
         if not touched:
             return
-        log = spark.read.parquet(log_dir).where(F.col("bucket").isin(touched))
+        # List only the touched bucket folders, not the whole log's history.
+        log = spark.read.option("basePath", log_dir).parquet(
+            *[f"{log_dir}/bucket={b}" for b in sorted(touched)]
+        )
         # The log holds each sheet row once: the stream dropped its copies.
         current = current_rows(file_values(log.drop("bucket", "batch_id"), unique_rows=True))
         current = current.withColumn("bucket", key_bucket(F.col("partner"), buckets))
