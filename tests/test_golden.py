@@ -217,3 +217,12 @@ def test_year_range_limits_the_period(spark, golden):
         "flow = 'export' AND partner = 'India' AND product = 'Whole'"
     ).orderBy("year").collect()
     assert [r["growth_pct"] for r in growth] == [0.0, 0.0]
+
+
+def test_unpivot_handles_awkward_column_names(spark):
+    from tradeflow.operators.reshape import unpivot_products
+
+    # Made-up product names with a dot, a backtick and spaces.
+    matrix = spark.createDataFrame([("export", "X", 2020, 1, 2, 3)], ["flow", "reporter", "year", "a.b", "c`d", " e "])
+    got = sorted((r["product"], r["value"]) for r in unpivot_products(matrix).collect())
+    assert got == [(" e ", 3), ("a.b", 1), ("c`d", 2)]

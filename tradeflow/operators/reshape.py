@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 
 from tradeflow.sources.sheets import SheetSpec, value_columns, year_columns
 
+def quoted(name: str) -> F.Column:
+    """A column by its exact name, whatever characters the name holds."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 LONG_COLUMNS = (
     "flow",
     "reporter",
@@ -75,7 +80,7 @@ def unpivot_years(
     cols = value_columns(sheet.columns, spec.value_marker)
     if not cols:
         raise ValueError("the sheet has no value columns")
-    cells = [F.struct(F.lit(y).alias("year"), F.col(f"`{c}`").alias("value")) for y, c in cols]
+    cells = [F.struct(F.lit(y).alias("year"), quoted(c).alias("value")) for y, c in cols]
     return sheet.select(
         *ids, spec.partner_column, "product_description", F.inline(F.array(*cells))
     )
@@ -124,6 +129,6 @@ def unpivot_products(
         return matrix.select(*index, F.lit(None).cast("string").alias("product"),
                              F.lit(None).cast("decimal(30,2)").alias(value)).where(F.lit(False))
     cells = [
-        F.struct(F.lit(p).alias("product"), F.col(f"`{p}`").alias(value)) for p in products
+        F.struct(F.lit(p).alias("product"), quoted(p).alias(value)) for p in products
     ]
     return matrix.select(*index, F.inline(F.array(*cells)))

@@ -119,7 +119,7 @@ def normalize_sheet(raw: DataFrame, spec: SheetSpec, years=None, strict: bool =
         F.col("product_code"),
         F.col("product_description").alias("product"),
         F.col("published_at"),
-        *[F.col(f"`{c}`").cast(VALUE).alias(f"{VALUE_PREFIX}{y}") for y, c in picked],
+        *[F.col("`" + c.replace("`", "``") + "`").cast(VALUE).alias(f"{VALUE_PREFIX}{y}") for y, c in picked],
     )
 
 
