@@ -226,3 +226,12 @@ def test_unpivot_handles_awkward_column_names(spark):
     matrix = spark.createDataFrame([("export", "X", 2020, 1, 2, 3)], ["flow", "reporter", "year", "a.b", "c`d", " e "])
     got = sorted((r["product"], r["value"]) for r in unpivot_products(matrix).collect())
     assert got == [(" e ", 3), ("a.b", 1), ("c`d", 2)]
+
+
+def test_selector_lists_for_one_flow(spark, golden):
+    rows = partners.distinct_partners(spark, golden, flow="import").collect()
+    assert [r["partner"] for r in rows] == ["China", "India"]
+    products = [r["product"] for r in partners.distinct_products(spark, golden, flow="export").collect()]
+    assert products == [None, "Ground", "Whole"]
+    with pytest.raises(ValueError):
+        partners.distinct_products(spark, golden, flow="both")

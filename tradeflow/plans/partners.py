@@ -14,7 +14,7 @@ from tradeflow.functions.text import AGGREGATE_LABEL, is_aggregate, strip_space
 from tradeflow.operators.aggregates import period_totals, yearly_totals
 from tradeflow.operators.filters import exclude_aggregate
 from tradeflow.operators.ranking import top_k
-from tradeflow.sources.sheets import trade_sheets
+from tradeflow.sources.sheets import sheet_spec, trade_sheets
 
 TOP_K = 10
 
@@ -112,12 +112,17 @@ def value_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def distinct_partners(spark: SparkSession, data_dir: str) -> DataFrame:
+def _flows(flow: str | None) -> tuple[str, ...]:
+    return ("export", "import") if flow is None else (sheet_spec(flow).flow,)
+
+
+def distinct_partners(spark: SparkSession, data_dir: str, flow: str | None = None) -> DataFrame:
     """Sorted partner labels per flow and reporter, for the partner selector.
 
     Raw labels; World lines are left out and a NULL label is one entry.
+    ``flow`` limits the list (and the scan) to one sheet.
     """
-    wide = trade_sheets(spark, data_dir)
+    wide = trade_sheets(spark, data_dir, flows=_flows(flow))
     return (
         wide.where(~is_aggregate("partner"))
         .select("flow", "reporter", "partner")
@@ -130,9 +135,12 @@ def distinct_partners(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sorted raw product labels per flow, for the product selector; NULL is one entry."""
-    wide = trade_sheets(spark, data_dir)
+def distinct_products(spark: SparkSession, data_dir: str, flow: str | None = None) -> DataFrame:
+    """Sorted raw product labels per flow, for the product selector; NULL is one entry.
+
+    ``flow`` limits the list (and the scan) to one sheet.
+    """
+    wide = trade_sheets(spark, data_dir, flows=_flows(flow))
     return (
         wide.select("flow", "product")
         .distinct()
