@@ -32,6 +32,7 @@ REPORTS = {
     "total_by_partner": partners.total_by_partner,
     "partner_share_of_total": partners.partner_share_of_total,
     "partner_concentration": partners.partner_concentration,
+    "mirror_flows": partners.mirror_flows,
     "total_by_country": partners.total_by_country,
     "value_classes": partners.value_classes,
     "distinct_partners": partners.distinct_partners,

@@ -211,3 +211,30 @@ def partner_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("total").cast("decimal(30,2)").alias("total"),
         F.when(F.sum("total") > 0, F.sum(F.col("share") * F.col("share"))).alias("hhi"),
     )
+
+
+def mirror_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country pair's trade as both sides report it, per year.
+
+    ``export_reported`` is what ``exporter`` reports exporting to ``importer``
+    (its export sheet, partner stripped); ``import_reported`` is what
+    ``importer`` reports importing from ``exporter``.  Pairs reported by only
+    one side keep NULL for the other.  ``gap`` is export minus import where
+    both exist.  Both sides are aggregated to one row per pair and year
+    before the join, so the join never sees raw sheet rows.
+    """
+    rows = country_sheet_rows(spark, data_dir).where(F.col("reporter").isNotNull())
+    totals = yearly_totals(rows, ["flow", "reporter", "country"])
+    exports = totals.where(F.col("flow") == "export").select(
+        F.col("reporter").alias("exporter"), F.col("country").alias("importer"), "year",
+        F.col("total").alias("export_reported"),
+    )
+    imports = totals.where(F.col("flow") == "import").select(
+        F.col("country").alias("exporter"), F.col("reporter").alias("importer"), "year",
+        F.col("total").alias("import_reported"),
+    )
+    pairs = exports.join(imports, ["exporter", "importer", "year"], "full_outer")
+    return pairs.select(
+        "exporter", "importer", "year", "export_reported", "import_reported",
+        (F.col("export_reported") - F.col("import_reported")).alias("gap"),
+    )
