@@ -31,6 +31,8 @@ LEAST_LENGTH, MOST_SYMBOLS = 16, 64
 SCORE_PER_SYMBOL = 0.5
 """A credential is at least e^0.5 times likelier per character than an ordinary string."""
 
+REDACTED = "[secret]"
+
 _ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
 )
@@ -55,21 +57,51 @@ def leaked_secrets(documents: DataFrame) -> DataFrame:
     A null text is empty.  Rows without a doc_id are left out.  A kind with fewer
     than 20 different examples finds nothing beyond its format.
     """
-    documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where(
-        "doc_id is not null"
+    scanned = _scanned(documents.where("doc_id is not null"))
+    return scanned.mapInArrow(
+        _scored(_automata(scanned)),
+        "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string, n_by_likelihood long",
     )
-    scanned = stored(
-        documents.mapInArrow(
+
+
+def without_secrets(documents: DataFrame) -> DataFrame:
+    """``documents`` with every credential in column text replaced by ``[secret]``.
+
+    All rows and columns stay; only texts that hold a credential change.
+    """
+    machines = _automata(_scanned(documents))
+    place = documents.columns.index("text")
+
+    def redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [redacted(text.as_py(), machines) if text.is_valid else None for text in batch.column(place)]
+            yield batch.set_column(place, "text", pa.array(texts, pa.string()))
+
+    return documents.mapInArrow(redact, documents.schema)
+
+
+def redacted(text: str, machines: dict[int, Automaton]) -> str:
+    base, _ = fixed_formats(text)
+    spans = [(start, end) for _, start, end in base]
+    spans += [m.span() for m in outside(_LONG.finditer(text), spans) if likeliest(m[0], machines) is not None]
+    parts, end = [], 0
+    for start, stop in sorted(spans):
+        if start >= end:
+            parts += [text[end:start], REDACTED]
+        end = max(end, stop)
+    return "".join([*parts, text[end:]])
+
+
+def _scanned(documents: DataFrame) -> DataFrame:
+    """The finds by format and all long strings of each text."""
+    return stored(
+        documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
             _scan,
             "doc_id long, base array<struct<kind: int, start: int, end: int>>, "
             "strings array<struct<kind: int, start: int, string: string>>",
         ),
         "secrets-scanned",
     )
-    return scanned.mapInArrow(
-        _scored(_automata(scanned)),
-        "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string, n_by_likelihood long",
-    )
 
 
 def _automata(scanned: DataFrame) -> dict[int, Automaton]:
