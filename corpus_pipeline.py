@@ -14,27 +14,28 @@ from tradeflow.llm.mixture import mixed_text
 from tradeflow.llm.near_dedup import near_duplicates
 from tradeflow.llm.queries import table
 from tradeflow.llm.secrets import without_secrets
-from tradeflow.llm.stored import stored
+from tradeflow.llm.stored import few, stored
 from tradeflow.llm.toxicity import toxicity_scores
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that are more likely toxic than not."""
     scores = toxicity_scores(docs, table(spark, data_dir, "labels"))
-    return docs.join(scores.where("predicted = 1").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    toxic = stored(scores.where("predicted = 1").select("doc_id"), "toxic-documents")
+    return docs.join(few(toxic), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group with nearly the same text, and one of equal rows."""
-    copies = near_duplicates(docs).where("not kept").select("doc_id")
+    copies = stored(near_duplicates(docs).where("not kept").select("doc_id").distinct(), "near-copies")
     kept = docs.join(copies, "doc_id", "left_anti")
     return kept.dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold an item of a benchmark."""
-    leaks = leaked_items(docs, table(spark, data_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    leaks = leaked_items(docs, table(spark, data_dir, "benchmark")).select("doc_id").distinct()
+    return docs.join(few(stored(leaks, "leaking-documents")), "doc_id", "left_anti").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

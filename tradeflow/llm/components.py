@@ -17,7 +17,7 @@ def components(links: DataFrame) -> DataFrame:
     number of rounds grows with the logarithm of a component's size, and no
     node's neighbours are ever gathered in one place.
     """
-    links = _ordered(links.select(F.col("a").alias("high"), F.col("b").alias("low")))
+    links = stored(_ordered(links.select(F.col("a").alias("high"), F.col("b").alias("low"))), "links")
     before = None
     while True:
         links = stored(_small_star(_large_star(links)), "components")

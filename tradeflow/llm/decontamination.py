@@ -24,14 +24,12 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeflow.llm.stored import stored
+from tradeflow.llm.stored import few, stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BLOCKS, BLOCK_BITS, BLOCK_FLIPS = 4, 16, 3
 RADIUS = BLOCKS * (BLOCK_FLIPS + 1) - 1
-BROADCAST_ROWS = 1_000_000
-"""Up to so many rows of two or three numbers are sent to every executor; larger tables are shuffled."""
 
 
 def leaked_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -52,7 +50,7 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = stored(items.select("item_id", F.size("words").alias("n_words"), "shingles", _simhash(F.col("words")).alias("print")).distinct(), "benchmark-items")
     places = stored(_places(documents, items), "benchmark-places")
     texts = documents.where("doc_id is not null").select("doc_id", "text")
-    found = texts.join(_small(places), "doc_id").select("doc_id", "windows", _words(F.col("text")).alias("words"))
+    found = texts.join(few(places), "doc_id").select("doc_id", "windows", _words(F.col("text")).alias("words"))
     window = F.col("window")
     found = (
         found.select(
@@ -131,17 +129,13 @@ def _places(documents: DataFrame, items: DataFrame) -> DataFrame:
     words = documents.where("doc_id is not null").select("doc_id", _words(F.col("text")).alias("words"))
     held = words.select("doc_id", F.posexplode(_shingles(F.col("words"))).alias("position", "shingle"))
     return (
-        held.join(_small(stored(wanted, "benchmark-shingles")), "shingle")
+        held.join(few(stored(wanted, "benchmark-shingles")), "shingle")
         .select("doc_id", F.struct(F.greatest(F.col("position") - F.col("offset"), F.lit(0)).alias("first_word"), "n_words").alias("window"))
         .groupBy("doc_id")
         .agg(F.collect_set("window").alias("windows"))
     )
 
 
-def _small(table: DataFrame) -> DataFrame:
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
-
-
 def _within_radius(windows: DataFrame, items: DataFrame) -> DataFrame:
     """Windows with each item of their length whose fingerprint differs in at most RADIUS bits."""
     flips = [sum(1 << bit for bit in bits) for n in range(BLOCK_FLIPS + 1) for bits in combinations(range(BLOCK_BITS), n)]

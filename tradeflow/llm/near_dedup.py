@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeflow.llm.components import components
-from tradeflow.llm.stored import stored
+from tradeflow.llm.stored import few, stored
 from tradeflow.llm.words import Texts, mix, texts_of, windows
 
 SHINGLE_WORDS = 5
@@ -93,7 +93,7 @@ def _links(classes: DataFrame, documents: DataFrame) -> DataFrame:
     crowded = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = stored(members.join(crowded, "bucket"), "near-members")
 
-    sets = documents.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    sets = documents.join(few(members.select("doc_id").distinct()), "doc_id", "left_semi")
     sets = stored(
         sets.mapInArrow(_sets, "doc_id long, shingles binary").dropDuplicates(["doc_id"]), "near-sets"
     )
@@ -126,8 +126,8 @@ def _links(classes: DataFrame, documents: DataFrame) -> DataFrame:
     )
     members = members.join(mixed.where("least != most and size > 2").select("bucket"), "bucket")
     members = stored(members.join(classes.select("doc_id", "buckets", "signature"), "doc_id"), "near-open")
-    rest = _compared(_open_pairs(members), sets).where("linked").select("a", "b")
-    return links.union(rest)
+    rest = stored(_compared(_open_pairs(members), sets), "near-open-pairs")
+    return links.union(rest.where("linked").select("a", "b"))
 
 
 def _open_pairs(members: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeflow.llm.stored import stored
+from tradeflow.llm.stored import few, stored
 from tradeflow.llm.words import texts_of
 
 BEST = 10
@@ -27,8 +27,6 @@ K1, B = 1.2, 0.75
 SHARD_DOCUMENTS = 20_000
 QUERIES_AT_ONCE = 20_000
 BLOCK = 64
-BROADCAST_ROWS = 1_000_000
-"""Up to so many words of queries are sent to every executor; larger tables are shuffled."""
 
 
 def similar_documents(documents: DataFrame, queries: DataFrame, best: int = BEST) -> DataFrame:
@@ -60,13 +58,11 @@ def similar_documents(documents: DataFrame, queries: DataFrame, best: int = BEST
 
     shards = -(-count // SHARD_DOCUMENTS)
     parts = max(1, -(-asked.select("query_id").distinct().count() // QUERIES_AT_ONCE))
-    wanted = asked.select("word").distinct()
-    wanted = F.broadcast(wanted) if asked.count() <= BROADCAST_ROWS else wanted
     norm = K1 * (1 - B + B * F.col("length") / (totals["length"] or 1.0))
     listed = (
         postings.select("doc_id", "length", F.explode(F.arrays_zip("words", "times")).alias("w"))
         .select("doc_id", F.col("w.words").alias("word"), (F.col("w.times") * (K1 + 1) / (F.col("w.times") + norm)).alias("weight"))
-        .join(wanted, "word")
+        .join(few(asked.select("word").distinct()), "word")
         .withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)))
         .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
     )
