@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeflow.llm.stored import stored
+from tradeflow.llm.stored import few, stored
 from tradeflow.llm.words import texts_of, windows
 
 RUN_WORDS = 50
@@ -49,11 +49,19 @@ def without_repeated_passages(documents: DataFrame) -> DataFrame:
     whole = stored(documents.mapInArrow(_whole, "doc_id long, n_words long, sha binary"), "passage-texts")
     first = whole.where(f"n_words >= {RUN_WORDS}").groupBy("sha").agg(F.min("doc_id").alias("first_id"))
 
+    # All of a copy is in the first document of its kind, so only that one is searched.
+    copies = (
+        whole.join(first, "sha", "left")
+        .groupBy("doc_id")
+        .agg(F.min(F.coalesce(F.col("first_id") < F.col("doc_id"), F.lit(False))).alias("copied"))
+        .where("copied")
+        .select("doc_id")
+    )
+    documents = documents.join(few(stored(copies, "passage-copies")), "doc_id", "left_anti")
     anchors = documents.mapInArrow(_anchors, "anchor long, doc_id long, position int")
     common = anchors.groupBy("anchor").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
     places = (
         anchors.join(common.where("least != most").select("anchor"), "anchor")
-        .join(first.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
         .groupBy("doc_id")
         .agg(F.collect_list("position").alias("positions"))
     )
