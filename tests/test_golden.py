@@ -105,7 +105,7 @@ def test_product_matrix_with_and_without_world(spark, golden):
     m = drilldown.product_matrix(spark, golden, products=["Whole", "Ground"], include_aggregate=True)
     rows = m.where("flow = 'export' AND year >= 2019").orderBy("year").collect()
     assert [int(r["Whole"]) for r in rows] == [230, 410, 110, 340]
-    m = drilldown.product_matrix(spark, golden, products=["Whole"])
+    m = drilldown.product_matrix(spark, golden, products=["Whole"], include_aggregate=False)
     rows = m.where("flow = 'export' AND year >= 2019").orderBy("year").collect()
     assert [int(r["Whole"]) for r in rows] == [115, 205, 55, 170]
 

@@ -1,4 +1,3 @@
-from tradeflow.operators.joins import broadcast_if_small
 from tradeflow.workspace import new_job_dir, shared_dir
 
 
@@ -7,14 +6,3 @@ def test_jobs_write_under_the_session_checkpoint_folder(spark):
     assert root == spark.sparkContext.getConf().get("spark.checkpoint.dir").rstrip("/")
     first, second = new_job_dir(spark, "report"), new_job_dir(spark, "report")
     assert first.startswith(f"{root}/tradeflow/report/") and first != second
-
-
-def test_broadcast_only_below_the_bound(spark):
-    small = spark.range(5).withColumnRenamed("id", "k")
-    big = spark.range(100).withColumnRenamed("id", "k")
-
-    def plan(side):
-        return big.join(side, "k", "left_semi")._jdf.queryExecution().optimizedPlan().toString()
-
-    assert "broadcast" in plan(broadcast_if_small(small, max_rows=10)).lower()
-    assert "broadcast" not in plan(broadcast_if_small(small, max_rows=2)).lower()

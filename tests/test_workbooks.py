@@ -5,12 +5,12 @@ Labels and values in these workbooks are made up for the test.
 
 import io
 import os
+import re
 import zipfile
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
-from tradeflow.sources.workbooks import decode_workbook, header_key, landed_sheet_rows
+from tradeflow.sources.sheets import EXPORT
+from tradeflow.sources.workbooks import decode_workbook, decode_workbooks, header_key, read_workbooks
 
 NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 RNS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -72,21 +72,32 @@ def test_header_key():
 def test_decode_one_workbook_by_sheet_name_and_header():
     content = xlsx("Vland", {"notes": "", "supplying_markets": IMPORT_SHEET, "importing_markets": EXPORT_SHEET},
                    STRINGS)
-    rows = decode_workbook(content, "a.xlsx", years=(2021, 2022))
+    rows = decode_workbook(content)
     by_key = {(r["flow"], r["sheet_row"]): r for r in rows}
     assert set(by_key) == {("export", 2), ("export", 4), ("import", 2)}
     x = by_key["export", 2]
     assert (x["partner"], x["product"], x["reporter"]) == ("Xland ", "Vanilla pods", "Vland")
-    assert (x["value_2021"], x["value_2022"]) == (None, Decimal("12.50"))
+    assert x["values"] == {2021: None, 2022: Decimal("12.50")}
     y = by_key["export", 4]
-    assert (y["partner"], y["product"], y["value_2021"], y["value_2022"]) == ("\tYland", None, Decimal("-3.00"), Decimal("0.00"))
+    assert (y["partner"], y["product"], y["values"]) == ("\tYland", None, {2021: Decimal("-3.00"), 2022: Decimal("0.00")})
     z = by_key["import", 2]
-    assert (z["partner"], z["value_2022"], z["value_2021"]) == ("Zland", Decimal("1234567.80"), None)
+    assert (z["partner"], z["values"]) == ("Zland", {2022: Decimal("1234567.80")})
 
 
 def test_missing_trade_sheet_gives_no_rows():
     content = xlsx("Vland", {"cover": "", "notes": ""})
-    assert decode_workbook(content, "b.xlsx") == []
+    assert list(decode_workbook(content)) == []
+
+
+def test_rows_and_cells_without_a_reference_follow_each_other():
+    bare = re.sub(r' r="[A-Z]*[0-9]+"', "", (
+        '<row r="1">' + inline("A1", "Importers") + inline("B1", "Product Code") + inline("C1", "EXPORTED VALUE IN 2023")
+        + '</row><row r="2">' + inline("A2", "Xland") + num("B2", "90611") + num("C2", "1234.5599999999999") + "</row>"
+    ))
+    rows = list(decode_workbook(xlsx("Vland", {"Exports": bare}), sheets={"Exports": EXPORT}))
+    assert [(r["sheet_row"], r["partner"], r["product_code"], r["values"]) for r in rows] == [
+        (2, "Xland", "090611", {2023: Decimal("1234.56")})
+    ]
 
 
 def test_decode_a_folder_of_workbooks(spark, scratch):
@@ -96,11 +107,10 @@ def test_decode_a_folder_of_workbooks(spark, scratch):
         fh.write(xlsx("Vland", {"importing_markets": EXPORT_SHEET}, STRINGS))
     with open(os.path.join(root, "v", "two.xlsx"), "wb") as fh:
         fh.write(xlsx("Vland", {"supplying_markets": IMPORT_SHEET}))
-    listing = spark.createDataFrame(
-        [("v/one.xlsx", None), ("v/two.xlsx", None)], "file_path string, published_at timestamp"
-    ).withColumn("published_at", F.current_timestamp())
-    rows = landed_sheet_rows(spark, root, listing).collect()
-    assert sorted((r["source_file"], r["flow"], r["sheet_row"]) for r in rows) == [
+    with open(os.path.join(root, "v", "cut.xlsx"), "wb") as fh:
+        fh.write(xlsx("Vland", {"supplying_markets": IMPORT_SHEET})[:200])
+    rows = decode_workbooks(read_workbooks(spark, root)).collect()
+    assert sorted((r["source_file"], r["flow"] or "", r["sheet_row"]) for r in rows if not r["error"]) == [
         ("v/one.xlsx", "export", 2), ("v/one.xlsx", "export", 4), ("v/two.xlsx", "import", 2),
     ]
-    assert all(r["published_at"] is not None for r in rows)
+    assert [r["source_file"] for r in rows if r["error"]] == ["v/cut.xlsx"]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradeflow.operators.reshape import row_total
-from tradeflow.sources.sheets import year_columns
+from tradeflow.sources.sheets import VALUE_PREFIX, year_columns
 
 TOTAL = T.DecimalType(30, 2)
 
@@ -28,8 +28,11 @@ def sum_years(wide: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group of ``keys``, the sum of each year column.
 
     A year whose cells are all blank sums to NULL; callers that want 0 wrap
-    the column in ``coalesce``.
+    the column in ``coalesce``.  Without any year column there are no rows,
+    only the usual columns.
     """
+    if not year_columns(wide):
+        return wide.select(*keys, F.lit(None).cast(TOTAL).alias(f"{VALUE_PREFIX}0000")).where(F.lit(False))
     aggs = [F.sum(c).cast(TOTAL).alias(c) for _, c in year_columns(wide)]
     return wide.groupBy(*keys).agg(*aggs)
 

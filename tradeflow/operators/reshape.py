@@ -91,26 +91,15 @@ def pivot_products(
     index: Sequence[str] = ("flow", "reporter", "year"),
     products: Sequence[str] | None = None,
     value: str = "total",
-    max_products: int = 10_000,
 ) -> DataFrame:
     """One row per ``index`` with one column per product, holding ``value``.
 
     Columns are the given ``products`` or, when none are given, the sorted
-    products present.  Discovering them is one distinct query whose result is
-    bounded by the product catalogue; past ``max_products`` the caller should
-    keep the long form instead.  Cells with no input row are NULL.
+    products present.  Cells with no input row are NULL.
     """
     grouped = long_totals.groupBy(*index)
     if products is None:
-        found = (
-            long_totals.select("product")
-            .where(F.col("product").isNotNull())
-            .distinct()
-            .limit(max_products + 1)
-            .collect()
-        )
-        if len(found) > max_products:
-            raise ValueError(f"more than {max_products} products; keep the long form")
+        found = long_totals.select("product").where(F.col("product").isNotNull()).distinct().collect()
         products = sorted(r[0] for r in found)
     return grouped.pivot("product", list(products)).agg(F.first(value, ignorenulls=True))
 

@@ -22,20 +22,22 @@ SERIES = ["flow", "reporter", "partner", "product"]
 DEFAULT_YEAR = 2022
 
 
-def series_rows(spark: SparkSession, data_dir: str, years=None) -> DataFrame:
-    """Wide rows that belong to a partner and product series."""
-    wide = trade_sheets(spark, data_dir, years=years)
+def series_rows(spark: SparkSession, data_dir: str, years=None, partners=None, products=None) -> DataFrame:
+    """Wide rows that belong to a series of the selected partners and products (``None``: all)."""
+    wide = filter_partners(trade_sheets(spark, data_dir, years=years), partners, products)
     wide = wide.where(F.col("partner").isNotNull() & F.col("product").isNotNull())
     return exclude_aggregate(wide)
 
 
-def growth_rates(spark: SparkSession, data_dir: str, years=None) -> DataFrame:
+def growth_rates(
+    spark: SparkSession, data_dir: str, years=None, partners=None, products=None
+) -> DataFrame:
     """Year-on-year growth of every series, carrying the last known value over blanks.
 
     ``100, 150, NULL, 75`` gives ``0, 50, 0, -50``.  ``years=(lo, hi)`` limits
     the series; the first year kept has growth 0.
     """
-    return growth_series(series_rows(spark, data_dir, years), SERIES, carry=True).select(
+    return growth_series(series_rows(spark, data_dir, years, partners, products), SERIES, carry=True).select(
         *SERIES, "year", "value", "growth_pct"
     )
 
@@ -50,19 +52,21 @@ def growth_rates_no_carry(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def growth_for_year(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+def growth_for_year(
+    spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, partners=None, products=None
+) -> DataFrame:
     """Growth of every series in one year, computed over the full series first.
 
     Growth in a year depends only on that year and earlier ones, so later
     year columns are not read.
     """
-    series = growth_rates(spark, data_dir, years=(0, int(year)))
+    series = growth_rates(spark, data_dir, (0, int(year)), partners, products)
     return series.where(F.col("year") == F.lit(int(year)))
 
 
-def partner_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+def partner_drilldown(spark: SparkSession, data_dir: str, partners=None, products=None) -> DataFrame:
     """Every partner's drill-down: yearly total per product, dollar label and growth."""
-    summed = sum_years(series_rows(spark, data_dir), SERIES)
+    summed = sum_years(series_rows(spark, data_dir, None, partners, products), SERIES)
     growth = growth_columns(summed, carry=True)
 
     def cells(y, c):
@@ -74,13 +78,13 @@ def partner_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _latest_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def _latest_year(spark: SparkSession, data_dir: str, partners=None, products=None) -> DataFrame:
     """Per partner and product, the total of the partner's latest year.
 
     The latest year of a partner is the latest year column, since every sheet
     row carries all years (blank cells included).
     """
-    rows = series_rows(spark, data_dir)
+    rows = series_rows(spark, data_dir, None, partners, products)
     latest, column = year_columns(rows)[-1]
     return rows.groupBy(*SERIES).agg(
         F.lit(latest).alias("year"),
@@ -88,9 +92,9 @@ def _latest_year(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def latest_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_year_summary(spark: SparkSession, data_dir: str, partners=None, products=None) -> DataFrame:
     """For every partner, its latest year and the value per product in that year."""
-    return _latest_year(spark, data_dir).select(*SERIES, "year", "total")
+    return _latest_year(spark, data_dir, partners, products).select(*SERIES, "year", "total")
 
 
 def format_currency_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,12 +176,12 @@ def product_matrix(
     spark: SparkSession,
     data_dir: str,
     products=None,
-    include_aggregate: bool = False,
+    include_aggregate: bool = True,
 ) -> DataFrame:
     """Year by product cross-tab of totals for the selected products (``None``: all).
 
-    World lines are left out unless ``include_aggregate`` is set, which gives
-    the overview panel's own figures.
+    World lines count, as they do in the overview panel's figures, unless
+    ``include_aggregate`` is false.
     """
     wide = trade_sheets(spark, data_dir).where(F.col("product").isNotNull())
     if not include_aggregate:

@@ -16,22 +16,12 @@ from tradeflow.plans.partners import country_sheet_rows, total_by_country, with_
 from tradeflow.sources.boundaries import boundary_features, read_boundary_table
 from tradeflow.workspace import new_job_dir
 
-# Upper bound on boundary features that may be broadcast to every task.
-MAX_BROADCAST_FEATURES = 100_000
-
 
 def features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature of the landed boundary documents."""
     return boundary_features(read_boundary_table(spark, f"{data_dir}/boundary_files.parquet"))
 
 
-def _checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_FEATURES) -> DataFrame:
-    n = df.count()
-    if n > max_rows:
-        raise ValueError(f"{n} boundary features exceed the broadcast bound of {max_rows}")
-    return F.broadcast(df)
-
-
 def ingest_boundaries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load boundary documents into a table of one row per feature and write it.
 
@@ -50,9 +40,7 @@ def ingest_boundaries(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def _feature_grid(spark: SparkSession, data_dir: str, totals: DataFrame, extra) -> DataFrame:
     """Every (flow, reporter) with totals, times every feature, with the matching total."""
-    feats = _checked_broadcast(
-        features(spark, data_dir).select("file_path", "feature_index", "name", *extra)
-    )
+    feats = features(spark, data_dir).select("file_path", "feature_index", "name", *extra)
     groups = totals.select("flow", "reporter").distinct()
     grid = groups.crossJoin(feats)
     t = totals.select(
@@ -69,22 +57,25 @@ def _feature_grid(spark: SparkSession, data_dir: str, totals: DataFrame, extra)
     return grid.join(t, cond, "left")
 
 
-def boundary_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def boundary_join(spark: SparkSession, data_dir: str, products=None) -> DataFrame:
     """Each boundary feature with its country's period total, per flow and reporter.
 
     Names match exactly; unmatched features get a NULL value and countries
-    without a feature do not appear.
+    without a feature do not appear.  ``products`` limits the totals (``None``: all).
     """
-    totals = total_by_country(spark, data_dir)
+    totals = total_by_country(spark, data_dir, products)
     grid = _feature_grid(spark, data_dir, totals, [])
     return grid.select(
         "flow", "reporter", "file_path", "feature_index", "name", F.col("total").alias("value")
     )
 
 
-def country_map_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map-ready rows: every feature's geometry, country total and colour class."""
-    totals = with_value_classes(total_by_country(spark, data_dir))
+def country_map_data(spark: SparkSession, data_dir: str, products=None) -> DataFrame:
+    """Map-ready rows: every feature's geometry, country total and colour class.
+
+    ``products`` limits the totals (``None``: all).
+    """
+    totals = with_value_classes(total_by_country(spark, data_dir, products))
     grid = _feature_grid(spark, data_dir, totals, ["geometry"])
     return grid.select(
         "flow",

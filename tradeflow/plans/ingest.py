@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from tradeflow.functions.years import year_of_header
 from tradeflow.operators import reshape
 from tradeflow.operators.aggregates import TOTAL, dedupe_copies
-from tradeflow.operators.joins import broadcast_if_small
 from tradeflow.operators.reshape import long_rows, row_total
 from tradeflow.sources.sheets import (
     EXPORT,
@@ -40,19 +39,23 @@ LONG_TABLE_COLUMNS = [
     "flow", "source_file", "sheet_row", "year", "reporter", "partner",
     "product_code", "product", "value", "published_at",
 ]
+LONG_TABLE_SCHEMA = (
+    "flow string, source_file string, sheet_row int, year int, reporter string, partner string, "
+    "product_code string, product string, value decimal(20,2), published_at timestamp"
+)
 LONG_KEYS = ["flow", "source_file", "sheet_row", "reporter", "partner",
              "product_code", "product", "published_at"]
 
 
-def strict_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both sheet tables as wide rows; a value column without a year is an error."""
-    parts = []
-    for spec in FLOWS.values():
-        raw = spark.read.parquet(f"{data_dir}/{spec.table}.parquet")
-        # The check reads the headers as landed; the rows use the declared schema.
-        normalize_sheet(raw.limit(0), spec, strict=True)
-        parts.append(normalize_sheet(read_sheet(spark, f"{data_dir}/{spec.table}.parquet", spec), spec))
-    return parts[0].unionByName(parts[1], allowMissingColumns=True)
+def strict_sheets(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """Each sheet table as wide rows; a value column without a year is an error.
+
+    They stay apart, so that neither gets rows for years that only the other has.
+    """
+    return [
+        normalize_sheet(read_sheet(spark, f"{data_dir}/{spec.table}.parquet", spec), spec, strict=True)
+        for spec in FLOWS.values()
+    ]
 
 
 def to_long_table(wide: DataFrame) -> DataFrame:
@@ -69,11 +72,9 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 def read_long_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The committed rows of a long trade table written by :func:`load_long_table`."""
-    loads = spark.read.parquet(f"{table_dir}/loaded_files").select("load_id").distinct()
-    rows = spark.read.parquet(f"{table_dir}/rows")
-    # One load usually holds most rows, so the load list is broadcast rather
-    # than shuffled against them.
-    return rows.join(broadcast_if_small(loads), "load_id", "left_semi").select(*LONG_TABLE_COLUMNS)
+    loads = spark.read.schema("load_id string").parquet(f"{table_dir}/loaded_files").distinct()
+    rows = spark.read.schema(f"{LONG_TABLE_SCHEMA}, load_id string").parquet(f"{table_dir}/rows")
+    return rows.join(loads, "load_id", "left_semi").select(*LONG_TABLE_COLUMNS)
 
 
 def load_long_table(spark: SparkSession, wide: DataFrame, table_dir: str) -> str:
@@ -85,7 +86,7 @@ def load_long_table(spark: SparkSession, wide: DataFrame, table_dir: str) -> str
     load_id = uuid.uuid4().hex
     loaded = _read_or_none(spark, f"{table_dir}/loaded_files")
     if loaded is not None:
-        done = broadcast_if_small(loaded.select("flow", "source_file").distinct())
+        done = loaded.select("flow", "source_file").distinct()
         wide = wide.join(done, ["flow", "source_file"], "left_anti")
     rows = to_long_table(wide).withColumn("load_id", F.lit(load_id))
     (
@@ -108,7 +109,8 @@ def load_long_table(spark: SparkSession, wide: DataFrame, table_dir: str) -> str
 def ingest_trade_workbooks(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Load both sheets of every workbook into the long trade table and return it."""
     table_dir = table_dir or new_job_dir(spark, "trade")
-    load_long_table(spark, strict_sheets(spark, data_dir), table_dir)
+    for wide in strict_sheets(spark, data_dir):
+        load_long_table(spark, wide, table_dir)
     return read_long_table(spark, table_dir)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tradeflow.functions.numbers import share_pct, value_class
 from tradeflow.functions.text import AGGREGATE_LABEL, is_aggregate, strip_space
 from tradeflow.operators.aggregates import period_totals, yearly_totals
-from tradeflow.operators.filters import exclude_aggregate
+from tradeflow.operators.filters import exclude_aggregate, filter_products
 from tradeflow.operators.ranking import top_k
 from tradeflow.sources.sheets import sheet_spec, trade_sheets
 
@@ -77,18 +77,19 @@ def partner_share_of_total(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def country_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_sheet_rows(spark: SparkSession, data_dir: str, products=None) -> DataFrame:
     """Wide rows keyed by cleaned country, without NULL countries or World lines."""
-    wide = trade_sheets(spark, data_dir).withColumn("country", strip_space("partner"))
+    wide = filter_products(trade_sheets(spark, data_dir), products).withColumn("country", strip_space("partner"))
     return wide.where(F.col("country").isNotNull() & (F.col("country") != AGGREGATE_LABEL))
 
 
-def total_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def total_by_country(spark: SparkSession, data_dir: str, products=None) -> DataFrame:
     """Whole-period total per flow, reporter and cleaned country name, for the map.
 
     Padded variants of a label fall together; case variants stay apart.
+    ``products`` limits the totals (``None``: all).
     """
-    rows = country_sheet_rows(spark, data_dir)
+    rows = country_sheet_rows(spark, data_dir, products)
     return period_totals(rows, ["flow", "reporter", "country"]).select(
         "flow", "reporter", "country", "total"
     )
@@ -105,9 +106,9 @@ def with_value_classes(country_totals: DataFrame) -> DataFrame:
     return country_totals.withColumn("value_class", value_class(F.col("total"), lo, hi))
 
 
-def value_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def value_classes(spark: SparkSession, data_dir: str, products=None) -> DataFrame:
     """Each country's period total with its equal-width colour class of six."""
-    return with_value_classes(total_by_country(spark, data_dir)).select(
+    return with_value_classes(total_by_country(spark, data_dir, products)).select(
         "flow", "reporter", "country", "total", "value_class"
     )
 

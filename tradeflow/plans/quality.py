@@ -66,7 +66,8 @@ def quarantine_sheet_rows(spark: SparkSession, data_dir: str, out_dir: str | Non
     quarantine_reasons(trade_sheets(spark, data_dir)).write.mode("overwrite").partitionBy(
         "flow"
     ).parquet(out_dir)
-    return spark.read.parquet(out_dir).select("flow", "source_file", "sheet_row", "reason")
+    schema = "flow string, source_file string, sheet_row int, reason string"
+    return spark.read.schema(schema).parquet(out_dir).select("flow", "source_file", "sheet_row", "reason")
 
 
 def validate_workbook_sheets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

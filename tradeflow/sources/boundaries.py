@@ -79,8 +79,13 @@ def read_geojson(spark: SparkSession, path: str) -> DataFrame:
 
 
 def geometry_type(geometry) -> F.Column:
-    """The ``type`` member of GeoJSON geometry text; NULL when it does not parse."""
-    return F.from_json(geometry, GEOMETRY_TYPE)["type"]
+    """The ``type`` member of GeoJSON geometry text; NULL when it does not parse.
+
+    Read as the only element of a list, so that text with anything after the
+    object doesn't parse.
+    """
+    wrapped = F.from_json(F.concat(F.lit("["), geometry, F.lit("]")), T.ArrayType(GEOMETRY_TYPE))
+    return F.when(F.size(wrapped) == 1, wrapped[0]["type"])
 
 
 def boundary_features(documents: DataFrame) -> DataFrame:

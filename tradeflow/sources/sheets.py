@@ -69,9 +69,25 @@ def sheet_schema(spec: SheetSpec, years=DEFAULT_YEARS) -> T.StructType:
     return T.StructType(fields)
 
 
-def read_sheet(spark: SparkSession, path: str, spec: SheetSpec, years=DEFAULT_YEARS) -> DataFrame:
-    """Read one sheet table from Parquet with its declared schema."""
-    return spark.read.schema(sheet_schema(spec, years)).parquet(path)
+def landed_schema(spark: SparkSession, path: str, spec: SheetSpec, glob: str = "*") -> T.StructType:
+    """The declared key columns and every value column that the table at ``path`` has, in its order.
+
+    ``glob`` limits the files in a folder by name.
+    """
+    keys = {field.name: field for field in sheet_schema(spec, years=())}
+    landed = spark.read.option("pathGlobFilter", glob).parquet(path).schema
+    fields = [
+        keys.get(field.name, field)
+        for field in landed
+        if field.name in keys or spec.value_marker in field.name.lower()
+    ]
+    missing = [field for name, field in keys.items() if name not in landed.names]
+    return T.StructType(fields + missing)
+
+
+def read_sheet(spark: SparkSession, path: str, spec: SheetSpec) -> DataFrame:
+    """Read one sheet table from Parquet, with the years that its headers name."""
+    return spark.read.schema(landed_schema(spark, path, spec)).parquet(path)
 
 
 def value_columns(columns, marker: str, strict: bool = False) -> list[tuple[int, str]]:

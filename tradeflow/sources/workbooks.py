@@ -1,7 +1,7 @@
 """Decoding landed spreadsheet workbooks (Office Open XML ``.xlsx``) into sheet rows.
 
 Files are read with Spark's ``binaryFile`` source and decoded inside
-``mapInPandas``, one file at a time, with ``zipfile`` and ``xml.etree`` from
+``mapInArrow``, one file at a time, with ``zipfile`` and ``xml.etree`` from
 the standard library.  A workbook cannot be split, so the parallelism is the
 number of files; ``binaryFile`` packs files into partitions by size, which
 also bounds the bytes one Arrow batch carries.
@@ -11,9 +11,7 @@ Sheets are chosen by name (``importing_markets`` holds exports,
 after lower-casing and turning every run of non-alphanumerics into ``_``, so
 ``Exported value in 2017`` and ``exported_value_in_2017`` are one column.
 Value headers without a year (``Exported value, total``) and unrelated
-columns are ignored.  The output is one wide trade row per sheet row (see
-``tradeflow.sources.sheets``) without ``published_at``, which comes from the
-listing of landed files.
+columns are ignored.
 """
 
 from __future__ import annotations
@@ -21,21 +19,38 @@ from __future__ import annotations
 import io
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 from decimal import Decimal, InvalidOperation
+from itertools import islice
 from xml.etree import ElementTree as ET
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tradeflow.operators.joins import broadcast_if_small
-from tradeflow.sources.sheets import DEFAULT_YEARS, EXPORT, IMPORT, VALUE, VALUE_PREFIX
+from tradeflow.sources.sheets import EXPORT, IMPORT, SheetSpec
 
 # Sheet name -> layout, as the trade-statistics workbooks name their sheets.
 SHEETS = {"importing_markets": EXPORT, "supplying_markets": IMPORT}
 
+DECODED = pa.schema(
+    [
+        ("source_file", pa.string()),
+        ("flow", pa.string()),
+        ("sheet_row", pa.int32()),
+        ("reporter", pa.string()),
+        ("partner", pa.string()),
+        ("product_code", pa.string()),
+        ("product", pa.string()),
+        ("values", pa.map_(pa.int32(), pa.decimal128(20, 2))),
+        ("error", pa.string()),
+    ]
+)
+CODE_DIGITS = 6
+ROWS_AT_ONCE = 5_000
+
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG = "{http://schemas.openxmlformats.org/package/2006/relationships}"
@@ -43,20 +58,6 @@ _DC_TITLE = "{http://purl.org/dc/elements/1.1/}title"
 _CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
 
 
-def decoded_schema(years=DEFAULT_YEARS) -> T.StructType:
-    fields = [
-        T.StructField("flow", T.StringType()),
-        T.StructField("source_file", T.StringType()),
-        T.StructField("sheet_row", T.IntegerType()),
-        T.StructField("reporter", T.StringType()),
-        T.StructField("partner", T.StringType()),
-        T.StructField("product_code", T.StringType()),
-        T.StructField("product", T.StringType()),
-    ]
-    fields += [T.StructField(f"{VALUE_PREFIX}{y}", VALUE) for y in years]
-    return T.StructType(fields)
-
-
 def header_key(text: str) -> str:
     """Header normalised for matching: lower case, non-alphanumeric runs as ``_``."""
     return re.sub(r"[^0-9a-z]+", "_", text.strip().lower()).strip("_")
@@ -101,17 +102,22 @@ def _title(z: zipfile.ZipFile) -> str | None:
     return node.text if node is not None else None
 
 
+class Number(str):
+    """The text of a cell that holds a number."""
+
+
 def _rows(z: zipfile.ZipFile, part: str, strings: list[str]) -> Iterator[tuple[int, dict[int, str]]]:
     """(row number, {column index: text}) for every row of a sheet; omitted cells are absent."""
+    number = 0
     with z.open(part) as fh:
         for _, el in ET.iterparse(fh):
             if el.tag != f"{_MAIN}row":
                 continue
-            cells = {}
+            cells, place = {}, -1
             for c in el.iter(f"{_MAIN}c"):
+                # Cells without a reference follow the one before them.
                 ref = _CELL_REF.match(c.get("r", ""))
-                if not ref:
-                    continue
+                place = _column_index(ref.group(1)) if ref else place + 1
                 kind = c.get("t")
                 if kind == "inlineStr":
                     is_node = c.find(f"{_MAIN}is")
@@ -122,8 +128,9 @@ def _rows(z: zipfile.ZipFile, part: str, strings: list[str]) -> Iterator[tuple[i
                     if value is not None and kind == "s":
                         value = strings[int(value)]
                 if value is not None:
-                    cells[_column_index(ref.group(1))] = value
-            yield int(el.get("r")), cells
+                    cells[place] = value if kind else Number(value)
+            number = int(el.get("r", number + 1))
+            yield number, cells
             el.clear()
 
 
@@ -136,78 +143,87 @@ def _decimal(text: str | None) -> Decimal | None:
         return None
 
 
-def decode_workbook(content: bytes, source_file: str, years=DEFAULT_YEARS) -> list[dict]:
-    """The sheet rows of one workbook's trade sheets, as dictionaries."""
+def decode_workbook(content: bytes, sheets: dict[str, SheetSpec] = SHEETS) -> Iterator[dict]:
+    """The sheet rows of one workbook's trade sheets; rows without any cell are skipped.
+
+    Product codes written as numbers get their leading zeros back.
+    """
     z = zipfile.ZipFile(io.BytesIO(content))
     strings = _shared_strings(z)
     reporter = _title(z)
-    out = []
     for name, part in _sheet_paths(z).items():
-        spec = SHEETS.get(name)
+        spec = sheets.get(name)
         if spec is None or part not in z.namelist():
             continue
-        wanted = {
-            header_key(spec.partner_column): "partner",
-            "product_code": "product_code",
-            "product_description": "product",
-        }
-        wanted.update({header_key(spec.value_header(y)): f"{VALUE_PREFIX}{y}" for y in years})
-        columns: dict[int, str] = {}
+        names = {header_key(spec.partner_column): "partner", "product_code": "product_code", "product_description": "product"}
+        value_header = re.compile(re.escape(header_key(spec.value_marker)) + r"_in_([0-9]{4})")
+        columns: dict[int, str | int] = {}
         for row_no, cells in _rows(z, part, strings):
             if not columns:
-                columns = {i: wanted[header_key(t)] for i, t in cells.items() if header_key(t) in wanted}
+                for place, text in cells.items():
+                    year = value_header.fullmatch(header_key(text))
+                    field = int(year[1]) if year else names.get(header_key(text))
+                    if field is not None:
+                        columns[place] = field
                 continue
-            rec = {"flow": spec.flow, "source_file": source_file, "sheet_row": row_no,
-                   "reporter": reporter, "partner": None, "product_code": None, "product": None}
-            for y in years:
-                rec[f"{VALUE_PREFIX}{y}"] = None
-            for i, field in columns.items():
-                text = cells.get(i)
-                rec[field] = _decimal(text) if field.startswith(VALUE_PREFIX) else text
-            out.append(rec)
-    return out
+            if not cells:
+                continue
+            row = {"flow": spec.flow, "sheet_row": row_no, "reporter": reporter}
+            row |= {field: cells.get(place) for place, field in columns.items() if isinstance(field, str)}
+            if isinstance(row.get("product_code"), Number):
+                row["product_code"] = row["product_code"].split(".")[0].zfill(CODE_DIGITS)
+            row["values"] = {year: _decimal(cells.get(place)) for place, year in columns.items() if isinstance(year, int)}
+            yield row
 
 
-def decode_workbooks(files: DataFrame, root: str, years=DEFAULT_YEARS) -> DataFrame:
-    """Decode a ``binaryFile`` frame of workbooks into wide trade rows.
+def decode_workbooks(files: DataFrame, sheets: dict[str, SheetSpec] = SHEETS) -> DataFrame:
+    """Decode workbooks, given as ``path`` and ``content``, into one row per sheet row.
 
-    ``source_file`` is each file's path relative to ``root``.
+    ``values`` maps each year that the sheet has a column for to the cell, NULL if
+    blank.  A file that can't be opened gives one row with only ``source_file`` and
+    ``error``.
     """
-    schema = decoded_schema(years)
-    prefix = _bare(root).rstrip("/") + "/"
 
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for path, content in zip(batch["path"], batch["content"]):
-                bare = _bare(path)
-                rel = bare[len(prefix):] if bare.startswith(prefix) else bare
-                rows.extend(decode_workbook(bytes(content), rel, years))
-            yield pd.DataFrame(rows, columns=schema.fieldNames())
+            for path, content in zip(batch.column("path"), batch.column("content")):
+                rows = _decoded_or_error(content.as_py(), sheets)
+                while some := list(islice(rows, ROWS_AT_ONCE)):
+                    some = [{"source_file": path.as_py(), **row} for row in some]
+                    yield pa.RecordBatch.from_pylist(some, DECODED)
+
+    return files.select("path", "content").mapInArrow(decode, from_arrow_schema(DECODED))
 
-    return files.select("path", "content").mapInPandas(decode, schema)
+
+def _decoded_or_error(content: bytes, sheets: dict[str, SheetSpec]) -> Iterator[dict]:
+    try:
+        yield from decode_workbook(content, sheets)
+    except (zipfile.BadZipFile, zlib.error, EOFError, KeyError, ET.ParseError) as problem:
+        yield {"error": f"{type(problem).__name__}: {problem}"}
 
 
 def read_workbooks(spark: SparkSession, root: str, pattern: str = "*.xlsx") -> DataFrame:
-    """Every workbook under ``root`` (recursively) as a ``binaryFile`` frame."""
-    return (
+    """Every workbook under ``root`` (recursively), with paths relative to it."""
+    files = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", pattern)
         .option("recursiveFileLookup", "true")
         .load(root)
     )
-
-
-def landed_sheet_rows(spark: SparkSession, root: str, listing: DataFrame, years=DEFAULT_YEARS) -> DataFrame:
-    """Decoded sheet rows of the workbooks under ``root`` with their publication time.
-
-    ``listing`` has ``file_path`` (relative to ``root``) and ``published_at``.
-    """
-    decoded = decode_workbooks(read_workbooks(spark, root), root, years)
-    pub = broadcast_if_small(listing.select(F.col("file_path").alias("source_file"), "published_at"))
-    return decoded.join(pub, "source_file", "left").select(
-        "flow", "source_file", "sheet_row", "reporter", "partner", "product_code", "product",
-        "published_at", *[f"{VALUE_PREFIX}{y}" for y in years],
+    prefix = _bare(root).rstrip("/") + "/"
+    bare = F.regexp_replace("path", "^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "")
+    return files.withColumn("path", bare.substr(len(prefix) + 1, 1 << 20))
+
+
+def decode_workbook_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode the workbooks landed as file contents into one row per sheet row and year."""
+    landed = spark.read.parquet(f"{data_dir}/raw_workbooks.parquet")
+    rows = decode_workbooks(landed.select(F.col("file_path").alias("path"), "content"))
+    cells = F.explode_outer("values").alias("year", "value")
+    files = landed.select(F.col("file_path").alias("source_file"), F.col("reporter").alias("listed"), "published_at")
+    return rows.join(files, "source_file").select(
+        "flow", "source_file", "sheet_row", F.coalesce("reporter", "listed").alias("reporter"),
+        "partner", "product_code", "product", cells, "published_at", "error",
     )
 
 

@@ -26,7 +26,7 @@ from tradeflow.operators.aggregates import TOTAL, explode_years, sum_years, zero
 from tradeflow.operators.filters import exclude_aggregate
 from tradeflow.operators.reshape import long_rows
 from tradeflow.operators.revisions import MERGE_KEY, current_rows, file_values
-from tradeflow.sources.sheets import EXPORT, IMPORT, SheetSpec, normalize_sheet, sheet_schema
+from tradeflow.sources.sheets import EXPORT, IMPORT, SheetSpec, landed_schema, normalize_sheet, sheet_schema
 
 LONG_KEYS = ["flow", "source_file", "sheet_row", "reporter", "partner",
              "product_code", "product", "published_at"]
@@ -49,7 +49,11 @@ class Landing:
 
 def _sheet_stream(spark: SparkSession, landing: Landing, spec: SheetSpec,
                   max_files_per_trigger: int | None) -> DataFrame:
-    reader = spark.readStream.schema(sheet_schema(spec))
+    try:
+        schema = landed_schema(spark, landing.folder, spec, landing.glob or "*")
+    except AnalysisException:  # nothing has landed yet
+        schema = sheet_schema(spec)
+    reader = spark.readStream.schema(schema)
     if landing.glob:
         reader = reader.option("pathGlobFilter", landing.glob)
     if max_files_per_trigger:
@@ -62,7 +66,7 @@ def sheet_streams(spark: SparkSession, exports: Landing, imports: Landing,
     """Both sheet streams as wide trade rows, files taken in landing order."""
     ex = _sheet_stream(spark, exports, EXPORT, max_files_per_trigger)
     im = _sheet_stream(spark, imports, IMPORT, max_files_per_trigger)
-    return ex.unionByName(im)
+    return ex.unionByName(im, allowMissingColumns=True)
 
 
 def _overwrite_partitions(df: DataFrame, path: str, *cols: str) -> None:
