@@ -23,7 +23,7 @@ BLOCK_WORDS = 32
 WEIGHTS = (1, 2, 3)
 MOST_REPEATS = 3
 SHARD_BLOCKS = 1 << 16
-STRETCH_DOCUMENTS = 50_000
+STRETCH_DOCUMENTS = 5_000
 """So many documents of a source are laid out by one task."""
 DRAWS_AT_ONCE = 1 << 16
 
