@@ -53,13 +53,14 @@ MEANINGFUL = frozenset("article main nav footer header aside form menu dialog".s
 # Log-odds of being content.  The last three stand on the edges of the tree: an element or a text within an
 # element that isn't content, an element within content, and a text within content.
 PRIOR = {
-    "article": 4.0, "main": 3.0, "nav": -7.0, "menu": -6.0, "footer": -6.0, "header": -4.0, "aside": -6.0,
-    "form": -6.0, "dialog": -6.0, "prose": 2.0, "content name": 2.0, "other name": -5.0, "hidden": -8.0,
+    "article": 4.0, "main": 3.0, "nav": -30.0, "menu": -30.0, "footer": -30.0, "header": -8.0, "aside": -30.0,
+    "form": -8.0, "dialog": -30.0, "prose": 2.0, "content name": 2.0, "other name": -30.0, "hidden": -30.0,
     "text": -1.0, "length": 3.0, "links": -4.0, "sentence": 1.0, "copyright": -4.0,
-    "within other": -8.0, "element within content": 0.0, "text within content": 6.0,
-}
+    "within other": -30.0, "element within content": 0.0, "text within content": 6.0,
+}
 
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_WITH = re.compile(r"\b(?:has|with|no)[-_]\w+")
 _MARKED = r"(?i)<(article|main)[\s>]"
 
 
@@ -175,10 +176,10 @@ def _element_signs(tag: str, attrs: list[tuple[str, str | None]]) -> dict[str, f
     signs = {"prose" if tag in PROSE else tag: 1.0}
     for name, value in attrs:
         if name in ("class", "id", "role"):
-            names = {word.lower() for word in _NAME.findall(value or "")}
+            names = {word.lower() for word in _NAME.findall(_WITH.sub("", value or ""))}
             if names & CONTENT_NAMES:
                 signs["content name"] = 1.0
-            if names & OTHER_NAMES and tag != "body":
+            elif names & OTHER_NAMES and tag != "body":
                 signs["other name"] = 1.0
         elif name == "hidden" or name == "style" and "display:none" in (value or "").replace(" ", ""):
             signs["hidden"] = 1.0

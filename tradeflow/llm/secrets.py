@@ -156,7 +156,7 @@ def likeliest(string: str, machines: dict[int, Automaton]) -> int | None:
     symbols = string.translate(_SYMBOLS)
     scores = {kind: machine.log_likelihood(symbols, _ALPHABET) for kind, machine in machines.items()}
     least = scores.pop(ORDINARY) + SCORE_PER_SYMBOL * len(symbols)
-    best = max(scores, key=scores.get, default=None)
+    best = max(scores, key=lambda kind: (scores[kind], kind), default=None)
     return best if best is not None and scores[best] >= least else None
 
 
