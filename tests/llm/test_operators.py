@@ -215,7 +215,7 @@ def test_main_text_without_its_surroundings(spark):
     )
     pages = spark.createDataFrame([(1, "u", page, "x"), (2, None, None, "x"), (3, "u", "", "x"), (4, "u", "<p", "x")], "page_id long, url string, html string, text string")
     got = {r["page_id"]: (r["text"], r["n_chars"]) for r in main_text(pages).collect()}
-    assert got[1] == ("Title\n\nCafé & bar opens.\n\nSecond.", 34)
+    assert got[1] == ("Title\n\nCafé & bar opens.\n\nSecond.", 33)
     assert got[2] == got[3] == ("", 0)
 
 
