@@ -71,10 +71,10 @@ def main_text(pages: DataFrame) -> DataFrame:
     ``n_chars``.  White space within a block becomes one space, and blocks are
     joined by an empty line.  A null or empty page has an empty text.
     """
-    marked = (
-        pages.where(F.col("html").rlike(_MARKED))
-        .orderBy(F.xxhash64("page_id"), "page_id").limit(TRAINING_PAGES).select("html").collect()
-    )
+    # Only ids are sorted, so that each task sends the driver a few numbers and no pages.
+    chosen = pages.where(F.col("html").rlike(_MARKED)).select("page_id").distinct()
+    chosen = chosen.orderBy(F.xxhash64("page_id"), "page_id").limit(TRAINING_PAGES)
+    marked = pages.join(F.broadcast(chosen), "page_id").dropDuplicates(["page_id"]).select("html").collect()
     weights = fitted([row["html"] for row in marked])
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
