@@ -12,6 +12,8 @@ same files twice, gives the same table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,6 +54,17 @@ def latest_per_key(per_file: DataFrame, priority: str | None = None) -> DataFram
     )
 
 
+def latest_file_sums(wide: DataFrame, detail: Sequence[str] = ()) -> DataFrame:
+    """Per merge key and ``detail``, the yearly sums in the latest file that holds the key.
+
+    Rows are added up per file before files are ranked, so a key's window holds
+    one row for each file and detail.  ``partner`` is taken as it stands.
+    """
+    per_file = sum_years(dedupe_copies(wide), [*MERGE_KEY, *detail, "source_file", "published_at"])
+    newest = Window.partitionBy(*MERGE_KEY).orderBy(F.desc("published_at"), F.desc("source_file"))
+    return per_file.withColumn("file_rank", F.rank().over(newest)).where("file_rank = 1").drop("file_rank")
+
+
 def current_rows(per_file: DataFrame) -> DataFrame:
     """The current table: one row per merge key and year with the winning file's value."""
     latest = latest_per_key(per_file)

@@ -47,32 +47,27 @@ def carried(values: Sequence[Column]) -> list[Column]:
     return [F.coalesce(*reversed(values[: i + 1])) for i in range(len(values))]
 
 
-def growth_columns(summed: DataFrame, carry: bool = True) -> dict[str, Column]:
-    """Growth percentage per year column of an aggregated wide frame.
+def growth_steps(summed: DataFrame, carry: bool = True) -> dict[str, tuple[Column, Column]]:
+    """Per year column of an aggregated wide frame, the two values its growth compares.
 
     With ``carry`` a blank year takes the latest earlier value, so
-    ``100, 150, NULL, 75`` gives ``0, 50, 0, -50``.  Without it a blank on
-    either side gives 0: ``0, 50, 0, 0``.  The first year always gives 0.
+    ``100, 150, NULL, 75`` grows by ``0, 50, 0, -50``.  Without it a blank on
+    either side gives 0: ``0, 50, 0, 0``.  The first year has nothing before it.
     """
-    cols = year_columns(summed)
-    values = [F.col(c) for _, c in cols]
-    cur = carried(values) if carry else values
-    out = {}
-    for i, (_, c) in enumerate(cols):
-        prev = cur[i - 1] if i > 0 else F.lit(None)
-        out[c] = growth_pct(prev, cur[i])
-    return out
+    columns = [c for _, c in year_columns(summed)]
+    values = [F.col(c) for c in columns]
+    values = carried(values) if carry else values
+    return dict(zip(columns, zip([F.lit(None).cast(TOTAL), *values], values)))
 
 
 def growth_series(wide: DataFrame, keys: Sequence[str], carry: bool = True) -> DataFrame:
     """``keys``, ``year``, ``value`` (NULL when all blank), ``growth_pct``."""
     summed = sum_years(wide, keys)
-    growth = growth_columns(summed, carry=carry)
-    return explode_years(
-        summed,
-        keys,
-        lambda y, c: {"value": F.col(c), "growth_pct": growth[c]},
+    steps = growth_steps(summed, carry=carry)
+    rows = explode_years(
+        summed, keys, lambda y, c: {"value": F.col(c), "before": steps[c][0], "now": steps[c][1]}
     )
+    return rows.select(*keys, "year", "value", growth_pct(F.col("before"), F.col("now")).alias("growth_pct"))
 
 
 def totals_growth(wide: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from tradeflow.plans import (
+    dashboard,
     drilldown,
     geo,
     ingest,
@@ -25,6 +26,7 @@ REPORTS = {
     "total_by_year_product": overview.total_by_year_product,
     "overview_product_breakdown": overview.overview_product_breakdown,
     "product_share_by_year": overview.product_share_by_year,
+    "export_specialisation": dashboard.export_specialisation,
     # Countries
     "top_partners": partners.top_partners,
     "top_partners_by_year": partners.top_partners_by_year,
@@ -35,6 +37,7 @@ REPORTS = {
     "mirror_flows": partners.mirror_flows,
     "total_by_country": partners.total_by_country,
     "value_classes": partners.value_classes,
+    "map_totals_by_product": partners.map_totals_by_product,
     "distinct_partners": partners.distinct_partners,
     "distinct_products": partners.distinct_products,
     "clean_country": partners.clean_country,
@@ -42,6 +45,7 @@ REPORTS = {
     "boundary_join": geo.boundary_join,
     "country_map_data": geo.country_map_data,
     "unmatched_map_names": geo.unmatched_map_names,
+    "map_name_crosswalk": geo.map_name_crosswalk,
     # Drill-down
     "growth_rates": drilldown.growth_rates,
     "growth_rates_no_carry": drilldown.growth_rates_no_carry,
@@ -75,6 +79,8 @@ REPORTS = {
     "ingest_boundaries": geo.ingest_boundaries,
     "upsert_revised_workbooks": revisions.upsert_revised_workbooks,
     "current_total_by_year": revisions.current_total_by_year,
+    "fill_blanks_from_partners": dashboard.fill_blanks_from_partners,
+    "publish_dashboard_table": dashboard.publish_dashboard_table,
     "revision_changes": revisions.revision_changes,
     "validate_workbook_sheets": quality.validate_workbook_sheets,
     "quarantine_sheet_rows": quality.quarantine_sheet_rows,

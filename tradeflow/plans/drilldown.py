@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeflow.functions.numbers import format_currency
+from tradeflow.functions.numbers import format_currency, growth_pct
 from tradeflow.operators.aggregates import explode_years, sum_years, yearly_totals, zero
 from tradeflow.operators.filters import as_list, exclude_aggregate, filter_partners, filter_products
 from tradeflow.operators.reshape import pivot_products
-from tradeflow.operators.series import growth_columns, growth_series
+from tradeflow.operators.series import growth_series, growth_steps
 from tradeflow.sources.sheets import trade_sheets, year_columns
 
 SERIES = ["flow", "reporter", "partner", "product"]
@@ -67,14 +67,18 @@ def growth_for_year(
 def partner_drilldown(spark: SparkSession, data_dir: str, partners=None, products=None) -> DataFrame:
     """Every partner's drill-down: yearly total per product, dollar label and growth."""
     summed = sum_years(series_rows(spark, data_dir, None, partners, products), SERIES)
-    growth = growth_columns(summed, carry=True)
-
-    def cells(y, c):
-        total = F.coalesce(F.col(c), zero())
-        return {"total": total, "label": format_currency(total), "growth_pct": growth[c]}
-
-    return explode_years(summed, SERIES, cells).select(
-        *SERIES, "year", "total", "label", "growth_pct"
+    steps = growth_steps(summed)
+    rows = explode_years(
+        summed,
+        SERIES,
+        lambda y, c: {"total": F.coalesce(F.col(c), zero()), "before": steps[c][0], "now": steps[c][1]},
+    )
+    return rows.select(
+        *SERIES,
+        "year",
+        "total",
+        format_currency(F.col("total")).alias("label"),
+        growth_pct(F.col("before"), F.col("now")).alias("growth_pct"),
     )
 
 
@@ -137,7 +141,8 @@ def product_totals(spark: SparkSession, data_dir: str, include_aggregate: bool =
 def pivot_product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly product totals as a cross-tab: one row per flow, reporter and year,
     one column per product present."""
-    return pivot_products(product_totals(spark, data_dir))
+    wide = exclude_aggregate(trade_sheets(spark, data_dir))
+    return _cross_tab(wide)
 
 
 def product_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,10 +171,17 @@ def unpivot_product_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _cross_tab_columns(products) -> list[str] | None:
-    """Cross-tab columns for a product selection; ``None`` lets the data decide."""
+def _cross_tab(wide: DataFrame, products=None) -> DataFrame:
+    """Yearly totals with one column per selected product; ``None`` takes the products of ``wide``.
+
+    These are read from the sheet rows themselves, so nothing is totalled to find them.
+    """
+    wide = wide.where(F.col("product").isNotNull())
     wanted = as_list(products)
-    return None if wanted is None else [p for p in wanted if p is not None]
+    if wanted is None:
+        wanted = sorted(row["product"] for row in wide.select("product").distinct().collect())
+    totals = yearly_totals(wide, ["flow", "reporter", "product"])
+    return pivot_products(totals, products=[p for p in wanted if p is not None])
 
 
 def product_matrix(
@@ -183,16 +195,13 @@ def product_matrix(
     World lines count, as they do in the overview panel's figures, unless
     ``include_aggregate`` is false.
     """
-    wide = trade_sheets(spark, data_dir).where(F.col("product").isNotNull())
+    wide = trade_sheets(spark, data_dir)
     if not include_aggregate:
         wide = exclude_aggregate(wide)
-    totals = yearly_totals(filter_products(wide, products), ["flow", "reporter", "product"])
-    return pivot_products(totals, products=_cross_tab_columns(products))
+    return _cross_tab(filter_products(wide, products), products)
 
 
 def partner_matrix(spark: SparkSession, data_dir: str, partners=None, products=None) -> DataFrame:
     """Year by product cross-tab of totals over the selected partners, without World lines."""
-    totals = partner_year_totals(spark, data_dir, partners, products).where(
-        F.col("product").isNotNull()
-    )
-    return pivot_products(totals, products=_cross_tab_columns(products))
+    wide = filter_partners(exclude_aggregate(trade_sheets(spark, data_dir)), partners, products)
+    return _cross_tab(wide, products)

@@ -8,9 +8,10 @@ only ever shuffled in aggregated form (one row per flow, reporter, country).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tradeflow.functions.text import WHITE_SPACE, strip_space
 from tradeflow.operators.aggregates import period_totals
 from tradeflow.plans.partners import country_sheet_rows, total_by_country, with_value_classes
 from tradeflow.sources.boundaries import boundary_features, read_boundary_table
@@ -104,13 +105,35 @@ def unmatched_map_names(spark: SparkSession, data_dir: str) -> DataFrame:
         (countries["flow"] == names["n_flow"]) & (countries["country"] == names["name"]),
         "full_outer",
     )
-    no_feature = joined.where(F.col("name").isNull()).select(
-        "flow", F.lit("no_feature").alias("side"), F.col("country").alias("name"), "total"
+    has_trade = F.col("country").isNotNull()
+    return joined.where(F.col("name").isNull() | ~has_trade).select(
+        F.coalesce("flow", "n_flow").alias("flow"),
+        F.when(has_trade, "no_feature").otherwise("no_trade").alias("side"),
+        F.coalesce("country", "name").alias("name"),
+        "total",
     )
-    no_trade = joined.where(F.col("country").isNull()).select(
-        F.col("n_flow").alias("flow"),
-        F.lit("no_trade").alias("side"),
-        "name",
-        F.lit(None).cast("decimal(30,2)").alias("total"),
+
+
+def _spelling(name: str) -> F.Column:
+    """A country name as it is compared loosely: case, inner spaces and a final "Rep." don't matter."""
+    spaced = F.regexp_replace(strip_space(name), f"[{WHITE_SPACE}]+", " ")
+    return F.regexp_replace(F.lower(spaced), r" rep\.$", ", republic of")
+
+
+def map_name_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The boundary names of each trading country, spelled the same or nearly so.
+
+    ``match`` is ``exact``, ``loose`` for each name that only differs in case,
+    spaces or the short form of "Republic of", or ``none`` with a NULL name.
+    """
+    countries = country_sheet_rows(spark, data_dir).where("country != ''").select("country").distinct()
+    names = features(spark, data_dir).select(F.col("name").alias("boundary_name")).distinct()
+    exact = F.coalesce(F.col("country") == F.col("boundary_name"), F.lit(False))
+    found = (
+        countries.withColumn("spelling", _spelling("country"))
+        .join(names.withColumn("spelling", _spelling("boundary_name")), "spelling", "left")
+        .withColumn("exact", exact)
+        .withColumn("has_exact", F.max("exact").over(Window.partitionBy("country")))
     )
-    return no_feature.unionByName(no_trade)
+    match = F.when(F.col("exact"), "exact").when(F.col("boundary_name").isNotNull(), "loose").otherwise("none")
+    return found.where("exact or not has_exact").select("country", "boundary_name", match.alias("match"))

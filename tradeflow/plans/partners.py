@@ -95,12 +95,12 @@ def total_by_country(spark: SparkSession, data_dir: str, products=None) -> DataF
     )
 
 
-def with_value_classes(country_totals: DataFrame) -> DataFrame:
-    """Add the map's colour class (1..6) within each flow and reporter.
+def with_value_classes(country_totals: DataFrame, groups=("flow", "reporter")) -> DataFrame:
+    """Add the map's colour class (1..6) within each of ``groups``.
 
     The min/max window runs over one row per country.
     """
-    w = Window.partitionBy("flow", "reporter")
+    w = Window.partitionBy(*groups)
     lo = F.min("total").over(w)
     hi = F.max("total").over(w)
     return country_totals.withColumn("value_class", value_class(F.col("total"), lo, hi))
@@ -113,6 +113,17 @@ def value_classes(spark: SparkSession, data_dir: str, products=None) -> DataFram
     )
 
 
+def map_totals_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's period total and colour class for every single product.
+
+    This feeds the map when one product is selected; for several, add up their totals.
+    """
+    groups = ["flow", "reporter", "product"]
+    rows = country_sheet_rows(spark, data_dir).where(F.col("product").isNotNull())
+    totals = period_totals(rows, [*groups, "country"])
+    return with_value_classes(totals, groups).select(*groups, "country", "total", "value_class")
+
+
 def _flows(flow: str | None) -> tuple[str, ...]:
     return ("export", "import") if flow is None else (sheet_spec(flow).flow,)
 
@@ -199,18 +210,17 @@ def partner_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     ``hhi`` is the Herfindahl-Hirschman index: the sum of squared partner
     shares in percent (10,000 when one partner takes everything), over raw
     partner labels without World lines.  Years whose partner totals do not
-    add up to a positive value get a NULL index.  Partners are first summed
-    per year, so the second aggregation sees one row per partner.
+    add up to a positive value get a NULL index.  The shares' common divisor is
+    taken out of the sum, so each year's partners are read once.
     """
     per_partner = yearly_totals(
         named_partner_rows(spark, data_dir), ["flow", "reporter", "partner"]
     )
-    whole = F.sum("total").over(Window.partitionBy("flow", "reporter", "year"))
-    shares = per_partner.withColumn("share", share_pct(F.col("total"), whole))
-    return shares.groupBy("flow", "reporter", "year").agg(
+    total = F.col("total").cast("double")
+    return per_partner.groupBy("flow", "reporter", "year").agg(
         F.count(F.when(F.col("total") != 0, 1)).alias("trading_partners"),
         F.sum("total").cast("decimal(30,2)").alias("total"),
-        F.when(F.sum("total") > 0, F.sum(F.col("share") * F.col("share"))).alias("hhi"),
+        F.when(F.sum("total") > 0, 10000 * F.sum(total * total) / F.pow(F.sum(total), F.lit(2))).alias("hhi"),
     )
 
 

@@ -7,6 +7,8 @@ that disagree with their partners, and workbooks missing a trade sheet.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,6 +38,17 @@ def read_workbook_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(WORKBOOK_FILES_SCHEMA).parquet(f"{data_dir}/workbook_files.parquet")
 
 
+def faults(wide: DataFrame, labels: Sequence[str]) -> F.Column:
+    """Why a row must be set aside: ``missing_<label>`` for each blank label, ``negative_value``."""
+    missing = [
+        F.when(F.coalesce(strip_space(label) == "", F.lit(True)), f"missing_{label}") for label in labels
+    ]
+    negative = F.lit(False)
+    for _, c in year_columns(wide):
+        negative = negative | F.coalesce(F.col(c) < 0, F.lit(False))
+    return F.array_compact(F.array(*missing, F.when(negative, "negative_value")))
+
+
 def quarantine_reasons(wide: DataFrame) -> DataFrame:
     """One row per failing sheet row and reason; copies of a row are judged once.
 
@@ -43,21 +56,8 @@ def quarantine_reasons(wide: DataFrame) -> DataFrame:
     (NULL or blank description) and ``negative_value`` (any cell below 0).
     """
     rows = dedupe_copies(wide)
-    def blank(c):
-        return F.coalesce(strip_space(c) == "", F.lit(True))
-
-    negative = F.lit(False)
-    for _, c in year_columns(rows):
-        negative = negative | F.coalesce(F.col(c) < 0, F.lit(False))
-    reasons = F.array(
-        F.when(blank("partner"), F.lit("missing_partner")),
-        F.when(blank("product"), F.lit("missing_product")),
-        F.when(negative, F.lit("negative_value")),
-    )
-    return (
-        rows.select("flow", "source_file", "sheet_row", F.explode(reasons).alias("reason"))
-        .where(F.col("reason").isNotNull())
-    )
+    reasons = faults(rows, ["partner", "product"])
+    return rows.select("flow", "source_file", "sheet_row", F.explode(reasons).alias("reason"))
 
 
 def quarantine_sheet_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
