@@ -5,8 +5,10 @@ All texts, addresses, numbers and credentials here are made up for the tests.
 
 import hashlib
 import itertools
+import math
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -207,6 +209,31 @@ def test_search_matches_all_scores(spark, texts):
         assert ranked == sorted(ranked, key=lambda r: (-r["score"], r["doc_id"]))
 
 
+def test_search_scores_every_word_of_the_query(spark):
+    documents = {i: " ".join(words(RANDOM.randint(1, 120))) for i in range(150)}
+    documents |= {200: documents[3], 201: documents[3].upper(), 202: documents[4] + " " + documents[5]}
+    split = {i: text.lower().split() for i, text in documents.items()}
+    holders = Counter(word for found in split.values() for word in set(found))
+    mean = sum(map(len, split.values())) / len(split)
+
+    def score(query, document):
+        total = 0.0
+        for word in sorted(set(split[query]) & set(split[document])):
+            times = split[document].count(word)
+            rarity = math.log(1 + (len(split) - holders[word] + 0.5) / (holders[word] + 0.5))
+            total += rarity * times * 2.2 / (times + 1.2 * (0.25 + 0.75 * len(split[document]) / mean))
+        return total
+
+    frame = table(spark, documents.items())
+    found = {(r["query_id"], r["rank"]): r for r in similar_documents(frame, frame.where("doc_id % 5 = 0")).collect()}
+    want = {}
+    for query in (i for i in documents if i % 5 == 0):
+        scores = sorted((-round(score(query, i), 9), i) for i in documents)
+        want |= {(query, rank): (i, -s) for rank, (s, i) in enumerate(scores[:10], 1) if s}
+    assert {key: r["doc_id"] for key, r in found.items()} == {key: i for key, (i, _) in want.items()}
+    assert all(r["score"] == pytest.approx(want[key][1]) for key, r in found.items())
+
+
 def test_main_text_without_its_surroundings(spark):
     page = (
         '<html><head><title>T</title></head><body><nav><a href="/">Home</a></nav><div class="cookie-notice">We use cookies.</div>'

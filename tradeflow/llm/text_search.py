@@ -1,198 +1,203 @@
-"""Exact top-k search by BM25, with block-max WAND in every shard of the index.
+"""Exact top-k search by BM25 with whole texts as queries.
 
-Documents are spread over shards of bounded size.  Each shard holds an inverted
-index whose lists are divided into blocks with their highest score.  A query
-moves through its lists in document order and skips every document, and every
-block, that can't reach the best k so far.  Scores use the statistics of all
-documents, so the shards' results merge exactly.
+The queries' words are few next to the documents' and are sent to every executor.
+Each task turns its documents into an inverted index, a few million words at a
+time, and adds up the scores of all its documents for each query.  Nothing is
+left out: a document's score counts every different word of the query's text.
+
+The tenth best score among a sample of the documents is a lower limit for the
+tenth best of all.  Documents below it are never passed on, so what tasks return
+stays in proportion to the queries.
 """
 
 from __future__ import annotations
 
-import heapq
-from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeflow.llm.stored import few, stored
-from tradeflow.llm.words import texts_of
+from tradeflow.llm.stored import stored
+from tradeflow.llm.words import Texts, texts_of
 
 BEST = 10
-QUERY_WORDS = 8
 K1, B = 1.2, 0.75
-SHARD_DOCUMENTS = 20_000
-QUERIES_AT_ONCE = 20_000
-BLOCK = 64
+QUERY_WORDS_AT_ONCE = 4_000_000
+INDEX_WORDS = 4_000_000
+SAMPLE_EVERY, SAMPLE_DOCUMENTS = 8, 8_000
+"""One document in eight is in the sample, which is searched in parts of 8,000."""
 
+FOUND = "query_id long, doc_id long, score double"
 
-def similar_documents(documents: DataFrame, queries: DataFrame, best: int = BEST) -> DataFrame:
-    """Find the ``best`` rows of ``documents`` for each row of ``queries`` (both doc_id, text).
 
-    A query consists of the eight words of its text with the highest weight, the
-    word's frequency in it times its rarity among all documents.  Words are
-    separated by white space; A-Z count as a-z.  Returns ``query_id``, ``rank``,
-    ``doc_id`` and ``score``; equal scores are ranked by doc_id.  Documents
-    without any of the words aren't returned.  Null and empty texts neither find
-    nor are found, and rows without a doc_id are left out.
-    """
-    postings = stored(_postings(documents), "search-postings")
-    totals = postings.agg(F.count("*").alias("documents"), F.avg("length").alias("length")).first()
-    count = max(1, totals["documents"])
-    frequencies = postings.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("documents"))
-    asked = _postings(queries).select("doc_id", F.explode(F.arrays_zip("words", "times")).alias("w"))
-    asked = asked.select(F.col("doc_id").alias("query_id"), "w.*").withColumnRenamed("words", "word")
-    rarity = F.log(1 + (count - F.col("documents") + 0.5) / (F.col("documents") + 0.5))
-    heaviest = Window.partitionBy("query_id").orderBy(F.desc(F.col("times") * F.col("rarity")), "word")
-    asked = (
-        asked.join(frequencies, "word")
-        .withColumn("rarity", rarity)
-        .withColumn("place", F.row_number().over(heaviest))
-        .where(f"place <= {QUERY_WORDS}")
-        .select("query_id", "word", "rarity")
-    )
-    asked = stored(asked, "search-queries")
-
-    shards = -(-count // SHARD_DOCUMENTS)
-    parts = max(1, -(-asked.select("query_id").distinct().count() // QUERIES_AT_ONCE))
-    norm = K1 * (1 - B + B * F.col("length") / (totals["length"] or 1.0))
-    listed = (
-        postings.select("doc_id", "length", F.explode(F.arrays_zip("words", "times")).alias("w"))
-        .select("doc_id", F.col("w.words").alias("word"), (F.col("w.times") * (K1 + 1) / (F.col("w.times") + norm)).alias("weight"))
-        .join(few(asked.select("word").distinct()), "word")
-        .withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)))
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    )
-    spread = asked.withColumn("part", F.pmod(F.xxhash64("query_id"), F.lit(parts)).cast("int")).withColumn(
-        "shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long")))
-    )
-
-    def search(lists: pa.Table, queries: pa.Table) -> pa.Table:
-        return _search(lists, queries, best)
-
-    found = (
-        listed.groupBy("shard", "part")
-        .cogroup(spread.groupBy("shard", "part"))
-        .applyInArrow(search, "query_id long, doc_id long, score double")
-    )
-    ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
-    return found.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= best).select(
-        "query_id", "rank", "doc_id", "score"
-    )
+@dataclass
+class Queries:
+    """Queries by their number; query i has the words places[bounds[i]] to places[bounds[i + 1] - 1]."""
 
+    ids: np.ndarray
+    bounds: np.ndarray
+    places: np.ndarray
+    words: np.ndarray
+    """The hashes of all queries' words, ascending."""
+    rarities: np.ndarray
+    least: np.ndarray
+    """A score that the best documents of each query reach."""
+    length: float = 1.0
+    """The mean length of a document."""
 
-def _postings(documents: DataFrame) -> DataFrame:
-    documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
-    return documents.mapInArrow(_counted, "doc_id long, length long, words array<long>, times array<int>")
 
+def similar_documents(documents: DataFrame, queries: DataFrame, best: int = BEST) -> DataFrame:
+    """Find the ``best`` rows of ``documents`` for each row of ``queries`` (both doc_id, text).
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The different words of each text, as hashes, with their frequencies."""
+    A query consists of all different words of its text.  Words are separated by
+    white space; A-Z count as a-z.  Returns ``query_id``, ``rank``, ``doc_id`` and
+    ``score``; equal scores are ranked by doc_id.  Documents without any of the
+    words aren't returned.  Null and empty texts neither find nor are found, and
+    rows without a doc_id are left out.
+    """
+    documents, queries = (
+        table.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
+        for table in (documents, queries)
+    )
+    asked = stored(queries.mapInArrow(_different_words, "doc_id long, words array<long>"), "search-queries")
+    parts = -(-(asked.agg(F.sum(F.size("words"))).first()[0] or 0) // QUERY_WORDS_AT_ONCE)
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(parts))
+    found = [_found(documents, asked.where(part == i), best) for i in range(parts)]
+    found = reduce(DataFrame.union, found, documents.sparkSession.createDataFrame([], FOUND))
+    return _ranked(found).where(F.col("rank") <= best).select("query_id", "rank", "doc_id", "score")
+
+
+def _ranked(found: DataFrame) -> DataFrame:
+    return found.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")))
+
+
+def _found(documents: DataFrame, asked: DataFrame, best: int) -> DataFrame:
+    """The best documents for each query, and some more."""
+    send = documents.sparkSession.sparkContext.broadcast
+    queries = _queries(asked.toArrow())
+    size = len(queries.words)
+    counted = documents.mapInArrow(_counted(send(queries.words)), "place long, times long")
+    counted = counted.groupBy("place").agg(F.sum("times").alias("times")).toArrow()
+    times = np.zeros(size + 2)
+    times[counted["place"].to_numpy()] = counted["times"].to_numpy()
+    count, length = times[size:]
+    rarities = np.log(1 + (count - times[:size] + 0.5) / (times[:size] + 0.5))
+    queries = replace(queries, rarities=rarities, length=length / max(count, 1) or 1.0)
+
+    sample = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE_EVERY)) == 0)
+    sample = sample.repartition(1 + int(count) // SAMPLE_EVERY // SAMPLE_DOCUMENTS)
+    limits = _ranked(sample.mapInArrow(_searched(send(queries), best), FOUND)).where(F.col("rank") == best).toArrow()
+    queries.least[np.searchsorted(queries.ids, limits["query_id"].to_numpy())] = limits["score"].to_numpy()
+    return documents.mapInArrow(_searched(send(queries), best), FOUND)
+
+
+def _different_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The different words of each text, as hashes."""
     for batch in batches:
         for texts in texts_of(batch.column("text")):
             hashes = texts.hashes(lower=True).view(np.int64)
-            sizes = np.diff(texts.bounds)
-            filled = np.flatnonzero(sizes)
-            counted = [np.unique(hashes[texts.bounds[i] : texts.bounds[i + 1]], return_counts=True) for i in filled]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id").slice(texts.rows.start, len(sizes)).take(pa.array(filled)),
-                    pa.array(sizes[filled]),
-                    pa.array([words for words, _ in counted], pa.list_(pa.int64())),
-                    pa.array([times.astype(np.int32) for _, times in counted], pa.list_(pa.int32())),
-                ],
-                ["doc_id", "length", "words", "times"],
-            )
-
-
-class Postings:
-    """One word's documents in order, with the scores they get for it."""
-
-    def __init__(self, documents: np.ndarray, weights: np.ndarray) -> None:
-        self.documents = documents.tolist()
-        self.weights = weights.tolist()
-        self.highest = max(self.weights)
-        self.block_highest = np.maximum.reduceat(weights, np.arange(0, len(weights), BLOCK)).tolist()
-
-
-def _search(lists: pa.Table, queries: pa.Table, best: int) -> pa.Table:
-    words, documents, weights = (lists[name].to_numpy() for name in ("word", "doc_id", "weight"))
-    order = np.lexsort((documents, words))
-    words, documents, weights = words[order], documents[order], weights[order]
-    starts = np.flatnonzero(np.r_[True, words[1:] != words[:-1]]) if len(words) else []
-    index = {
-        int(words[a]): Postings(documents[a:b], weights[a:b]) for a, b in zip(starts, [*starts[1:], len(words)])
-    }
-    asked: dict[int, list[tuple[int, float]]] = {}
-    for query, word, rarity in zip(*(queries[name].to_pylist() for name in ("query_id", "word", "rarity"))):
-        if word in index:
-            asked.setdefault(query, []).append((word, rarity))
-    rows = [
-        (query, document, score)
-        for query, terms in asked.items()
-        for score, document in top_documents([(index[word], rarity) for word, rarity in sorted(terms)], best)
-    ]
-    columns = list(zip(*rows)) or [(), (), ()]
-    return pa.table(
-        {"query_id": pa.array(columns[0], pa.int64()), "doc_id": pa.array(columns[1], pa.int64()), "score": pa.array(columns[2], pa.float64())}
-    )
+            words = [np.unique(hashes[a:b]) for a, b in zip(texts.bounds[:-1], texts.bounds[1:])]
+            ids = batch.column("doc_id").slice(texts.rows.start, len(words))
+            yield pa.RecordBatch.from_arrays([ids, pa.array(words, pa.list_(pa.int64()))], ["doc_id", "words"])
+
+
+def _queries(asked: pa.Table) -> Queries:
+    """Rows with the same id are one query."""
+    lists = asked["words"].combine_chunks()
+    words, places = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    ids, numbers = np.unique(asked["doc_id"].to_numpy(), return_inverse=True)
+    numbers = np.repeat(numbers, lists.value_lengths().to_numpy())
+    numbers, places = np.divmod(np.unique(numbers * max(1, len(words)) + places), max(1, len(words)))
+    bounds = np.searchsorted(numbers, np.arange(len(ids) + 1))
+    return Queries(ids, bounds, places.astype(np.int32), words, np.zeros(len(words)), np.zeros(len(ids)))
+
+
+def _known(texts: Texts, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each word that is one of ``words``: the number of its text, and its place among them."""
+    hashes = texts.hashes(lower=True).view(np.int64)
+    places = np.searchsorted(words, hashes)
+    known = np.flatnonzero(np.take(words, places, mode="clip") == hashes) if len(words) else places[:0]
+    rows = np.repeat(np.arange(len(texts.bounds) - 1), np.diff(texts.bounds))
+    return rows[known], places[known]
+
+
+def _counted(sent) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """How many documents hold each word; after the last word, the number of documents and of their words."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = sent.value
+        size = len(words)
+        times = np.zeros(size + 2, dtype=np.int64)
+        for batch in batches:
+            for texts in texts_of(batch.column("text")):
+                rows, places = _known(texts, words)
+                times[:size] += np.bincount(np.unique(rows * size + places) % max(1, size), minlength=size)
+                times[size:] += np.count_nonzero(np.diff(texts.bounds)), len(texts.starts)
+        held = np.flatnonzero(times)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(times[held])], ["place", "times"])
+
+    return count
+
+
+def _indexed(batches: Iterator[pa.RecordBatch], queries: Queries) -> Iterator[tuple[np.ndarray, dict]]:
+    """Some documents' ids, and for each word the documents that hold it with their scores."""
+    ids, lengths, rows, places = [], [], [], []
+    documents = size = 0
+
+    def index() -> tuple[np.ndarray, dict]:
+        keys, times = np.unique(np.concatenate(places) * documents + np.concatenate(rows), return_counts=True)
+        words, holders = np.divmod(keys, documents)
+        norm = K1 * (1 - B + B * np.concatenate(lengths) / queries.length)
+        scores = queries.rarities[words] * times * (K1 + 1) / (times + norm[holders])
+        starts = np.flatnonzero(np.diff(words, prepend=-1))
+        ends = [*starts[1:].tolist(), len(words)]
+        lists = {word: (holders[a:b], scores[a:b]) for word, a, b in zip(words[starts].tolist(), starts.tolist(), ends)}
+        return np.concatenate(ids), lists
 
-
-def top_documents(terms: list[tuple[Postings, float]], best: int) -> list[tuple[float, int]]:
-    """The highest scores and their documents, by block-max WAND.
-
-    Documents come in ascending order, so of equal scores the first one stays.
-    """
-    places = [0] * len(terms)
-    top: list[tuple[float, int]] = []
-    least = 0.0
-    live = list(range(len(terms)))
-    while live:
-        live.sort(key=lambda i: terms[i][0].documents[places[i]])
-        bound, pivot = 0.0, None
-        for rank, i in enumerate(live):
-            bound += terms[i][0].highest * terms[i][1]
-            if bound * (1 + 1e-9) > least:
-                pivot = rank
-                break
-        if pivot is None:
-            break
-        document = terms[live[pivot]][0].documents[places[live[pivot]]]
-        while pivot + 1 < len(live) and terms[live[pivot + 1]][0].documents[places[live[pivot + 1]]] == document:
-            pivot += 1
-        ahead = live[: pivot + 1]
-        bound, skip_to = 0.0, None
-        for i in ahead:
-            postings, rarity = terms[i]
-            place = bisect_left(postings.documents, document, places[i])
-            if place < len(postings.documents):
-                block = place // BLOCK
-                bound += postings.block_highest[block] * rarity
-                end = min((block + 1) * BLOCK, len(postings.documents)) - 1
-                skip_to = min(postings.documents[end] + 1, skip_to) if skip_to else postings.documents[end] + 1
-        if bound * (1 + 1e-9) > least:
-            score = 0.0
-            for i in sorted(ahead):
-                postings, rarity = terms[i]
-                places[i] = bisect_left(postings.documents, document, places[i])
-                if places[i] < len(postings.documents) and postings.documents[places[i]] == document:
-                    score += postings.weights[places[i]] * rarity
-                    places[i] += 1
-            if score > least or len(top) < best:
-                heapq.heappush(top, (score, -document))
-                if len(top) > best:
-                    heapq.heappop(top)
-                if len(top) == best:
-                    least = top[0][0]
-        else:
-            # No document before the first block's end can do better, unless another list joins in.
-            if pivot + 1 < len(live):
-                following = live[pivot + 1]
-                skip_to = min(skip_to, terms[following][0].documents[places[following]])
-            for i in ahead:
-                places[i] = bisect_left(terms[i][0].documents, skip_to, places[i])
-        live = [i for i in live if places[i] < len(terms[i][0].documents)]
-    return [(score, -document) for score, document in top]
+    for batch in batches:
+        for texts in texts_of(batch.column("text")):
+            found, known = _known(texts, queries.words)
+            rows.append(found + documents)
+            places.append(known)
+            lengths.append(np.diff(texts.bounds))
+            ids.append(batch.column("doc_id").slice(texts.rows.start, len(lengths[-1])).to_numpy())
+            documents += len(lengths[-1])
+            size += len(known)
+            if size >= INDEX_WORDS:
+                yield index()
+                ids, lengths, rows, places = [], [], [], []
+                documents = size = 0
+    if documents:
+        yield index()
+
+
+def _searched(sent, best: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        queries = sent.value
+        least = queries.least.copy()
+        for ids, lists in _indexed(batches, queries):
+            found = []
+            for i, query in enumerate(queries.ids):
+                words = queries.places[queries.bounds[i] : queries.bounds[i + 1]].tolist()
+                held = [lists[word] for word in words if word in lists]
+                if not held:
+                    continue
+                # Words are added in the same order everywhere, so equal texts get equal scores.
+                scores = np.bincount(
+                    np.concatenate([rows for rows, _ in held]), np.concatenate([scores for _, scores in held]), len(ids)
+                )
+                top = np.flatnonzero((scores >= least[i]) & (scores > 0))
+                if len(top) >= best:
+                    top = top[np.lexsort((ids[top], -scores[top]))[:best]]
+                    least[i] = scores[top[-1]]
+                found.append((np.full(len(top), query), ids[top], scores[top]))
+            if found:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(column)) for column in zip(*found)], ["query_id", "doc_id", "score"]
+                )
+
+    return search
