@@ -17,6 +17,9 @@ from tradeflow.llm.secrets import without_secrets
 from tradeflow.llm.stored import few, stored
 from tradeflow.llm.toxicity import toxicity_scores
 
+SIMILARITY_PERCENT = 80
+"""Documents whose five-word shingles are so much alike count as the same text."""
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that are more likely toxic than not."""
@@ -27,7 +30,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group with nearly the same text, and one of equal rows."""
-    copies = stored(near_duplicates(docs).where("not kept").select("doc_id").distinct(), "near-copies")
+    copies = stored(near_duplicates(docs, SIMILARITY_PERCENT).where("not kept").select("doc_id").distinct(), "near-copies")
     kept = docs.join(copies, "doc_id", "left_anti")
     return kept.dropDuplicates(["doc_id", "text"]).select(docs.columns)
 

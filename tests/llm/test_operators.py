@@ -12,6 +12,7 @@ from collections import Counter
 
 import pytest
 
+from corpus_pipeline import drop_near_duplicates
 from tradeflow.llm.decontamination import leaked_items
 from tradeflow.llm.mixture import mixed_text, mixture, permuted
 from tradeflow.llm.near_dedup import near_duplicates
@@ -79,6 +80,18 @@ def test_near_duplicates_match_all_pairs(spark, texts):
     assert got == sorted(((i, len(sets[i]), group[i], i == group[i]) for i in sets), key=str)
 
 
+def test_near_duplicates_from_the_similarity_asked_for(spark):
+    # 6 of 300 words changed, far apart: 266 of 326 shingles are shared, 0.816.
+    documents = []
+    for i in range(0, 60, 2):
+        base = words(300)
+        documents += [(i, " ".join(base)), (i + 1, " ".join("edited" if k % 50 == 25 else word for k, word in enumerate(base)))]
+    frame = table(spark, documents)
+    assert near_duplicates(frame, 80).where("not kept").count() == 30
+    assert near_duplicates(frame, 85).where("not kept").count() == 0
+    assert rows(drop_near_duplicates(spark, frame, ""), "doc_id") == sorted(((i,) for i in range(0, 60, 2)), key=str)
+
+
 def test_cover_holds_every_difference():
     assert {(a - b) % PERIOD for a in COVER for b in COVER} == set(range(PERIOD))
 

@@ -3,8 +3,9 @@
 A document is the set of its five-word shingles.  Each set keeps 384 minima
 under random permutations:
 
-* 25 bands of five minima give candidates.  Two sets of similarity 0.85 share a
-  band with a probability of more than 0.999999.
+* Bands of five minima give candidates.  There are as many as it takes for two
+  sets at the least similarity asked for to share a band with a probability of
+  more than 0.999999: 25 for 0.85, 37 for 0.8.
 * The lowest four bits of every minimum are packed into a signature.  The share
   of equal positions, corrected for chance agreement, estimates the similarity.
 
@@ -18,7 +19,8 @@ signatures leave a link possible.  All links are confirmed on the full sets.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +33,13 @@ from tradeflow.llm.words import Texts, mix, texts_of, windows
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 85
-BANDS, BAND_MINIMA = 25, 5
+LEAST_PERCENT = 71
+"""Below this, the bands would need more minima than there are."""
+BAND_MINIMA = 5
+BAND_MISSES = 5e-7
 MINIMA = 384
 LOW_BITS = 4
-ESTIMATE_SLACK = 0.085
-"""4.5 standard deviations of the estimate for a pair at the threshold."""
+ESTIMATE_DEVIATIONS = 4.5
 
 _RANDOM = np.random.Generator(np.random.PCG64(2024))
 _FACTORS = _RANDOM.integers(0, 1 << 32, MINIMA, dtype=np.uint32) | np.uint32(1)
@@ -47,8 +51,20 @@ SKETCH = (
 )
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
-    """Group ``documents`` (doc_id, text) whose shingle sets are at least 85% alike.
+def band_count(percent: int) -> int:
+    """How many bands two sets of this similarity need to share one almost surely."""
+    return math.ceil(math.log(BAND_MISSES) / math.log(1 - (percent / 100) ** BAND_MINIMA))
+
+
+def least_estimate(percent: int) -> float:
+    """What the estimate for two sets of this similarity almost surely reaches."""
+    chance = 0.5**LOW_BITS
+    equal = percent / 100 * (1 - chance) + chance
+    return percent / 100 - ESTIMATE_DEVIATIONS * math.sqrt(equal * (1 - equal) / MINIMA) / (1 - chance)
+
+
+def near_duplicates(documents: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
+    """Group ``documents`` (doc_id, text) whose shingle sets are at least ``percent`` (71 to 99) alike.
 
     Returns one row per input row:
 
@@ -61,10 +77,12 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     Rows without a doc_id are left out.  Other columns are ignored.
     """
+    if not LEAST_PERCENT <= percent <= 99:
+        raise ValueError(f"percent must be from {LEAST_PERCENT} to 99, not {percent}")
     documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where(
         "doc_id is not null"
     )
-    sketches = stored(documents.mapInArrow(_sketches, SKETCH), "near-sketches")
+    sketches = stored(documents.mapInArrow(_sketches(band_count(percent)), SKETCH), "near-sketches")
     classes = stored(
         sketches.where("n_shingles > 0")
         .groupBy("set_key")
@@ -72,7 +90,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         .select("set_key", "first.*"),
         "near-classes",
     )
-    links = _links(classes, documents)
+    links = _links(classes, documents, percent)
     names = components(links)
     classes = (
         classes.select("set_key", F.col("doc_id").alias("node"))
@@ -87,7 +105,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     )
 
 
-def _links(classes: DataFrame, documents: DataFrame) -> DataFrame:
+def _links(classes: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect whatever is linked; within a component some may be left out."""
     members = classes.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
     crowded = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
@@ -106,7 +124,7 @@ def _links(classes: DataFrame, documents: DataFrame) -> DataFrame:
     )
     members = stored(members.join(leaders, "bucket"), "near-led")
     led = members.where("doc_id != leader").select(F.col("doc_id").alias("a"), F.col("leader").alias("b"))
-    led = stored(_compared(led.distinct(), sets), "near-leader-pairs")
+    led = stored(_compared(led.distinct(), sets, percent), "near-leader-pairs")
     links = led.where("linked").select("a", "b")
 
     names = components(links)
@@ -126,20 +144,18 @@ def _links(classes: DataFrame, documents: DataFrame) -> DataFrame:
     )
     members = members.join(mixed.where("least != most and size > 2").select("bucket"), "bucket")
     members = stored(members.join(classes.select("doc_id", "buckets", "signature"), "doc_id"), "near-open")
-    rest = stored(_compared(_open_pairs(members), sets), "near-open-pairs")
+    rest = stored(_compared(_open_pairs(members, percent), sets, percent), "near-open-pairs")
     return links.union(rest.where("linked").select("a", "b"))
 
 
-def _open_pairs(members: DataFrame) -> DataFrame:
+def _open_pairs(members: DataFrame, percent: int) -> DataFrame:
     """Pairs in different components that may be linked, each from the first bucket it shares.
 
     Two members can't have more in common than the smaller of their overlaps with
     the leader plus the smaller of their remainders.
     """
     a, b = members.alias("a"), members.alias("b")
-    least_common = F.expr(
-        f"{SIMILARITY_PERCENT} * (a.n_shingles + b.n_shingles) / {100 + SIMILARITY_PERCENT}"
-    )
+    least_common = F.expr(f"{percent} * (a.n_shingles + b.n_shingles) / {100 + percent}")
     most_common = F.expr(
         "least(a.common, b.common) + least(a.n_shingles - a.common, b.n_shingles - b.common)"
     )
@@ -149,7 +165,7 @@ def _open_pairs(members: DataFrame) -> DataFrame:
         & (F.col("a.doc_id") < F.col("b.doc_id"))
         & (F.col("a.component") != F.col("b.component"))
         & (most_common >= least_common)
-        & (estimate(F.col("a.signature"), F.col("b.signature")) >= SIMILARITY_PERCENT / 100 - ESTIMATE_SLACK)
+        & (estimate(F.col("a.signature"), F.col("b.signature")) >= least_estimate(percent))
         & (F.array_intersect("a.buckets", "b.buckets")[0] == F.col("a.bucket")),
     ).select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
 
@@ -171,30 +187,33 @@ def estimate(a: Column, b: Column) -> Column:
     return 1 - different / MINIMA / (1 - 0.5**LOW_BITS)
 
 
-def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Count what the full sets of each pair (a, b) have in common."""
     first = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("first"))
     second = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("second"))
     return (
         pairs.join(first, "a").join(second, "b").select("a", "b", "first", "second")
-        .mapInArrow(_overlaps, "a long, b long, common long, linked boolean")
+        .mapInArrow(_overlaps(percent), "a long, b long, common long, linked boolean")
     )
 
 
-def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        common, linked = [], []
-        for x, y in zip(batch.column("first"), batch.column("second")):
-            x = np.frombuffer(x.as_buffer(), dtype=np.uint64)
-            y = np.frombuffer(y.as_buffer(), dtype=np.uint64)
-            both = np.sort(np.concatenate([x, y]), kind="stable")
-            same = int(np.count_nonzero(both[1:] == both[:-1]))
-            common.append(same)
-            linked.append(100 * same >= SIMILARITY_PERCENT * (len(both) - same))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("a"), batch.column("b"), pa.array(common, pa.int64()), pa.array(linked, pa.bool_())],
-            ["a", "b", "common", "linked"],
-        )
+def _overlaps(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            common, linked = [], []
+            for x, y in zip(batch.column("first"), batch.column("second")):
+                x = np.frombuffer(x.as_buffer(), dtype=np.uint64)
+                y = np.frombuffer(y.as_buffer(), dtype=np.uint64)
+                both = np.sort(np.concatenate([x, y]), kind="stable")
+                same = int(np.count_nonzero(both[1:] == both[:-1]))
+                common.append(same)
+                linked.append(100 * same >= percent * (len(both) - same))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("a"), batch.column("b"), pa.array(common, pa.int64()), pa.array(linked, pa.bool_())],
+                ["a", "b", "common", "linked"],
+            )
+
+    return compare
 
 
 def _shingle_sets(texts: Texts) -> Iterator[np.ndarray]:
@@ -220,32 +239,35 @@ def _minima(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
-def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    planes = np.arange(LOW_BITS, dtype=np.uint32)[None, :, None]
-    for batch in batches:
-        for texts in texts_of(batch.column("text")):
-            sizes, keys, minima = [], [], []
-            for shingles in _shingle_sets(texts):
-                sizes.append(len(shingles))
-                keys.append(_key(shingles) if len(shingles) else None)
-                minima.append(_minima(shingles))
-            minima = np.array(minima)
-            banded = minima[:, : BANDS * BAND_MINIMA].astype(np.uint64).reshape(-1, BANDS, BAND_MINIMA)
-            buckets = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), banded.shape[:2])
-            for i in range(BAND_MINIMA):
-                buckets = mix(buckets + banded[:, :, i])
-            bits = (minima[:, None, :] >> planes & 1).astype(np.uint8)
-            packed = np.packbits(bits, axis=2).reshape(len(minima), -1).view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id").slice(texts.rows.start, len(sizes)),
-                    pa.array(sizes, pa.int64()),
-                    pa.array(keys, pa.binary()),
-                    _lists(buckets.view(np.int64)),
-                    _lists(packed),
-                ],
-                ["doc_id", "n_shingles", "set_key", "buckets", "signature"],
-            )
+def _sketches(bands: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        planes = np.arange(LOW_BITS, dtype=np.uint32)[None, :, None]
+        for batch in batches:
+            for texts in texts_of(batch.column("text")):
+                sizes, keys, minima = [], [], []
+                for shingles in _shingle_sets(texts):
+                    sizes.append(len(shingles))
+                    keys.append(_key(shingles) if len(shingles) else None)
+                    minima.append(_minima(shingles))
+                minima = np.array(minima)
+                banded = minima[:, : bands * BAND_MINIMA].astype(np.uint64).reshape(-1, bands, BAND_MINIMA)
+                buckets = np.broadcast_to(np.arange(bands, dtype=np.uint64), banded.shape[:2])
+                for i in range(BAND_MINIMA):
+                    buckets = mix(buckets + banded[:, :, i])
+                bits = (minima[:, None, :] >> planes & 1).astype(np.uint8)
+                packed = np.packbits(bits, axis=2).reshape(len(minima), -1).view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column("doc_id").slice(texts.rows.start, len(sizes)),
+                        pa.array(sizes, pa.int64()),
+                        pa.array(keys, pa.binary()),
+                        _lists(buckets.view(np.int64)),
+                        _lists(packed),
+                    ],
+                    ["doc_id", "n_shingles", "set_key", "buckets", "signature"],
+                )
+
+    return sketch
 
 
 def _key(shingles: np.ndarray) -> bytes:
