@@ -122,6 +122,20 @@ def test_leaks_are_found_and_clean_documents_left_alone(spark, texts):
     assert got == [(1000, 0, 100), (1001, 1, 100), (1002, 2, 100), (1003, 1, 20)]
 
 
+def test_leaks_with_missing_words_at_the_edges_of_a_document(spark):
+    item, before, after = words(40), words(30), words(30)
+    documents = {
+        1: before + item[:-1], 2: before + item[:-3], 3: item[:-1], 4: item[1:], 5: item[:3] + item[4:],
+        6: item[5:] + after, 8: before + item[:20], 9: before + item + after,
+    }
+    frame = table(spark, [(i, " ".join(found)) for i, found in documents.items()])
+    benchmark = spark.createDataFrame([(0, " ".join(item))], "item_id long, text string")
+    got = {r["doc_id"]: r for r in leaked_items(frame, benchmark).collect()}
+    assert sorted(got) == [1, 2, 3, 4, 5, 6, 9]
+    assert [got[i]["similarity"] for i in (1, 3, 4, 6)] == pytest.approx([35 / 36, 35 / 36, 35 / 36, 31 / 36])
+    assert [(got[i]["first_word"], got[i]["n_words"]) for i in (1, 3, 6, 9)] == [(30, 39), (0, 39), (0, 35), (30, 40)]
+
+
 def test_mixture_meets_its_targets(spark):
     documents = [(i, " ".join(words(RANDOM.randint(0, 400)))) for i in range(120)] + [(500, None), (501, "")]
     frame = table(spark, documents, lambda i: None if i < 5 else f"s{i % 4}")

@@ -4,7 +4,8 @@ Words are runs of letters and digits in lower case.  An item is compared with
 windows of its own length:
 
 1. A five-word shingle that a document shares with an item puts a window of the
-   item's length where the two line up.  Similar windows always share some.
+   item's length where the two line up.  Similar windows always share some.  A
+   window ends where the document does, so that items cut off there are found.
 2. Each window and each item gets a 64-bit SimHash of its words.
 3. Fingerprints are split into four blocks of 16 bits.  If two differ in at most
    15 bits, some block differs in at most three, so looking up every item block
@@ -37,7 +38,8 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Returns a row for each document and item that it holds: ``doc_id``,
     ``item_id``, ``similarity`` (0.8 or more, of the best window),
-    ``first_word`` (the window's place in the document, from 0) and ``n_words``.
+    ``first_word`` (the window's place in the document, from 0) and ``n_words``,
+    less than the item's where the document begins or ends within it.
 
     Null and empty texts hold nothing.  Items of fewer than five words are too
     common to tell a leak from chance and are left out, as are rows without an
@@ -51,7 +53,6 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     places = stored(_places(documents, items), "benchmark-places")
     texts = documents.where("doc_id is not null").select("doc_id", "text")
     found = texts.join(few(places), "doc_id").select("doc_id", "windows", _words(F.col("text")).alias("words"))
-    window = F.col("window")
     found = (
         found.select(
             "doc_id",
@@ -60,15 +61,17 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                     "windows",
                     lambda w: F.struct(
                         w["first_word"].alias("first_word"),
+                        w["item_words"].alias("item_words"),
                         F.slice("words", w["first_word"] + 1, w["n_words"]).alias("words"),
                     ),
                 )
             ).alias("window"),
         )
-        .select("doc_id", window["first_word"].alias("first_word"), window["words"].alias("words"))
+        .select("doc_id", "window.*")
         .select(
             "doc_id",
             "first_word",
+            "item_words",
             F.size("words").alias("n_words"),
             _shingles(F.col("words")).alias("found"),
             _simhash(F.col("words")).alias("found_print"),
@@ -124,20 +127,30 @@ def _simhash(words: Column) -> Column:
 
 
 def _places(documents: DataFrame, items: DataFrame) -> DataFrame:
-    """Where windows of each document line up with an item: doc_id and windows (first_word, n_words)."""
-    wanted = items.select("n_words", F.posexplode("shingles").alias("offset", "shingle")).distinct()
+    """Where windows of each document line up with an item: doc_id and windows (first_word, n_words, item_words).
+
+    Where an item would begin before the document, one window leaves out the
+    words before it and another has as many more at its end.
+    """
+    wanted = items.select(F.col("n_words").alias("item_words"), F.posexplode("shingles").alias("offset", "shingle")).distinct()
     words = documents.where("doc_id is not null").select("doc_id", _words(F.col("text")).alias("words"))
     held = words.select("doc_id", F.posexplode(_shingles(F.col("words"))).alias("position", "shingle"))
+    start = F.col("position") - F.col("offset")
+
+    def window(size: Column) -> Column:
+        return F.struct(F.greatest(start, F.lit(0)).alias("first_word"), size.alias("n_words"), "item_words")
+
+    whole, rest = F.col("item_words"), F.col("item_words") + F.least(start, F.lit(0))
     return (
         held.join(few(stored(wanted, "benchmark-shingles")), "shingle")
-        .select("doc_id", F.struct(F.greatest(F.col("position") - F.col("offset"), F.lit(0)).alias("first_word"), "n_words").alias("window"))
+        .select("doc_id", F.explode(F.array_distinct(F.array(window(whole), window(rest)))).alias("window"))
         .groupBy("doc_id")
         .agg(F.collect_set("window").alias("windows"))
     )
 
 
 def _within_radius(windows: DataFrame, items: DataFrame) -> DataFrame:
-    """Windows with each item of their length whose fingerprint differs in at most RADIUS bits."""
+    """Windows with each item of the length they were placed for whose fingerprint differs in at most RADIUS bits."""
     flips = [sum(1 << bit for bit in bits) for n in range(BLOCK_FLIPS + 1) for bits in combinations(range(BLOCK_BITS), n)]
 
     def blocks(fingerprint: str) -> Column:
@@ -147,20 +160,20 @@ def _within_radius(windows: DataFrame, items: DataFrame) -> DataFrame:
         ]
         return F.posexplode(F.array(*cut)).alias("block", "bits")
 
-    items = items.select("item_id", "n_words", "shingles", "print", blocks("print"))
+    items = items.select("item_id", F.col("n_words").alias("item_words"), "shingles", "print", blocks("print"))
     near = items.select(
-        "item_id", "n_words", "print", "block",
+        "item_id", "item_words", "print", "block",
         F.explode(F.transform(F.lit(flips), lambda flip: F.col("bits").bitwiseXOR(flip.cast("long")))).alias("bits"),
     )
     pairs = (
-        windows.select("doc_id", "first_word", "n_words", "found_print", blocks("found_print"))
-        .join(near, ["n_words", "block", "bits"])
+        windows.select("doc_id", "first_word", "n_words", "item_words", "found_print", blocks("found_print"))
+        .join(near, ["item_words", "block", "bits"])
         .where(F.bit_count(F.col("print").bitwiseXOR(F.col("found_print"))) <= RADIUS)
-        .select("doc_id", "first_word", "n_words", "item_id")
+        .select("doc_id", "first_word", "n_words", "item_words", "item_id")
         .distinct()
     )
-    return pairs.join(windows, ["doc_id", "first_word", "n_words"]).join(
-        items.select("item_id", "n_words", "shingles").distinct(), ["item_id", "n_words"]
+    return pairs.join(windows, ["doc_id", "first_word", "n_words", "item_words"]).join(
+        items.select("item_id", "item_words", "shingles").distinct(), ["item_id", "item_words"]
     )
 
 
