@@ -6,11 +6,13 @@ Labels and values are made up for the tests.
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.sheets import write_sheets
 from tradeflow.plans import drilldown, ingest, overview, partners, quality
 from tradeflow.sources.boundaries import geometry_type
-from tradeflow.sources.sheets import EXPORT
+from tradeflow.sources.sheets import EXPORT, IMPORT
+from tradeflow.streaming.jobs import Landing, read_trade_table, start_trade_ingest
 
 
 @pytest.fixture(scope="module")
@@ -34,6 +36,28 @@ def test_years_follow_the_headers(spark, later_exports):
     assert columns[-1] == "exported_value_in_2023" and "exported_value_in_2013" not in columns
 
 
+def test_files_of_one_table_may_cover_different_years(spark, later_exports, tmp_path):
+    folder = write_sheets(spark, str(tmp_path), export_rows=[("India", "Whole", [1, 2, 3, 4])])
+    table = f"{folder}/{EXPORT.table}.parquet"
+    later = spark.read.parquet(f"{later_exports}/{EXPORT.table}.parquet").where("importers = 'Japan'")
+    later.withColumn("source_file", F.lit("later.xlsx")).write.mode("append").parquet(table)
+    years = ingest.distinct_years(spark, str(tmp_path)).where("flow = 'export'").collect()
+    assert [r["year"] for r in years] == list(range(2013, 2024))
+    headers = ingest.extract_year(spark, str(tmp_path)).where("flow = 'export'").collect()
+    assert {r["year"] for r in headers} == set(range(2013, 2024))
+
+    def values(rows):
+        found = rows.where("flow = 'export' and value is not null").groupBy("year").agg(F.sum("value").alias("total"))
+        return {r["year"]: r["total"] for r in found.collect()}
+
+    want = {2019: 1, 2020: 2, 2021: 3 + 40, 2022: 4 + 40, 2023: 80}
+    assert values(ingest.ingest_trade_workbooks(spark, str(tmp_path))) == want
+
+    landings = [Landing(table), Landing(f"{folder}/{IMPORT.table}.parquet")]
+    start_trade_ingest(spark, *landings, f"{tmp_path}/streamed", f"{tmp_path}/checkpoint").awaitTermination()
+    assert values(read_trade_table(spark, f"{tmp_path}/streamed")) == want
+
+
 def test_ingest_adds_no_blank_rows_for_the_other_flow(spark, later_exports):
     rows = ingest.ingest_trade_workbooks(spark, later_exports)
     found = {(r["flow"], r["year"]) for r in rows.select("flow", "year").distinct().collect()}

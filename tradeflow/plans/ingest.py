@@ -141,7 +141,7 @@ def header_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per column header of both landed sheet tables: flow, header."""
     rows = []
     for spec in FLOWS.values():
-        for name in spark.read.parquet(f"{data_dir}/{spec.table}.parquet").columns:
+        for name in spark.read.option("mergeSchema", "true").parquet(f"{data_dir}/{spec.table}.parquet").columns:
             rows.append((spec.flow, name))
     return spark.createDataFrame(rows, "flow string, header string")
 

@@ -70,12 +70,12 @@ def sheet_schema(spec: SheetSpec, years=DEFAULT_YEARS) -> T.StructType:
 
 
 def landed_schema(spark: SparkSession, path: str, spec: SheetSpec, glob: str = "*") -> T.StructType:
-    """The declared key columns and every value column that the table at ``path`` has, in its order.
+    """The declared key columns and every value column that any file of the table at ``path`` has.
 
-    ``glob`` limits the files in a folder by name.
+    Files may cover different years.  ``glob`` limits the files in a folder by name.
     """
     keys = {field.name: field for field in sheet_schema(spec, years=())}
-    landed = spark.read.option("pathGlobFilter", glob).parquet(path).schema
+    landed = spark.read.option("pathGlobFilter", glob).option("mergeSchema", "true").parquet(path).schema
     fields = [
         keys.get(field.name, field)
         for field in landed
