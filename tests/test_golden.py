@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.sheets import write_sheets
+from tradeflow.operators.reshape import pivot_products, unpivot_products
 from tradeflow.plans import drilldown, geo, overview, partners, quality, revisions, selections
 
 INF = float("inf")
@@ -194,10 +195,8 @@ def test_current_table_prefers_later_publication(spark, tmp_path):
 
 
 def test_pivot_then_unpivot_gives_back_the_totals(spark, golden):
-    from tradeflow.operators.reshape import pivot_products, unpivot_products
-
-    totals = drilldown.product_totals(spark, golden)
-    matrix = pivot_products(totals)
+    totals = overview.total_by_year_product(spark, golden)
+    matrix = pivot_products(totals, ["Buds", "Ground", "Whole"])
     assert matrix.columns == ["flow", "reporter", "year", "Buds", "Ground", "Whole"]
     back = unpivot_products(matrix, value="total").where("total IS NOT NULL")
     assert sorted(tuple(r) for r in back.select("flow", "reporter", "year", "product", "total").collect()) == sorted(
@@ -207,6 +206,22 @@ def test_pivot_then_unpivot_gives_back_the_totals(spark, golden):
     assert {r["total"] for r in holes.collect()} == {None}
 
 
+def test_all_products_come_as_a_map(spark, golden):
+    for matrix in (drilldown.product_matrix, drilldown.partner_matrix, drilldown.pivot_product_totals):
+        row = matrix(spark, golden).where("flow = 'import' and year = 2020").first()
+        assert row["totals"] == {"Whole": 120 if matrix is drilldown.product_matrix else 60, "Buds": 1}
+
+
+def test_products_that_differ_only_in_case_can_be_written(spark, scratch):
+    totals = spark.createDataFrame(
+        [("export", "X", 2020, "Bark", 1), ("export", "X", 2020, "BARK", 2), ("export", "X", 2020, "Year", 3)],
+        "flow string, reporter string, year int, product string, total int",
+    )
+    pivot_products(totals, ["Bark", "BARK", "Year"]).write.parquet(f"{scratch}/matrix")
+    row = spark.read.parquet(f"{scratch}/matrix").first().asDict()
+    assert row == {"flow": "export", "reporter": "X", "year": 2020, "Bark": 1, "BARK (2)": 2, "Year (2)": 3}
+
+
 def test_year_range_limits_the_period(spark, golden):
     rows = overview.share_by_year(spark, golden, years=(2021, 2022)).where("flow = 'export'").collect()
     assert sorted((r["year"], float(r["total"])) for r in rows) == [(2021, 118.0), (2022, 214.0)]
@@ -220,8 +235,6 @@ def test_year_range_limits_the_period(spark, golden):
 
 
 def test_unpivot_handles_awkward_column_names(spark):
-    from tradeflow.operators.reshape import unpivot_products
-
     # Made-up product names with a dot, a backtick and spaces.
     matrix = spark.createDataFrame([("export", "X", 2020, 1, 2, 3)], ["flow", "reporter", "year", "a.b", "c`d", " e "])
     got = sorted((r["product"], r["value"]) for r in unpivot_products(matrix).collect())

@@ -64,6 +64,39 @@ def test_ingest_adds_no_blank_rows_for_the_other_flow(spark, later_exports):
     assert found == {("export", y) for y in range(2014, 2024)} | {("import", y) for y in range(2013, 2023)}
 
 
+def test_each_flow_has_its_own_latest_year(spark, later_exports):
+    """Exports end in 2023 and imports in 2022."""
+    rows = drilldown.latest_year_summary(spark, later_exports).collect()
+    got = {(r["flow"], r["partner"], r["product"]): (r["year"], r["total"]) for r in rows}
+    assert got["export", "Japan", "Whole"] == (2023, 80) and got["import", "China", "Whole"] == (2022, 50)
+    assert got["import", "India", "Whole"] == (2022, 0)
+    labels = drilldown.format_currency_labels(spark, later_exports).where("flow = 'import' and partner = 'China'")
+    assert {(r["product"], r["year"], r["label"]) for r in labels.collect()} == {
+        ("Whole", 2022, "$50.00"), ("Buds", 2022, "$1.00"),
+    }
+
+
+def test_yearly_reports_have_no_years_that_a_flow_lacks(spark, later_exports):
+    totals = {(r["flow"], r["year"]): r["total"] for r in overview.total_by_year(spark, later_exports).collect()}
+    assert set(totals) == {("export", y) for y in range(2014, 2024)} | {("import", y) for y in range(2013, 2023)}
+    sides = {r["year"]: r for r in overview.flows_by_year(spark, later_exports).collect()}
+    assert set(sides) == set(range(2013, 2024))
+    assert sides[2023]["import_total"] is None and sides[2013]["export_total"] is None
+    assert sides[2022]["import_share_pct"] == pytest.approx(51 / 234 * 100)
+    growth = overview.growth_of_yearly_totals(spark, later_exports).where("flow = 'export'").collect()
+    assert min(r["year"] for r in growth) == 2014
+
+
+def test_latest_year_of_a_partner_in_older_files(spark, tmp_path):
+    folder = write_sheets(spark, str(tmp_path), export_rows=[("India", "Whole", [1, 2, 3, 4]), ("Peru", "Whole", [5, 6, 7, 8])])
+    table = f"{folder}/{EXPORT.table}.parquet"
+    newer = spark.read.parquet(table).where("importers = 'India'").withColumn("source_file", F.lit("newer.xlsx"))
+    newer = newer.withColumn("exported_value_in_2023", F.lit(9).cast("decimal(20,2)")).drop("exported_value_in_2013")
+    newer.write.mode("append").parquet(table)
+    rows = drilldown.latest_year_summary(spark, folder).where("flow = 'export'").collect()
+    assert {(r["partner"], r["year"], r["total"]) for r in rows} == {("India", 2023, 9), ("Peru", 2022, 8)}
+
+
 def test_empty_tables_give_empty_results(spark, tmp_path):
     folder = write_sheets(spark, str(tmp_path), export_rows=[], import_rows=[])
     assert ingest.ingest_trade_workbooks(spark, folder).count() == 0

@@ -5,6 +5,7 @@ import datetime as dt
 import glob
 import os
 import shutil
+from decimal import Decimal
 
 import pytest
 
@@ -106,13 +107,57 @@ def test_year_totals_match_batch_after_restart(spark, landed):
 def test_revision_merge_keeps_latest_publication(spark, landed):
     ex, im, scratch = landed
     land(spark, ex.folder, EXPORT, EXPORT_FILES, scratch)
-    log, current, ckpt = f"{scratch}/log", f"{scratch}/current", f"{scratch}/ckpt"
-    run(jobs.start_revision_merge(spark, ex, im, log, current, ckpt, max_files_per_trigger=1, buckets=4))
-    got = jobs.read_current_table(spark, current)
+    current, ckpt = f"{scratch}/current", f"{scratch}/ckpt"
+    run(jobs.start_revision_merge(spark, ex, im, current, ckpt, max_files_per_trigger=1, buckets=4))
+    got = jobs.read_current(spark, current)
     want = revisions.upsert_revised_workbooks(spark, batch_dir(spark, scratch, 4))
     assert same(got, want) is None
     india = got.where("flow = 'export' AND reporter = 'Xland' AND partner = 'India' AND year = 2022").collect()
     assert {r["source_file"] for r in india} == {"xland/tm_09_0_rev2.xlsx"}
     forget_last_commit(ckpt)
-    run(jobs.start_revision_merge(spark, ex, im, log, current, ckpt, max_files_per_trigger=1, buckets=4))
-    assert same(jobs.read_current_table(spark, current), want) is None
+    run(jobs.start_revision_merge(spark, ex, im, current, ckpt, max_files_per_trigger=1, buckets=4))
+    assert same(jobs.read_current(spark, current), want) is None
+
+
+JOBS = {
+    "trade": (jobs.start_trade_ingest, jobs.read_trade_table, "value"),
+    "totals": (jobs.start_year_totals, jobs.read_year_totals, "total"),
+    "current": (jobs.start_revision_merge, jobs.read_current, "value"),
+}
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_a_new_year_after_a_restart(spark, landed, job):
+    start, read, value = JOBS[job]
+    ex, im, scratch = landed
+    land(spark, ex.folder, EXPORT, [ORIGINAL], scratch)
+    run(start(spark, ex, im, f"{scratch}/table", f"{scratch}/ckpt"))
+    years = range(2014, 2024)
+    row = ("new.xlsx", 2, "Xland", "India", "090610", "Whole", *[None] * 9, Decimal(7), dt.datetime(2026, 1, 1))
+    spark.createDataFrame([row], sheet_schema(EXPORT, years)).coalesce(1).write.mode("append").parquet(ex.folder)
+    run(start(spark, ex, im, f"{scratch}/table", f"{scratch}/ckpt"))
+    rows = read(spark, f"{scratch}/table").where("flow = 'export'").collect()
+    assert [r[value] for r in rows if r["year"] == 2023] == [7]
+    assert {r["year"] for r in rows} == set(range(2013, 2024))
+    assert not any(r["year"] == 2013 and getattr(r, "source_file", "") == "new.xlsx" for r in rows)
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_empty_sheets_give_an_empty_table(spark, scratch, job):
+    start, read, _ = JOBS[job]
+    folders = []
+    for spec in (EXPORT, IMPORT):
+        folders.append(jobs.Landing(f"{scratch}/{spec.flow}"))
+        spark.createDataFrame([], sheet_schema(spec)).write.parquet(folders[-1].folder)
+    run(start(spark, *folders, f"{scratch}/table", f"{scratch}/ckpt"))
+    rows = read(spark, f"{scratch}/table")
+    assert rows.count() == 0 and {"flow", "reporter", "year"} <= set(rows.columns)
+
+
+def test_only_totals_keep_state(spark, landed):
+    ex, im, scratch = landed
+    land(spark, ex.folder, EXPORT, EXPORT_FILES[:2], scratch)
+    for job, (start, _, _) in JOBS.items():
+        query = run(start(spark, ex, im, f"{scratch}/{job}", f"{scratch}/ckpt_{job}"))
+        groups = [operator["numRowsTotal"] for operator in query.lastProgress["stateOperators"]]
+        assert groups == ([30] if job == "totals" else [])

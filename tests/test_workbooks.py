@@ -3,12 +3,15 @@
 Labels and values in these workbooks are made up for the test.
 """
 
+import datetime as dt
 import io
 import os
 import re
 import zipfile
 from decimal import Decimal
 
+from tests.sheets import write_sheets
+from tradeflow.plans.revisions import refresh_from_workbook_files
 from tradeflow.sources.sheets import EXPORT
 from tradeflow.sources.workbooks import decode_workbook, decode_workbooks, header_key, read_workbooks
 
@@ -100,6 +103,37 @@ def test_rows_and_cells_without_a_reference_follow_each_other():
     ]
 
 
+def test_cells_that_cannot_be_read_are_reported():
+    header = '<row r="1">' + inline("A1", "Importers") + "".join(
+        inline(f"{c}1", f"Exported value in {y}") for c, y in zip("BCDEFGH", range(2014, 2021))
+    ) + "</row>"
+    cells = num("B2", "NaN") + inline("C2", "1,234") + num("D2", "1e30") + shared("E2", 99) + '<c r="F2" t="e"><v>#N/A</v></c>'
+    body = header + '<row r="2">' + shared("A2", 7) + cells + num("G2", "5") + "</row>"
+    (row,) = decode_workbook(xlsx("Vland", {"importing_markets": body}, STRINGS))
+    assert row["values"] == {2014: None, 2015: None, 2016: None, 2017: None, 2018: None, 2019: Decimal("5.00"), 2020: None}
+    assert row["unread"] == {
+        "partner": "missing string 7", "2014": "NaN", "2015": "1,234", "2016": "1e30", "2017": "missing string 99", "2018": "#N/A",
+    }
+
+
+def test_refresh_merges_workbooks_with_sheet_tables(spark, scratch):
+    folder = write_sheets(spark, f"{scratch}/data", [("Xland", "Whole", [1, 2, 3, 4])], [], reporter="Vland")
+    header = "".join(inline(f"{c}1", t) for c, t in zip("ABCD", ["Importers", "Product Code", "Exported value in 2022", "Exported value in 2023"]))
+    body = f'<row r="1">{header}</row><row r="2">' + inline("A2", "Xland ") + num("B2", 90610) + num("C2", 9) + inline("D2", "n/a") + "</row>"
+    files = [("new.xlsx", xlsx("Vland", {"importing_markets": body})), ("cut.xlsx", b"PK")]
+    landed = [(path, "Vland", dt.datetime(2026, 1, 1), content) for path, content in files]
+    schema = "file_path string, reporter string, published_at timestamp, content binary"
+    spark.createDataFrame(landed, schema).write.parquet(f"{folder}/raw_workbooks.parquet")
+    for _ in range(2):
+        rows = refresh_from_workbook_files(spark, folder, f"{scratch}/table").collect()
+        got = {r["year"]: (r["value"], r["source_file"] == "new.xlsx") for r in rows}
+        assert len(rows) == len(got) == 11
+        assert got[2021] == (3, False) and got[2022] == (9, True) and got[2023] == (None, True)
+        assert {(r["partner"], r["product_code"]) for r in rows} == {("Xland", "090610")}
+    problems = spark.read.parquet(f"{scratch}/table/run=*/problems").collect()
+    assert len(problems) == 4 and {r["source_file"]: r["unread"] for r in problems} == {"new.xlsx": {"2023": "n/a"}, "cut.xlsx": None}
+
+
 def test_decode_a_folder_of_workbooks(spark, scratch):
     root = os.path.join(scratch, "landing")
     os.makedirs(os.path.join(root, "v"))

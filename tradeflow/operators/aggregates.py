@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradeflow.operators.reshape import row_total
+from tradeflow.operators.reshape import held_years, row_total
 from tradeflow.sources.sheets import VALUE_PREFIX, year_columns
 
 TOTAL = T.DecimalType(30, 2)
@@ -25,16 +25,16 @@ def zero() -> Column:
 
 
 def sum_years(wide: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group of ``keys``, the sum of each year column.
+    """Per group of ``keys``, the sum of each year column and the years that any row's file holds.
 
     A year whose cells are all blank sums to NULL; callers that want 0 wrap
     the column in ``coalesce``.  Without any year column there are no rows,
     only the usual columns.
     """
     if not year_columns(wide):
-        return wide.select(*keys, F.lit(None).cast(TOTAL).alias(f"{VALUE_PREFIX}0000")).where(F.lit(False))
+        return wide.select(*keys, "held", F.lit(None).cast(TOTAL).alias(f"{VALUE_PREFIX}0000")).where(F.lit(False))
     aggs = [F.sum(c).cast(TOTAL).alias(c) for _, c in year_columns(wide)]
-    return wide.groupBy(*keys).agg(*aggs)
+    return wide.groupBy(*keys).agg(F.bit_or("held").alias("held"), *aggs)
 
 
 def explode_years(wide: DataFrame, keys: Sequence[str], cells, years=None) -> DataFrame:
@@ -45,7 +45,7 @@ def explode_years(wide: DataFrame, keys: Sequence[str], cells, years=None) -> Da
     explicitly).  The expressions are projected once into their own columns
     before ``inline`` reads them, which keeps generated code small even when
     a group total feeds every year.  The output holds ``keys``, ``year`` and
-    the named columns.
+    the named columns, for the years that ``held`` has where ``wide`` has that column.
     """
     pairs = [(y, None) for y in years] if years is not None else year_columns(wide)
     projected = []
@@ -57,7 +57,9 @@ def explode_years(wide: DataFrame, keys: Sequence[str], cells, years=None) -> Da
             projected.append(expr.alias(tmp))
             fields.append(F.col(tmp).alias(name))
         structs.append(F.struct(*fields))
-    return wide.select(*keys, *projected).select(*keys, F.inline(F.array(*structs)))
+    if "held" not in wide.columns:
+        return wide.select(*keys, *projected).select(*keys, F.inline(F.array(*structs)))
+    return held_years(wide.select(*keys, "held", *projected).select(*keys, "held", F.inline(F.array(*structs))))
 
 
 def yearly_totals(wide: DataFrame, keys: Sequence[str], name: str = "total") -> DataFrame:

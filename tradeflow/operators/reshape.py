@@ -30,7 +30,7 @@ def long_rows(
     value: str = "value",
     blank_as_zero: bool = False,
 ) -> DataFrame:
-    """One row per input row and year: ``keys``, ``year``, ``value``.
+    """One row per input row and year that its file holds: ``keys``, ``year``, ``value``.
 
     Blank cells stay NULL unless ``blank_as_zero`` is set.  The years are
     literals of an ``inline`` generator, so no header text is parsed per row.
@@ -43,7 +43,12 @@ def long_rows(
         cells.append(F.struct(F.lit(year).alias("year"), v.alias(value)))
     if not cells:
         raise ValueError("the frame has no year columns")
-    return wide.select(*keys, F.inline(F.array(*cells)))
+    return held_years(wide.select(*keys, "held", F.inline(F.array(*cells))))
+
+
+def held_years(rows: DataFrame) -> DataFrame:
+    """Drop the ``held`` column, and the rows of years that it doesn't have."""
+    return rows.where(F.getbit("held", F.col("year") % 64) == 1).drop("held")
 
 
 def row_total(wide: DataFrame) -> F.Column:
@@ -88,20 +93,24 @@ def unpivot_years(
 
 def pivot_products(
     long_totals: DataFrame,
+    products: Sequence[str],
     index: Sequence[str] = ("flow", "reporter", "year"),
-    products: Sequence[str] | None = None,
     value: str = "total",
 ) -> DataFrame:
-    """One row per ``index`` with one column per product, holding ``value``.
+    """One row per ``index`` with one column per product of ``products``, holding ``value``.
 
-    Columns are the given ``products`` or, when none are given, the sorted
-    products present.  Cells with no input row are NULL.
+    Cells with no input row are NULL.  Tables can't have columns whose names differ only
+    in case, so such a product's column gets a number: ``Bark``, then ``BARK (2)``.
     """
-    grouped = long_totals.groupBy(*index)
-    if products is None:
-        found = long_totals.select("product").where(F.col("product").isNotNull()).distinct().collect()
-        products = sorted(r[0] for r in found)
-    return grouped.pivot("product", list(products)).agg(F.first(value, ignorenulls=True))
+    taken, columns = {name.lower() for name in index}, []
+    for product in dict.fromkeys(products):
+        name, number = product, 1
+        while name.lower() in taken:
+            number += 1
+            name = f"{product} ({number})"
+        taken.add(name.lower())
+        columns.append(F.max(F.when(F.col("product") == product, F.col(value))).alias(name))
+    return long_totals.groupBy(*index).agg(*columns) if columns else long_totals.select(*index).distinct()
 
 
 def unpivot_products(

@@ -1,13 +1,9 @@
 """Late revisions: a later-published workbook replaces an earlier one's values.
 
-The merge key is (flow, reporter, stripped partner, product_code); NULLs are
-valid key values and match each other.  Every sheet row carries every year,
-so the set of files holding a key is the same for each of its years and the
-winning file is chosen once per key rather than once per key and year.
-
-Resolution is a maximum over ``(published_at, source_file)``, which is
-commutative, associative and idempotent: loading files in any order, or the
-same files twice, gives the same table.
+The merge key is (flow, reporter, stripped partner, product_code) and the year; NULLs
+are valid key values and match each other.  Of the files that hold a key and have a
+column for the year, the one with the greatest ``(published_at, source_file)`` counts.
+That is a maximum, so files can be merged in any order and more than once.
 """
 
 from __future__ import annotations
@@ -19,104 +15,86 @@ from pyspark.sql import functions as F
 
 from tradeflow.functions.text import strip_space
 from tradeflow.operators.aggregates import dedupe_copies, explode_years, sum_years
-from tradeflow.sources.sheets import year_columns
+from tradeflow.sources.sheets import holds, year_columns
 
 MERGE_KEY = ["flow", "reporter", "partner", "product_code"]
 
 
-def file_values(wide: DataFrame, unique_rows: bool = False) -> DataFrame:
+def file_values(wide: DataFrame) -> DataFrame:
     """Per merge key and file: the file's yearly sums (NULL when all blank).
 
-    Copies of a sheet row count once; pass ``unique_rows`` when the input
-    already holds each sheet row once, which saves the deduplicating shuffle.
-    Each step is partially aggregated before its shuffle, so a file or key
-    holding many rows never lands whole on one task.
+    Copies of a sheet row count once.  Each step is partially aggregated before its
+    shuffle, so a file or key holding many rows never lands whole on one task.
     """
-    rows = wide if unique_rows else dedupe_copies(wide)
-    rows = rows.withColumn("partner", strip_space("partner"))
+    rows = dedupe_copies(wide).withColumn("partner", strip_space("partner"))
     return sum_years(rows, [*MERGE_KEY, "source_file", "published_at"])
 
 
-def latest_per_key(per_file: DataFrame, priority: str | None = None) -> DataFrame:
-    """Keep, per merge key, the values of the latest-published file.
+def counting_years(rows: DataFrame) -> DataFrame:
+    """Keep of each row the years for which its file is the newest one that holds the key.
 
-    Ties on ``published_at`` go to the greatest ``source_file``; an optional
-    ``priority`` column breaks any remaining tie (higher wins).
+    ``rows`` are wide and have one row or more per key and file.  Rows left without a
+    year are dropped.  A key's window spans the files that hold the key.
     """
-    years = [c for _, c in year_columns(per_file)]
-    order = ["published_at", "source_file"] + ([priority] if priority else [])
-    best = F.max(F.struct(*order, *years)).alias("best")
-    return per_file.groupBy(*MERGE_KEY).agg(best).select(
-        *MERGE_KEY,
-        F.col("best.source_file").alias("source_file"),
-        F.col("best.published_at").alias("published_at"),
-        *[F.col(f"best.{c}").alias(c) for c in years],
-    )
+    files = Window.partitionBy(*MERGE_KEY).orderBy(F.desc("published_at"), F.desc("source_file"))
+    newer = Window.partitionBy(*MERGE_KEY).orderBy("file_rank").rangeBetween(Window.unboundedPreceding, -1)
+    taken = F.coalesce(F.bit_or("held").over(newer), F.lit(0).cast("long"))
+    ranked = rows.withColumn("file_rank", F.dense_rank().over(files))
+    left = ranked.withColumn("held", F.col("held").bitwiseAND(F.bitwise_not(taken))).where("held != 0").drop("file_rank")
+    return left.withColumns({c: F.when(holds(y), F.col(c)) for y, c in year_columns(rows)})
 
 
 def latest_file_sums(wide: DataFrame, detail: Sequence[str] = ()) -> DataFrame:
-    """Per merge key and ``detail``, the yearly sums in the latest file that holds the key.
+    """Per merge key and ``detail``, the yearly sums in the latest file that holds the key and year.
 
     Rows are added up per file before files are ranked, so a key's window holds
     one row for each file and detail.  ``partner`` is taken as it stands.
     """
-    per_file = sum_years(dedupe_copies(wide), [*MERGE_KEY, *detail, "source_file", "published_at"])
-    newest = Window.partitionBy(*MERGE_KEY).orderBy(F.desc("published_at"), F.desc("source_file"))
-    return per_file.withColumn("file_rank", F.rank().over(newest)).where("file_rank = 1").drop("file_rank")
+    return counting_years(sum_years(dedupe_copies(wide), [*MERGE_KEY, *detail, "source_file", "published_at"]))
 
 
-def current_rows(per_file: DataFrame) -> DataFrame:
-    """The current table: one row per merge key and year with the winning file's value."""
-    latest = latest_per_key(per_file)
-    return explode_years(
-        latest, [*MERGE_KEY, "source_file", "published_at"], lambda y, c: {"value": F.col(c)}
-    ).select(*MERGE_KEY, "year", "value", "source_file", "published_at")
+def merged_sheet_rows(rows: DataFrame) -> DataFrame:
+    """The sheet rows that still count, of old and new ones together; copies are dropped.
 
+    What an earlier merge dropped can't count again, since the file that replaced it stays.
+    """
+    rows = rows.withColumn("partner", strip_space("partner"))
+    return counting_years(rows.dropDuplicates([*MERGE_KEY, "source_file", "sheet_row"]))
 
-def merge_into_current(current: DataFrame | None, incoming_wide: DataFrame) -> DataFrame:
-    """Merge newly landed sheet rows into an existing current table.
 
-    A key the new files do not hold keeps its row; a key they hold takes the
-    latest publication among the current winner and the new files.  When the
-    current winner is itself among the new files, its recomputed value wins.
-    """
-    incoming = file_values(incoming_wide).withColumn("_new", F.lit(1))
-    if current is None:
-        return current_rows(incoming.drop("_new"))
-    years = [y for y, _ in year_columns(incoming)]
-    wide_current = (
-        current.groupBy(*MERGE_KEY, "source_file", "published_at")
-        .pivot("year", years)
-        .agg(F.first("value"))
-    )
-    for y in years:
-        wide_current = wide_current.withColumnRenamed(str(y), f"value_{y}")
-    both = incoming.unionByName(wide_current.withColumn("_new", F.lit(0)))
-    latest = latest_per_key(both, priority="_new")
+def current_rows(per_file: DataFrame) -> DataFrame:
+    """One row per merge key and year with the value of the file that counts."""
     return explode_years(
-        latest, [*MERGE_KEY, "source_file", "published_at"], lambda y, c: {"value": F.col(c)}
+        per_file, [*MERGE_KEY, "source_file", "published_at"], lambda y, c: {"value": F.col(c)}
     ).select(*MERGE_KEY, "year", "value", "source_file", "published_at")
 
 
 def changed_values(per_file: DataFrame) -> DataFrame:
-    """Values a file changed compared with the previous file holding the same key.
+    """Values a file changed compared with the previous file holding the same key and year.
 
     Files of one key are ordered by ``(published_at, source_file)``; the
     window spans the few files that share a key, never a whole table.
     """
     years = year_columns(per_file)
-    w = Window.partitionBy(*MERGE_KEY).orderBy("published_at", "source_file")
+    before = (
+        Window.partitionBy(*MERGE_KEY).orderBy("published_at", "source_file").rowsBetween(Window.unboundedPreceding, -1)
+    )
     with_prev = per_file.select(
         *MERGE_KEY,
+        "held",
         F.col("source_file").alias("new_file"),
-        F.lag("source_file").over(w).alias("old_file"),
         *[F.col(c).alias(f"new_{y}") for y, c in years],
-        *[F.lag(c).over(w).alias(f"old_{y}") for y, c in years],
-    ).where(F.col("old_file").isNotNull())
+        *[
+            F.last(F.when(holds(y), F.struct("source_file", F.col(c).alias("value"))), ignorenulls=True).over(before).alias(f"old_{y}")
+            for y, c in years
+        ],
+    )
     pairs = explode_years(
         with_prev,
-        [*MERGE_KEY, "old_file", "new_file"],
-        lambda y, _: {"old_value": F.col(f"old_{y}"), "new_value": F.col(f"new_{y}")},
+        [*MERGE_KEY, "new_file"],
+        lambda y, _: {
+            "old_file": F.col(f"old_{y}.source_file"), "old_value": F.col(f"old_{y}.value"), "new_value": F.col(f"new_{y}")
+        },
         years=[y for y, _ in years],
     )
-    return pairs.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+    return pairs.where(F.col("old_file").isNotNull() & ~F.col("old_value").eqNullSafe(F.col("new_value")))

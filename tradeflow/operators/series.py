@@ -34,7 +34,7 @@ def shares_by_year(wide: DataFrame, keys: Sequence[str]) -> DataFrame:
     cols = year_columns(summed)
     filled = [F.coalesce(F.col(c), zero()).alias(c) for _, c in cols]
     grand = _sum_cols([F.col(c) for _, c in cols]).cast(TOTAL).alias("__grand")
-    with_grand = summed.select(*keys, *filled).select(*keys, *[c for _, c in cols], grand)
+    with_grand = summed.select(*keys, "held", *filled).select(*keys, "held", *[c for _, c in cols], grand)
     return explode_years(
         with_grand,
         keys,

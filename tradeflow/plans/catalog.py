@@ -78,6 +78,7 @@ REPORTS = {
     "distinct_years": ingest.distinct_years,
     "ingest_boundaries": geo.ingest_boundaries,
     "upsert_revised_workbooks": revisions.upsert_revised_workbooks,
+    "refresh_from_workbook_files": revisions.refresh_from_workbook_files,
     "current_total_by_year": revisions.current_total_by_year,
     "fill_blanks_from_partners": dashboard.fill_blanks_from_partners,
     "publish_dashboard_table": dashboard.publish_dashboard_table,

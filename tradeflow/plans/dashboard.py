@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,21 +27,23 @@ def publish_dashboard_table(spark: SparkSession, data_dir: str, out_dir: str | N
     written to ``set_aside`` with their reasons.  Of the others, the latest file
     counts for each partner and product code.  Their yearly totals are written to
     ``totals``: ``panel`` is ``year``, ``product`` or ``country``, and ``item`` is
-    the product or country.  ``out_dir`` must not hold these tables yet.
+    the product or country.  Each run adds a folder of its own to both tables, named
+    ``run=`` and its time, and returns what it wrote.
     """
     out_dir = out_dir or new_job_dir(spark, "dashboard")
+    run = f"run={dt.datetime.now(dt.UTC):%Y-%m-%dT%H-%M-%S-%f}"
     wide = trade_sheets(spark, data_dir)
     checked = wide.withColumn("reasons", faults(wide, ["partner", "product_code", "product"]))
-    dedupe_copies(checked.where("size(reasons) > 0")).write.parquet(f"{out_dir}/set_aside")
+    dedupe_copies(checked.where("size(reasons) > 0")).write.parquet(f"{out_dir}/set_aside/{run}")
 
     sound = _by_country(checked.where("size(reasons) = 0")).withColumn("product", strip_space("product"))
     sums = latest_file_sums(sound, ["product"])
     panels = [("year", F.lit("")), ("product", F.col("product")), ("country", F.col("partner"))]
     items = F.inline(F.array(*[F.struct(F.lit(panel).alias("panel"), item.alias("item")) for panel, item in panels]))
-    rows = sums.select("flow", "reporter", items, *[c for _, c in year_columns(sums)])
-    yearly_totals(rows, ["flow", "reporter", "panel", "item"]).write.parquet(f"{out_dir}/totals")
+    rows = sums.select("flow", "reporter", items, "held", *[c for _, c in year_columns(sums)])
+    yearly_totals(rows, ["flow", "reporter", "panel", "item"]).write.parquet(f"{out_dir}/totals/{run}")
     schema = "flow string, reporter string, panel string, item string, year int, total decimal(30,2)"
-    return spark.read.schema(schema).parquet(f"{out_dir}/totals").select(
+    return spark.read.schema(schema).parquet(f"{out_dir}/totals/{run}").select(
         "flow", "reporter", "year", "panel", "item", "total"
     )
 
@@ -61,7 +65,7 @@ def fill_blanks_from_partners(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(exports, F.col("partner")).otherwise(F.col("reporter")).alias("importer"),
         "product_code",
     ).agg(
-        *[F.max(F.when(side, True)).alias(f"has_{flow}") for flow, side in sides.items()],
+        *[F.bit_or(F.when(side, F.col("held"))).alias(f"{flow}_held") for flow, side in sides.items()],
         *[F.max(F.when(side, F.col(c))).alias(f"{flow}_{y}") for flow, side in sides.items() for y, c in years],
     )
     cells = [
@@ -70,7 +74,7 @@ def fill_blanks_from_partners(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col(reporter).alias("reporter"),
             F.col(country).alias("country"),
             F.lit(y).alias("year"),
-            F.col(f"has_{flow}").alias("reports"),
+            (F.getbit(f"{flow}_held", F.lit(y % 64)) == 1).alias("reports"),
             F.col(f"{flow}_{y}").alias("reported"),
             F.col(f"{other}_{y}").alias("mirrored"),
         )

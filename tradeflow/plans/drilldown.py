@@ -8,15 +8,15 @@ and its growth is computed within its single aggregated wide row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradeflow.functions.numbers import format_currency, growth_pct
-from tradeflow.operators.aggregates import explode_years, sum_years, yearly_totals, zero
+from tradeflow.operators.aggregates import TOTAL, explode_years, sum_years, yearly_totals, zero
 from tradeflow.operators.filters import as_list, exclude_aggregate, filter_partners, filter_products
 from tradeflow.operators.reshape import pivot_products
 from tradeflow.operators.series import growth_series, growth_steps
-from tradeflow.sources.sheets import trade_sheets, year_columns
+from tradeflow.sources.sheets import holds, trade_sheets, year_columns
 
 SERIES = ["flow", "reporter", "partner", "product"]
 DEFAULT_YEAR = 2022
@@ -83,17 +83,20 @@ def partner_drilldown(spark: SparkSession, data_dir: str, partners=None, product
 
 
 def _latest_year(spark: SparkSession, data_dir: str, partners=None, products=None) -> DataFrame:
-    """Per partner and product, the total of the partner's latest year.
+    """Per partner and product, the total of the latest year that any of the partner's rows has.
 
-    The latest year of a partner is the latest year column, since every sheet
-    row carries all years (blank cells included).
+    A blank cell is a year too.  Each row only adds its own latest year's cell; where
+    all files of a flow cover the same years, no other column is read.
     """
     rows = series_rows(spark, data_dir, None, partners, products)
-    latest, column = year_columns(rows)[-1]
-    return rows.groupBy(*SERIES).agg(
-        F.lit(latest).alias("year"),
-        F.coalesce(F.sum(column).cast("decimal(30,2)"), zero()).alias("total"),
+    cells = [F.when(holds(y), F.struct(F.lit(y).alias("year"), F.col(c).alias("value"))) for y, c in year_columns(rows)]
+    totals = (
+        rows.select(*SERIES, F.coalesce(*reversed(cells)).alias("cell"))
+        .groupBy(*SERIES, F.col("cell.year").alias("year"))
+        .agg(F.coalesce(F.sum("cell.value").cast(TOTAL), zero()).alias("total"))
     )
+    latest = F.max("year").over(Window.partitionBy("flow", "reporter", "partner"))
+    return totals.withColumn("latest", latest).where("year = latest").drop("latest")
 
 
 def latest_year_summary(spark: SparkSession, data_dir: str, partners=None, products=None) -> DataFrame:
@@ -130,33 +133,9 @@ def partner_year_totals(spark: SparkSession, data_dir: str, partners=None, produ
     )
 
 
-def product_totals(spark: SparkSession, data_dir: str, include_aggregate: bool = False) -> DataFrame:
-    """Yearly totals per flow, reporter and product (rows with no product left out)."""
-    wide = trade_sheets(spark, data_dir).where(F.col("product").isNotNull())
-    if not include_aggregate:
-        wide = exclude_aggregate(wide)
-    return yearly_totals(wide, ["flow", "reporter", "product"])
-
-
-def pivot_product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly product totals as a cross-tab: one row per flow, reporter and year,
-    one column per product present."""
-    wide = exclude_aggregate(trade_sheets(spark, data_dir))
-    return _cross_tab(wide)
-
-
-def product_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each (flow, reporter)'s year by product cross-tab, one row per year.
-
-    The products of a reporter's cross-tab are only those it trades, so a
-    row holds its cells as a ``product -> total`` map rather than as one
-    column per product of every reporter.  A row holds at most one entry per
-    catalogue product.
-    """
-    totals = product_totals(spark, data_dir)
-    return totals.groupBy("flow", "reporter", "year").agg(
-        F.map_from_entries(F.collect_list(F.struct("product", "total"))).alias("cells")
-    )
+def pivot_product_totals(spark: SparkSession, data_dir: str, products=None) -> DataFrame:
+    """Yearly product totals as a cross-tab, without World lines; see :func:`_cross_tab`."""
+    return _cross_tab(exclude_aggregate(trade_sheets(spark, data_dir)), products)
 
 
 def unpivot_product_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,23 +144,24 @@ def unpivot_product_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     Equal to the yearly totals per product; a hole in a cross-tab would
     stay NULL.
     """
-    crosstabs = product_crosstabs(spark, data_dir)
-    return crosstabs.select(
-        "flow", "reporter", "year", F.explode("cells").alias("product", "value")
+    return pivot_product_totals(spark, data_dir).select(
+        "flow", "reporter", "year", F.explode("totals").alias("product", "value")
     )
 
 
 def _cross_tab(wide: DataFrame, products=None) -> DataFrame:
-    """Yearly totals with one column per selected product; ``None`` takes the products of ``wide``.
+    """One row per flow, reporter and year with the total of each product.
 
-    These are read from the sheet rows themselves, so nothing is totalled to find them.
+    Selected products get a column each.  With ``None`` the products aren't known
+    beforehand and may be many, so a row has the map ``totals`` from product to total.
     """
-    wide = wide.where(F.col("product").isNotNull())
-    wanted = as_list(products)
-    if wanted is None:
-        wanted = sorted(row["product"] for row in wide.select("product").distinct().collect())
+    wide = filter_products(wide.where(F.col("product").isNotNull()), products)
     totals = yearly_totals(wide, ["flow", "reporter", "product"])
-    return pivot_products(totals, products=[p for p in wanted if p is not None])
+    wanted = as_list(products)
+    if wanted is not None:
+        return pivot_products(totals, [product for product in wanted if product is not None])
+    entries = F.collect_list(F.struct("product", "total"))
+    return totals.groupBy("flow", "reporter", "year").agg(F.map_from_entries(entries).alias("totals"))
 
 
 def product_matrix(
@@ -190,7 +170,7 @@ def product_matrix(
     products=None,
     include_aggregate: bool = True,
 ) -> DataFrame:
-    """Year by product cross-tab of totals for the selected products (``None``: all).
+    """Year by product cross-tab of totals for the selected products (``None``: all); see :func:`_cross_tab`.
 
     World lines count, as they do in the overview panel's figures, unless
     ``include_aggregate`` is false.
@@ -198,10 +178,10 @@ def product_matrix(
     wide = trade_sheets(spark, data_dir)
     if not include_aggregate:
         wide = exclude_aggregate(wide)
-    return _cross_tab(filter_products(wide, products), products)
+    return _cross_tab(wide, products)
 
 
 def partner_matrix(spark: SparkSession, data_dir: str, partners=None, products=None) -> DataFrame:
     """Year by product cross-tab of totals over the selected partners, without World lines."""
-    wide = filter_partners(exclude_aggregate(trade_sheets(spark, data_dir)), partners, products)
+    wide = filter_partners(exclude_aggregate(trade_sheets(spark, data_dir)), partners)
     return _cross_tab(wide, products)

@@ -61,16 +61,16 @@ def overview_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _flow_sums(wide: DataFrame) -> tuple[DataFrame, list[int]]:
-    """Per reporter: row counts and yearly sums of each flow, side by side."""
+    """Per reporter: the years held and the yearly sums of each flow, side by side."""
     cols = year_columns(wide)
     aggs = []
     for flow in ("export", "import"):
         is_flow = F.col("flow") == flow
-        aggs.append(F.count(F.when(is_flow, 1)).alias(f"{flow}_rows"))
+        aggs.append(F.bit_or(F.when(is_flow, F.col("held"))).alias(f"{flow}_held"))
         aggs += [
             F.sum(F.when(is_flow, F.col(c))).cast(TOTAL).alias(f"{flow}_{y}") for y, c in cols
         ]
-    return wide.groupBy("reporter").agg(*aggs), [y for y, _ in cols]
+    return wide.groupBy("reporter").agg(F.bit_or("held").alias("held"), *aggs), [y for y, _ in cols]
 
 
 def flows_by_year(
@@ -78,7 +78,7 @@ def flows_by_year(
 ) -> DataFrame:
     """Export and import totals and shares side by side, per reporter and year.
 
-    A flow in which the reporter has no rows leaves its columns NULL.
+    A flow without rows of the reporter leaves its columns NULL, as does a year that it doesn't cover.
     ``include_aggregate`` counts the World lines too; ``years=(lo, hi)``
     limits the period.
     """
@@ -86,18 +86,19 @@ def flows_by_year(
     sums, years = _flow_sums(wide)
     filled = []
     for flow in ("export", "import"):
-        has = F.col(f"{flow}_rows") > 0
         filled += [
-            F.when(has, F.coalesce(F.col(f"{flow}_{y}"), zero())).alias(f"{flow}_{y}")
+            F.when(
+                F.getbit(f"{flow}_held", F.lit(y % 64)) == 1, F.coalesce(F.col(f"{flow}_{y}"), zero())
+            ).alias(f"{flow}_{y}")
             for y in years
         ]
     grands = []
     for flow in ("export", "import"):
-        g = F.col(f"{flow}_{years[0]}")
-        for y in years[1:]:
-            g = g + F.col(f"{flow}_{y}")
+        g = zero()
+        for y in years:
+            g = g + F.coalesce(F.col(f"{flow}_{y}"), zero())
         grands.append(g.cast(TOTAL).alias(f"{flow}_grand"))
-    step = sums.select("reporter", *filled).select("*", *grands)
+    step = sums.select("reporter", "held", *filled).select("*", *grands)
     return explode_years(
         step,
         ["reporter"],

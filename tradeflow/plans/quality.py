@@ -132,7 +132,7 @@ def world_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = dedupe_copies(trade_sheets(spark, data_dir)).where(F.col("product").isNotNull())
     agg_row = is_aggregate("partner")
     cols = year_columns(rows)
-    aggs = [F.count(F.when(agg_row, 1)).alias("world_rows")]
+    aggs = [F.count(F.when(agg_row, 1)).alias("world_rows"), F.bit_or("held").alias("held")]
     for y, c in cols:
         aggs.append(F.sum(F.when(agg_row, F.col(c))).cast(TOTAL).alias(f"w_{y}"))
         aggs.append(F.sum(F.when(~agg_row, F.col(c))).cast(TOTAL).alias(f"p_{y}"))

@@ -2,71 +2,110 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeflow.functions.text import AGGREGATE_LABEL
-from tradeflow.operators.aggregates import TOTAL, zero
-from tradeflow.operators.revisions import changed_values, file_values, merge_into_current
+from tradeflow.functions.text import AGGREGATE_LABEL, strip_space
+from tradeflow.operators.aggregates import sum_years, yearly_totals
+from tradeflow.operators.revisions import (
+    MERGE_KEY,
+    changed_values,
+    counting_years,
+    current_rows,
+    file_values,
+    merged_sheet_rows,
+)
+from tradeflow.sources.buckets import latest_buckets, read_buckets, write_buckets
 from tradeflow.sources.sheets import trade_sheets
+from tradeflow.sources.workbooks import CODE_DIGITS, landed_workbooks, wide_rows
 from tradeflow.workspace import new_job_dir
 
-CURRENT_COLUMNS = [
-    "flow", "reporter", "partner", "product_code", "year", "value", "source_file", "published_at",
-]
+CURRENT_SCHEMA = (
+    "flow string, reporter string, partner string, product_code string, year int, value decimal(30,2), "
+    "source_file string, published_at timestamp"
+)
+DEFAULT_BUCKETS = 16
+"""Into how many buckets a new current table is divided; an update rewrites those it has rows for."""
+
+
+def merge_into_current(
+    sheets: DataFrame, table_dir: str, version: int | None = None, buckets: int = DEFAULT_BUCKETS
+) -> None:
+    """Merge newly landed wide sheet rows into the current table at ``table_dir``.
+
+    The table keeps the sheet rows that count for some year.  A delivery replaces
+    only the keys and years that it holds, so years that it doesn't cover keep their
+    values.  Rows of one file may come in several deliveries, or again.  ``version``
+    is the update's number, by default the next one; repeating an update rebuilds it
+    from the ones before.
+    """
+    spark = sheets.sparkSession
+    key = [strip_space("partner") if name == "partner" else F.col(name) for name in MERGE_KEY]
+    sheets = sheets.drop("product").withColumn("bucket", F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int"))
+    stored = latest_buckets(spark, table_dir, version)
+    touched = {row["bucket"] for row in sheets.select("bucket").distinct().collect()}
+    if not touched:
+        return
+    if version is None:
+        version = max(stored.values(), default=-1) + 1
+    old = read_buckets(spark, table_dir, {bucket: stored[bucket] for bucket in touched & stored.keys()})
+    rows = sheets if old is None else sheets.unionByName(old, allowMissingColumns=True)
+    write_buckets(merged_sheet_rows(rows), table_dir, version, touched)
+
+
+def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current table: one row per merge key and year, with the file that its value is from."""
+    rows = read_buckets(spark, table_dir, latest_buckets(spark, table_dir))
+    if rows is None:
+        return spark.createDataFrame([], CURRENT_SCHEMA)
+    return current_rows(sum_years(rows, [*MERGE_KEY, "source_file", "published_at"]))
 
 
 def upsert_revised_workbooks(
     spark: SparkSession, data_dir: str, table_dir: str | None = None
 ) -> DataFrame:
-    """Merge every landed workbook into the current table and write it.
+    """Merge every landed workbook into the current table at ``table_dir`` and return it.
 
-    When ``table_dir`` already holds a current table, the landed files are
-    merged into it: keys they do not hold keep their rows, keys they hold go
-    to the latest publication.  The merged table is written to a fresh
-    version folder under ``table_dir`` and returned, so a failed run never
-    leaves a half-written current table behind.
-    """
-    wide = trade_sheets(spark, data_dir)
-    base = table_dir or new_job_dir(spark, "current")
-    current = None
-    latest = _latest_version(spark, base)
-    if latest is not None:
-        current = spark.read.parquet(f"{base}/version={latest}")
-    merged = merge_into_current(current, wide)
-    version = 0 if latest is None else latest + 1
-    out = f"{base}/version={version}"
-    merged.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out).select(*CURRENT_COLUMNS)
-
-
-def _latest_version(spark: SparkSession, base: str) -> int | None:
-    """Highest version folder of a current table, or None for a new table.
-
-    Spark's file commit moves data into a version folder only when the write
-    job succeeds, so every version that holds files is complete.
+    See :func:`merge_into_current`.  Merging the same files again changes nothing.
     """
-    try:
-        found = spark.read.parquet(base).select("version").distinct().collect()
-    except AnalysisException:
-        return None
-    return max((r[0] for r in found), default=None)
+    table_dir = table_dir or new_job_dir(spark, "current")
+    merge_into_current(trade_sheets(spark, data_dir), table_dir)
+    return read_current(spark, table_dir)
 
 
-def current_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The merged current rows, computed without writing them."""
-    return merge_into_current(None, trade_sheets(spark, data_dir))
+def refresh_from_workbook_files(
+    spark: SparkSession, data_dir: str, table_dir: str | None = None
+) -> DataFrame:
+    """Merge newly landed workbook files and all landed sheet tables into one current table.
+
+    Product codes get their leading zeros back.  ``table_dir`` gets the table itself as
+    ``current``, and a folder ``run=`` with what each run decoded: ``rows``, and as
+    ``problems`` the files and cells that couldn't be read.  Running again changes
+    nothing in the table.
+    """
+    table_dir = table_dir or new_job_dir(spark, "refresh")
+    run = f"{table_dir}/run={dt.datetime.now(dt.UTC):%Y-%m-%dT%H-%M-%S-%f}"
+    landed_workbooks(spark, data_dir).write.parquet(f"{run}/rows")
+    decoded = spark.read.parquet(f"{run}/rows")
+    decoded.where("error is not null or size(unread) > 0").select(
+        "source_file", "flow", "sheet_row", "unread", "error"
+    ).write.parquet(f"{run}/problems")
+
+    sheets = trade_sheets(spark, data_dir).unionByName(wide_rows(decoded), allowMissingColumns=True)
+    padded = F.when(F.length("product_code") < CODE_DIGITS, F.lpad("product_code", CODE_DIGITS, "0"))
+    sheets = sheets.withColumn("product_code", F.coalesce(padded, "product_code"))
+    merge_into_current(sheets, f"{table_dir}/current")
+    return read_current(spark, f"{table_dir}/current")
 
 
 def current_total_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly flow totals per reporter after applying late revisions, without World keys."""
-    rows = current_values(spark, data_dir).where(
+    rows = counting_years(file_values(trade_sheets(spark, data_dir))).where(
         ~F.coalesce(F.col("partner") == AGGREGATE_LABEL, F.lit(False))
     )
-    return rows.groupBy("flow", "reporter", "year").agg(
-        F.coalesce(F.sum("value"), zero()).cast(TOTAL).alias("total")
-    )
+    return yearly_totals(rows, ["flow", "reporter"]).select("flow", "reporter", "year", "total")
 
 
 def revision_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tradeflow.functions.text import AGGREGATE_LABEL
 from tradeflow.operators import filters
 from tradeflow.operators.reshape import LONG_COLUMNS, long_rows
-from tradeflow.sources.sheets import sheet_spec, trade_sheets, year_columns
+from tradeflow.sources.sheets import sheet_spec, trade_sheets
 
 DEFAULT_YEAR = 2022
 
@@ -31,20 +31,6 @@ def trade_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return _long(trade_sheets(spark, data_dir))
 
 
-def _sheets_of_year(spark: SparkSession, data_dir: str, year: int | None) -> DataFrame:
-    """Wide rows narrowed to one year's value column, so the scan reads only it.
-
-    ``None`` keeps every year; a year no header holds keeps every year too,
-    and the later year filter then matches nothing.
-    """
-    if year is None:
-        return trade_sheets(spark, data_dir)
-    narrowed = trade_sheets(spark, data_dir, years=(int(year), int(year)))
-    if year_columns(narrowed):
-        return narrowed
-    return trade_sheets(spark, data_dir)
-
-
 def filter_flow(spark: SparkSession, data_dir: str, flow: str = "export") -> DataFrame:
     """The long rows of one flow; a flow other than export or import is an error.
 
@@ -69,7 +55,7 @@ def filter_year(spark: SparkSession, data_dir: str, year: int | None = DEFAULT_Y
 
     Only that year's value column is read.
     """
-    return filters.filter_year(_long(_sheets_of_year(spark, data_dir, year)), year)
+    return filters.filter_year(_long(trade_sheets(spark, data_dir, year=year)), year)
 
 
 def exclude_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +87,7 @@ def product_year_rows(
 ) -> DataFrame:
     """Unaggregated rows of the selected products in one year, without World lines."""
     wide = filters.filter_products(
-        filters.exclude_aggregate(_sheets_of_year(spark, data_dir, year)), products
+        filters.exclude_aggregate(trade_sheets(spark, data_dir, year=year)), products
     )
     return filters.filter_year(_long(wide), year)
 
@@ -115,6 +101,6 @@ def partner_year_rows(
 ) -> DataFrame:
     """Unaggregated rows of the selected partners and products in one year, without World lines."""
     wide = filters.filter_partners(
-        filters.exclude_aggregate(_sheets_of_year(spark, data_dir, year)), partners, products
+        filters.exclude_aggregate(trade_sheets(spark, data_dir, year=year)), partners, products
     )
     return filters.filter_year(_long(wide), year)

@@ -5,7 +5,10 @@ lists supplying partners (``exporters``); both carry one value column per
 year.  :func:`normalize_sheet` maps either layout onto one *wide trade row*::
 
     flow, source_file, sheet_row, reporter, partner, product_code, product,
-    published_at, value_2013 ... value_2022
+    published_at, held, value_2013 ... value_2022
+
+``held`` has a bit for each year that the row's file has a column for (see
+:func:`holds`), which tells a blank cell from a year that the file doesn't cover.
 
 Keeping the years as columns is deliberate: every aggregate sums the ten year
 columns in a single ``groupBy`` (partially aggregated before the shuffle), and
@@ -17,7 +20,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +30,9 @@ VALUE = T.DecimalType(20, 2)
 DEFAULT_YEARS = tuple(range(2013, 2023))
 VALUE_PREFIX = "value_"
 
+ABSENT = "-92233720368547758.08"
+"""Stands in for the cells of a year that a landed file has no column for, until they are told from blanks."""
+
 
 @dataclass(frozen=True)
 class SheetSpec:
@@ -85,11 +91,55 @@ def landed_schema(spark: SparkSession, path: str, spec: SheetSpec, glob: str = "
     return T.StructType(fields + missing)
 
 
-def read_sheet(spark: SparkSession, path: str, spec: SheetSpec) -> DataFrame:
-    """Read one sheet table from Parquet, with the years that its headers name."""
+def with_absent_marked(schema: T.StructType, spec: SheetSpec) -> T.StructType:
+    """Have files without one of the value columns read as :data:`ABSENT` there, instead of NULL.
+
+    Spark takes what a column reads as in files older than the column from the
+    field's metadata, as it does for columns that ALTER TABLE added with a default.
+    """
+    return T.StructType(
+        [
+            T.StructField(f.name, VALUE, metadata={"EXISTS_DEFAULT": ABSENT})
+            if spec.value_marker in f.name.lower()
+            else f
+            for f in schema
+        ]
+    )
+
+
+def holds(year: int) -> Column:
+    """Whether a wide row's file has a column for ``year``."""
+    return F.getbit("held", F.lit(year % 64)) == 1
+
+
+def year_bits(years) -> int:
+    """``held`` for these years."""
+    bits = sum(1 << (year % 64) for year in set(years))
+    return bits - (1 << 64) if bits >> 63 else bits
+
+
+def read_sheet(spark: SparkSession, path: str, spec: SheetSpec, year: int | None = None) -> DataFrame:
+    """Read one sheet table from Parquet, with the years that its headers name.
+
+    With ``year`` only that year's column is asked for, under its usual name, and no
+    header is looked at.
+    """
+    if year is not None:
+        return spark.read.schema(with_absent_marked(sheet_schema(spec, [year]), spec)).parquet(path)
     return spark.read.schema(landed_schema(spark, path, spec)).parquet(path)
 
 
+def read_landed(spark: SparkSession, path: str, spec: SheetSpec, year: int | None = None) -> DataFrame:
+    """As :func:`read_sheet`, with absent years marked for :func:`normalize_sheet`.
+
+    A single file has all the columns that its table has, so nothing is marked there.
+    """
+    raw = read_sheet(spark, path, spec, year)
+    if year is not None or len(raw.inputFiles()) < 2:
+        return raw
+    return spark.read.schema(with_absent_marked(raw.schema, spec)).parquet(path)
+
+
 def value_columns(columns, marker: str, strict: bool = False) -> list[tuple[int, str]]:
     """``(year, header)`` for every header that marks a value column.
 
@@ -126,6 +176,15 @@ def normalize_sheet(raw: DataFrame, spec: SheetSpec, years=None, strict: bool =
         if y not in seen:
             seen.add(y)
             picked.append((y, c))
+    cells = [(y, F.col("`" + c.replace("`", "``") + "`").cast(VALUE), raw.schema[c].metadata) for y, c in picked]
+    held = F.lit(year_bits(y for y, _, marked in cells if not marked)).cast("long")
+    values = []
+    for y, cell, marked in cells:
+        if marked:
+            absent = cell.eqNullSafe(F.lit(ABSENT).cast(VALUE))
+            held = held.bitwiseOR(F.when(absent, 0).otherwise(year_bits([y])))
+            cell = F.when(~absent, cell)
+        values.append(cell.alias(f"{VALUE_PREFIX}{y}"))
     return raw.select(
         F.lit(spec.flow).alias("flow"),
         F.col("source_file"),
@@ -135,7 +194,8 @@ def normalize_sheet(raw: DataFrame, spec: SheetSpec, years=None, strict: bool =
         F.col("product_code"),
         F.col("product_description").alias("product"),
         F.col("published_at"),
-        *[F.col("`" + c.replace("`", "``") + "`").cast(VALUE).alias(f"{VALUE_PREFIX}{y}") for y, c in picked],
+        held.alias("held"),
+        *values,
     )
 
 
@@ -144,16 +204,20 @@ def trade_sheets(
     data_dir: str,
     flows=("export", "import"),
     years=None,
+    year: int | None = None,
 ) -> DataFrame:
     """Both sheet tables of ``data_dir`` as wide trade rows, one flow after the other.
 
+    ``years=(lo, hi)`` limits the years; ``year`` takes a single one without looking
+    at any header.
+
     A filter on ``flow`` removes the other table's scan altogether, since the
     flow is a literal in each branch of the union.
     """
     parts = []
     for flow in flows:
         spec = sheet_spec(flow)
-        raw = read_sheet(spark, f"{data_dir}/{spec.table}.parquet", spec)
+        raw = read_landed(spark, f"{data_dir}/{spec.table}.parquet", spec, year)
         parts.append(normalize_sheet(raw, spec, years=years))
     out = parts[0]
     for p in parts[1:]:

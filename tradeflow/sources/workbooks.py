@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import io
 import re
+import struct
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -30,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tradeflow.sources.sheets import EXPORT, IMPORT, SheetSpec
+from tradeflow.sources.sheets import EXPORT, IMPORT, VALUE_PREFIX, SheetSpec, year_bits
 
 # Sheet name -> layout, as the trade-statistics workbooks name their sheets.
 SHEETS = {"importing_markets": EXPORT, "supplying_markets": IMPORT}
@@ -45,11 +46,21 @@ DECODED = pa.schema(
         ("product_code", pa.string()),
         ("product", pa.string()),
         ("values", pa.map_(pa.int32(), pa.decimal128(20, 2))),
+        ("unread", pa.map_(pa.string(), pa.string())),
         ("error", pa.string()),
     ]
 )
 CODE_DIGITS = 6
 ROWS_AT_ONCE = 5_000
+LAST_ROW = 1 << 20
+LARGEST = 10**18
+"""Numbers from here on don't fit a trade value."""
+
+UNREADABLE = (
+    zipfile.BadZipFile, zlib.error, struct.error, ET.ParseError,
+    EOFError, OSError, LookupError, ValueError, RuntimeError,
+)
+"""What damaged, encrypted or oddly packed files raise."""
 
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
@@ -106,6 +117,10 @@ class Number(str):
     """The text of a cell that holds a number."""
 
 
+class Unreadable(str):
+    """What a cell holds that has no text, such as a reference to a missing string."""
+
+
 def _rows(z: zipfile.ZipFile, part: str, strings: list[str]) -> Iterator[tuple[int, dict[int, str]]]:
     """(row number, {column index: text}) for every row of a sheet; omitted cells are absent."""
     number = 0
@@ -126,21 +141,30 @@ def _rows(z: zipfile.ZipFile, part: str, strings: list[str]) -> Iterator[tuple[i
                     v = c.find(f"{_MAIN}v")
                     value = v.text if v is not None else None
                     if value is not None and kind == "s":
-                        value = strings[int(value)]
+                        known = value.isascii() and value.isdigit() and int(value) < len(strings)
+                        value = strings[int(value)] if known else Unreadable(f"missing string {value}")
+                    elif value is not None and kind in ("b", "e"):
+                        value = Unreadable(value if kind == "e" else bool(int(value)))
                 if value is not None:
-                    cells[place] = value if kind else Number(value)
+                    cells[place] = Number(value) if kind in (None, "n") else value
             number = int(el.get("r", number + 1))
+            if not 0 < number <= LAST_ROW:
+                raise ValueError(f"row number {number}")
             yield number, cells
             el.clear()
 
 
 def _decimal(text: str | None) -> Decimal | None:
+    """The number in a cell, rounded to cents; a ValueError for anything else but a blank cell."""
     if text is None or text.strip() == "":
         return None
     try:
-        return Decimal(text.strip()).quantize(Decimal("0.01"))
-    except InvalidOperation:
-        return None
+        number = Decimal(text.strip()).quantize(Decimal("0.01"))
+        if abs(number) < LARGEST:
+            return number
+    except InvalidOperation:  # also raised by comparing with NaN
+        pass
+    raise ValueError(text)
 
 
 def decode_workbook(content: bytes, sheets: dict[str, SheetSpec] = SHEETS) -> Iterator[dict]:
@@ -169,19 +193,31 @@ def decode_workbook(content: bytes, sheets: dict[str, SheetSpec] = SHEETS) -> It
             if not cells:
                 continue
             row = {"flow": spec.flow, "sheet_row": row_no, "reporter": reporter}
-            row |= {field: cells.get(place) for place, field in columns.items() if isinstance(field, str)}
+            values, unread = {}, {}
+            for place, field in columns.items():
+                cell = cells.get(place)
+                if isinstance(field, int):
+                    try:
+                        values[field] = _decimal(cell)
+                    except ValueError:
+                        values[field], unread[str(field)] = None, str(cell)
+                elif isinstance(cell, Unreadable):
+                    unread[field] = str(cell)
+                else:
+                    row[field] = cell
             if isinstance(row.get("product_code"), Number):
                 row["product_code"] = row["product_code"].split(".")[0].zfill(CODE_DIGITS)
-            row["values"] = {year: _decimal(cells.get(place)) for place, year in columns.items() if isinstance(year, int)}
-            yield row
+            yield row | {"values": values, "unread": unread}
 
 
 def decode_workbooks(files: DataFrame, sheets: dict[str, SheetSpec] = SHEETS) -> DataFrame:
     """Decode workbooks, given as ``path`` and ``content``, into one row per sheet row.
 
     ``values`` maps each year that the sheet has a column for to the cell, NULL if
-    blank.  A file that can't be opened gives one row with only ``source_file`` and
-    ``error``.
+    blank.  Cells that can't be read are NULL too, and ``unread`` has what they hold,
+    by year or column: text in place of a number, a number too large for a trade
+    value, or a reference to a missing string.  A file that can't be opened or read to
+    its end gives a row with only ``source_file`` and ``error``, after those read.
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,7 +234,7 @@ def decode_workbooks(files: DataFrame, sheets: dict[str, SheetSpec] = SHEETS) ->
 def _decoded_or_error(content: bytes, sheets: dict[str, SheetSpec]) -> Iterator[dict]:
     try:
         yield from decode_workbook(content, sheets)
-    except (zipfile.BadZipFile, zlib.error, EOFError, KeyError, ET.ParseError) as problem:
+    except UNREADABLE as problem:
         yield {"error": f"{type(problem).__name__}: {problem}"}
 
 
@@ -215,15 +251,32 @@ def read_workbooks(spark: SparkSession, root: str, pattern: str = "*.xlsx") -> D
     return files.withColumn("path", bare.substr(len(prefix) + 1, 1 << 20))
 
 
-def decode_workbook_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode the workbooks landed as file contents into one row per sheet row and year."""
+def landed_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sheet rows of the workbooks landed as file contents, as :func:`decode_workbooks` gives them."""
     landed = spark.read.parquet(f"{data_dir}/raw_workbooks.parquet")
     rows = decode_workbooks(landed.select(F.col("file_path").alias("path"), "content"))
-    cells = F.explode_outer("values").alias("year", "value")
     files = landed.select(F.col("file_path").alias("source_file"), F.col("reporter").alias("listed"), "published_at")
-    return rows.join(files, "source_file").select(
-        "flow", "source_file", "sheet_row", F.coalesce("reporter", "listed").alias("reporter"),
-        "partner", "product_code", "product", cells, "published_at", "error",
+    return rows.join(files, "source_file").withColumn("reporter", F.coalesce("reporter", "listed")).drop("listed")
+
+
+def decode_workbook_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode the workbooks landed as file contents into one row per sheet row and year."""
+    return landed_workbooks(spark, data_dir).select(
+        "flow", "source_file", "sheet_row", "reporter", "partner", "product_code", "product",
+        F.explode_outer("values").alias("year", "value"), "unread", "published_at", "error",
+    )
+
+
+def wide_rows(decoded: DataFrame) -> DataFrame:
+    """Decoded sheet rows in the layout of :mod:`tradeflow.sources.sheets`, with the years that any row has."""
+    decoded = decoded.where("error is null")
+    years = sorted(row[0] for row in decoded.select(F.explode(F.map_keys("values"))).distinct().collect())
+    held = F.lit(0).cast("long")
+    for year in years:
+        held = held.bitwiseOR(F.when(F.map_contains_key("values", year), year_bits([year])).otherwise(0))
+    return decoded.select(
+        "flow", "source_file", "sheet_row", "reporter", "partner", "product_code", "product", "published_at",
+        held.alias("held"), *[F.col("values")[year].alias(f"{VALUE_PREFIX}{year}") for year in years],
     )
 
 

@@ -1,15 +1,15 @@
 """Streaming ingest, yearly totals and revision merge.
 
 Sheet files land in folders (one for export sheets, one for import sheets)
-and are read as file streams with declared schemas.  Every job keeps a
-checkpoint, and every write a micro-batch makes is idempotent for its batch
-id, so a job stopped at any point and restarted from its checkpoint neither
-loses nor repeats rows:
-
-* a batch that is replayed after a failure rewrites exactly the output
-  partitions it wrote before (dynamic partition overwrite keyed by batch id,
-  or a version folder named by batch id);
-* derived tables are recomputed from durable inputs, never patched in place.
+and are read as file streams, oldest first.  Every job keeps a checkpoint, and
+every write a micro-batch makes is idempotent for its batch id, so a job stopped
+at any point and restarted from its checkpoint neither loses nor repeats rows: a
+batch that is replayed after a failure rewrites exactly what it wrote before.
+
+Copies of sheet rows are found by looking into the tables that the jobs write, so
+no job keeps state that grows with the rows landed so far.  The years are read from
+the files' headers whenever a job starts; a file with a year that is new since then
+is loaded without it, so restart the jobs when a year is added.
 """
 
 from __future__ import annotations
@@ -21,22 +21,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tradeflow.functions.text import strip_space
-from tradeflow.operators.aggregates import TOTAL, explode_years, sum_years, zero
+from tradeflow.operators.aggregates import TOTAL, zero
 from tradeflow.operators.filters import exclude_aggregate
 from tradeflow.operators.reshape import long_rows
-from tradeflow.operators.revisions import MERGE_KEY, current_rows, file_values
-from tradeflow.sources.sheets import EXPORT, IMPORT, SheetSpec, landed_schema, normalize_sheet, sheet_schema
+from tradeflow.plans.ingest import LONG_KEYS, LONG_TABLE_COLUMNS, LONG_TABLE_SCHEMA
+from tradeflow.plans.revisions import DEFAULT_BUCKETS, merge_into_current, read_current
+from tradeflow.sources.sheets import (
+    EXPORT,
+    IMPORT,
+    SheetSpec,
+    landed_schema,
+    normalize_sheet,
+    sheet_schema,
+    with_absent_marked,
+)
 
-LONG_KEYS = ["flow", "source_file", "sheet_row", "reporter", "partner",
-             "product_code", "product", "published_at"]
-LONG_TABLE_COLUMNS = ["flow", "source_file", "sheet_row", "year", "reporter", "partner",
-                      "product_code", "product", "value", "published_at"]
-CURRENT_COLUMNS = ["flow", "reporter", "partner", "product_code", "year", "value",
-                   "source_file", "published_at"]
-# Key buckets of the current table.  Each micro-batch rewrites the buckets it
-# touches, so size buckets to a few hundred MB of current rows each.
-DEFAULT_BUCKETS = 16
+TOTALS_SCHEMA = "flow string, reporter string, year int, total decimal(30,2)"
 
 
 @dataclass(frozen=True)
@@ -53,7 +53,7 @@ def _sheet_stream(spark: SparkSession, landing: Landing, spec: SheetSpec,
         schema = landed_schema(spark, landing.folder, spec, landing.glob or "*")
     except AnalysisException:  # nothing has landed yet
         schema = sheet_schema(spec)
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(with_absent_marked(schema, spec))
     if landing.glob:
         reader = reader.option("pathGlobFilter", landing.glob)
     if max_files_per_trigger:
@@ -89,6 +89,14 @@ def _start(stream: DataFrame, handler, checkpoint: str, trigger: dict | None,
     return writer.start()
 
 
+def _read_written(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
+    """A table that a job writes, empty as long as it has written nothing."""
+    try:
+        return spark.read.schema(schema).parquet(table_dir)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 # --- long trade table -------------------------------------------------------
 
 
@@ -97,42 +105,46 @@ def start_trade_ingest(spark: SparkSession, exports: Landing, imports: Landing,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append newly landed sheet rows to the long trade table.
 
-    Copies of a sheet row are dropped across micro-batches by Spark's
-    streaming deduplication on (flow, source_file, sheet_row), whose state
-    lives in the checkpoint.  Each batch writes its rows under its own
-    ``batch_id`` partition, so a replayed batch replaces its own output.
+    Each batch writes its rows under its own ``batch_id`` partition, so a replayed
+    batch replaces its own output.  Rows that earlier batches wrote are left out.  A
+    row's copies share its time of publication, so only the part of the table from
+    the same time is read for that.
     """
-    rows = sheet_streams(spark, exports, imports, max_files_per_trigger).dropDuplicates(
-        ["flow", "source_file", "sheet_row"]
-    )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        out = long_rows(batch, LONG_KEYS).select(*LONG_TABLE_COLUMNS).withColumn(
-            "batch_id", F.lit(batch_id)
-        )
-        _overwrite_partitions(
-            out.sortWithinPartitions("flow", "year", "batch_id", "source_file", "sheet_row"),
-            table_dir, "flow", "year", "batch_id",
-        )
+        batch = batch.persist()
+        try:
+            first, last = batch.agg(F.min("published_at"), F.max("published_at")).first()
+            if first is None:
+                return
+            row = ["flow", "source_file", "sheet_row"]
+            written = _read_written(spark, table_dir, f"{LONG_TABLE_SCHEMA}, batch_id long")
+            written = written.where((F.col("batch_id") < batch_id) & F.col("published_at").between(first, last))
+            new = batch.dropDuplicates(row).join(written.select(*row).distinct(), row, "left_anti")
+            out = long_rows(new, LONG_KEYS).select(*LONG_TABLE_COLUMNS, F.lit(batch_id).alias("batch_id"))
+            _overwrite_partitions(
+                out.sortWithinPartitions("flow", "year", "batch_id", "source_file", "sheet_row"),
+                table_dir, "flow", "year", "batch_id",
+            )
+        finally:
+            batch.unpersist()
 
-    return _start(rows, write_batch, checkpoint, trigger)
+    return _start(sheet_streams(spark, exports, imports, max_files_per_trigger), write_batch, checkpoint, trigger)
 
 
 def read_trade_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The long trade table written by :func:`start_trade_ingest`."""
-    return spark.read.parquet(table_dir).select(*LONG_TABLE_COLUMNS)
+    return _read_written(spark, table_dir, LONG_TABLE_SCHEMA).select(*LONG_TABLE_COLUMNS)
 
 
 # --- yearly totals ----------------------------------------------------------
 
 
 def _latest_version(spark: SparkSession, table_dir: str, below: int | None = None) -> int | None:
-    try:
-        versions = spark.read.parquet(table_dir).select("version").distinct().collect()
-    except AnalysisException:
-        return None
-    found = [r[0] for r in versions if below is None or r[0] < below]
-    return max(found, default=None)
+    versions = _read_written(spark, table_dir, "version int")
+    if below is not None:
+        versions = versions.where(F.col("version") < below)
+    return versions.agg(F.max("version")).first()[0]
 
 
 def start_year_totals(spark: SparkSession, exports: Landing, imports: Landing, table_dir: str,
@@ -140,30 +152,23 @@ def start_year_totals(spark: SparkSession, exports: Landing, imports: Landing, t
                       max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep yearly totals per flow and reporter up to date as rows arrive.
 
-    Every arriving row counts except World lines.  The running sums are
-    Spark's streaming aggregation state (one entry per flow and reporter);
-    each micro-batch emits the groups it changed and writes the merged
-    table as version ``batch_id``.
+    Every arriving row counts except World lines.  The running sums are Spark's
+    streaming aggregation state, one entry per flow, reporter and year; each
+    micro-batch emits the groups it changed and writes the merged table as version
+    ``batch_id``.
     """
+    keys = ["flow", "reporter", "year"]
     rows = exclude_aggregate(sheet_streams(spark, exports, imports, max_files_per_trigger))
-    sums = sum_years(rows, ["flow", "reporter"])
+    sums = long_rows(rows, keys[:2]).groupBy(*keys).agg(F.coalesce(F.sum("value").cast(TOTAL), zero()).alias("total"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        updated = explode_years(batch, ["flow", "reporter"],
-                                lambda y, c: {"total": F.coalesce(F.col(c), zero())})
-        prev_version = _latest_version(spark, table_dir, below=batch_id)
-        if prev_version is not None:
-            prev = spark.read.parquet(f"{table_dir}/version={prev_version}")
-            keys = batch.select(F.col("flow").alias("k_flow"), F.col("reporter").alias("k_reporter"))
-            kept = prev.join(
-                keys,
-                (prev["flow"] == keys["k_flow"]) & prev["reporter"].eqNullSafe(keys["k_reporter"]),
-                "left_anti",
-            )
-            updated = kept.unionByName(updated)
+        previous = _latest_version(spark, table_dir, below=batch_id)
+        updated = batch.withColumn("new", F.lit(True))
+        if previous is not None:
+            table = spark.read.schema(TOTALS_SCHEMA).parquet(f"{table_dir}/version={previous}")
+            updated = updated.unionByName(table.withColumn("new", F.lit(False)))
+        updated = updated.groupBy(*keys).agg(F.max_by("total", "new").alias("total"))
         updated.write.mode("overwrite").parquet(f"{table_dir}/version={batch_id}")
-        batch.unpersist()
 
     return _start(sums, merge, checkpoint, trigger, output_mode="update")
 
@@ -171,72 +176,37 @@ def start_year_totals(spark: SparkSession, exports: Landing, imports: Landing, t
 def read_year_totals(spark: SparkSession, table_dir: str) -> DataFrame:
     """The latest version of the yearly totals table."""
     version = _latest_version(spark, table_dir)
-    if version is None:
-        return spark.createDataFrame([], "flow string, reporter string, year int, total decimal(30,2)")
-    return spark.read.parquet(f"{table_dir}/version={version}").select(
-        "flow", "reporter", "year", F.col("total").cast(TOTAL)
-    )
+    return _read_written(spark, f"{table_dir}/version={version}", TOTALS_SCHEMA)
 
 
 # --- current table with late revisions --------------------------------------
 
 
-def key_bucket(partner_stripped, buckets: int) -> F.Column:
-    """Hash bucket of a merge key; the current table is partitioned by it."""
-    return F.pmod(
-        F.xxhash64(F.col("flow"), F.col("reporter"), partner_stripped, F.col("product_code")),
-        F.lit(buckets),
-    ).cast("int")
-
-
-def start_revision_merge(spark: SparkSession, exports: Landing, imports: Landing, log_dir: str,
-                         current_dir: str, checkpoint: str, trigger: dict | None = None,
+def start_revision_merge(spark: SparkSession, exports: Landing, imports: Landing, table_dir: str,
+                         checkpoint: str, trigger: dict | None = None,
                          max_files_per_trigger: int | None = None,
                          buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
     """Merge newly landed sheet rows into the current table, latest publication first.
 
-    Each micro-batch (1) appends its new sheet rows, copies removed across
-    batches, to a landed-rows log partitioned by key bucket and batch id and
-    (2) recomputes the current rows of every bucket it touched from the log,
-    overwriting just those buckets.  Because the current rows are a pure
-    function of the log, a replayed batch rebuilds the same buckets, and a
-    file that lands late but was published earlier never wins.
+    Each micro-batch is an update of the table by
+    :func:`~tradeflow.plans.revisions.merge_into_current`, numbered by its batch id.
+    A file that lands late but was published earlier never wins.  Read the table
+    with :func:`~tradeflow.plans.revisions.read_current`.
     """
-    rows = sheet_streams(spark, exports, imports, max_files_per_trigger).dropDuplicates(
-        ["flow", "source_file", "sheet_row"]
-    )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        landed = batch.withColumn("bucket", key_bucket(strip_space("partner"), buckets))
-        landed = landed.withColumn("batch_id", F.lit(batch_id)).persist()
+        batch = batch.persist()
         try:
-            _overwrite_partitions(landed.repartition("bucket"), log_dir, "bucket", "batch_id")
-            touched = [r[0] for r in landed.select("bucket").distinct().collect()]
+            merge_into_current(batch, table_dir, batch_id, buckets)
         finally:
-            landed.unpersist()
-        if not touched:
-            return
-        # List only the touched bucket folders, not the whole log's history.
-        log = spark.read.option("basePath", log_dir).parquet(
-            *[f"{log_dir}/bucket={b}" for b in sorted(touched)]
-        )
-        # The log holds each sheet row once: the stream dropped its copies.
-        current = current_rows(file_values(log.drop("bucket", "batch_id"), unique_rows=True))
-        current = current.withColumn("bucket", key_bucket(F.col("partner"), buckets))
-        _overwrite_partitions(current.repartition("bucket"), current_dir, "bucket")
-
-    return _start(rows, merge, checkpoint, trigger)
-
+            batch.unpersist()
 
-def read_current_table(spark: SparkSession, current_dir: str) -> DataFrame:
-    """The current table written by :func:`start_revision_merge`."""
-    return spark.read.parquet(current_dir).select(*CURRENT_COLUMNS)
+    return _start(sheet_streams(spark, exports, imports, max_files_per_trigger), merge, checkpoint, trigger)
 
 
 __all__ = [
     "Landing",
-    "MERGE_KEY",
-    "read_current_table",
+    "read_current",
     "read_trade_table",
     "read_year_totals",
     "sheet_streams",
