@@ -149,13 +149,21 @@ def test_mixture_meets_its_targets(spark):
         assert target <= 3 * size + 1e-6
         assert sum(r["taken"] for r in found if r["source_size"] == size) == pytest.approx(target, abs=100)
     assert rows(mixture(frame), "doc_id", "taken") == sorted(((r["doc_id"], r["taken"]) for r in found), key=str)
-    pieces = mixed_text(frame).collect()
+    pieces = mixed_text(frame, 32).collect()
     texts = dict(documents)
     for r in pieces:
         assert r["text"] == " ".join(texts[r["doc_id"]].split()[r["first_word"] : r["first_word"] + r["n_words"]])
     assert sum(r["n_words"] for r in pieces) == sum(r["taken"] for r in found)
 
 
+def test_mixed_text_keeps_white_space_and_draws_are_shuffled(spark):
+    frame = table(spark, [(1, " One é\n\ntwo\tthree  four "), (2, "five"), (3, None)], lambda i: "s")
+    mixed = mixed_text(frame, 3)
+    assert {r["text"] for r in mixed.collect()} == {"One é\n\ntwo", "three  four", "five"}
+    plan = mixed._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"SortMergeJoin \[source_no#\d+, block#", plan)
+
+
 def test_permutations_reach_every_place():
     import numpy as np
 

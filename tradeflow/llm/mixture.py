@@ -1,6 +1,6 @@
 """A training mixture that takes each source's words in proportion to a weight.
 
-Each source's documents are laid end to end and packed into blocks of 32 words.
+Each source's documents are laid end to end and packed into blocks of equal length.
 Output shards draw how many blocks they take from each source; a source's draws
 over all shards follow a multinomial distribution and add up to its target.  Its
 draws number its blocks in a pseudorandom order, one permutation after another,
@@ -9,7 +9,7 @@ so every block is taken before any is taken again.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +17,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeflow.llm.stored import stored
-from tradeflow.llm.words import mix
+from tradeflow.llm.words import mix, texts_of
 
 BLOCK_WORDS = 32
+"""A source's words meet its target to within half a block."""
+TRAINING_WORDS = 1024
+"""The length of the blocks that a training text is made of."""
 WEIGHTS = (1, 2, 3)
 MOST_REPEATS = 3
 SHARD_BLOCKS = 1 << 16
@@ -30,7 +33,7 @@ DRAWS_AT_ONCE = 1 << 16
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def mixture(documents: DataFrame) -> DataFrame:
+def mixture(documents: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """How often the mixture takes each of ``documents`` (doc_id, text, source).
 
     Sources weigh 1, 2, 3, 1, ... in code point order, null last.  They share as
@@ -43,11 +46,11 @@ def mixture(documents: DataFrame) -> DataFrame:
     no words.  The result depends on nothing but the input rows.
     """
     sizes = documents.select("doc_id", "source", _size().alias("size"))
-    sources, laid = _layout(sizes)
+    sources, laid = _layout(sizes, block_words)
     times = _draws(sources).groupBy("source_no", "block").agg(F.count("*").alias("times"))
     taken = (
-        _blocks_of(laid)
-        .join(times, ["source_no", "block"])
+        _blocks_of(laid, block_words)
+        .join(_many(times), ["source_no", "block"])
         .groupBy("source_no", "start", "size")
         .agg(F.sum(F.col("words") * F.col("times")).alias("taken"))
     )
@@ -58,25 +61,27 @@ def mixture(documents: DataFrame) -> DataFrame:
     )
 
 
-def mixed_text(documents: DataFrame) -> DataFrame:
+def mixed_text(documents: DataFrame, block_words: int = TRAINING_WORDS) -> DataFrame:
     """The mixture's text: the pieces of documents that each output shard takes.
 
+    Sources and null or empty texts are treated as in :func:`mixture`.
+
     Returns ``shard``, ``draw`` (numbered within the source), ``source``,
     ``doc_id``, ``first_word`` (of the piece in its document), ``n_words`` and
     ``text``.  A block that spans several documents gives a piece of each.
     """
     documents = documents.select("doc_id", "source", "text", _size().alias("size"))
     named = documents.withColumn("text_key", F.xxhash64("text"))
-    sources, laid = _layout(named.drop("text"))
+    sources, laid = _layout(named.drop("text"), block_words)
     pieces = (
         named.where("size > 0")
         .select("doc_id", "text_key", "text")
         .dropDuplicates(["doc_id", "text_key"])
         .join(laid.where("size > 0"), ["doc_id", "text_key"])
-        .mapInArrow(_pieces, "doc_id long, source_no int, block long, first_word long, n_words long, text string")
+        .mapInArrow(_pieces(block_words), "doc_id long, source_no int, block long, first_word long, n_words long, text string")
     )
     return (
-        pieces.join(_draws(sources), ["source_no", "block"])
+        pieces.join(_many(_draws(sources)), ["source_no", "block"])
         .join(sources.select("source_no", "source"), "source_no")
         .select("shard", "draw", "source", "doc_id", "first_word", "n_words", "text")
     )
@@ -86,11 +91,20 @@ def _size():
     return F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
 
 
-def _layout(sizes: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _many(draws: DataFrame) -> DataFrame:
+    """Have both sides of a join with ``draws`` shuffled.
+
+    Spark takes them for as few as the sources that they are made from, and would send
+    them all through the driver.
+    """
+    return draws.hint("merge")
+
+
+def _layout(sizes: DataFrame, block_words: int) -> tuple[DataFrame, DataFrame]:
     """The sources with their targets, and each document's first word in its source's order."""
     sizes = stored(sizes, "mixture-sizes")
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
-    sources = stored(_targets(totals), "mixture-sources")
+    sources = stored(_targets(totals, block_words), "mixture-sources")
     stretch = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("documents") / STRETCH_DOCUMENTS))
     same_source = sizes["source"].eqNullSafe(sources["source"])
     laid = sizes.join(sources.select("source", "source_no", "documents"), same_source).drop("source")
@@ -111,7 +125,7 @@ def _layout(sizes: DataFrame) -> tuple[DataFrame, DataFrame]:
     return sources, stored(laid, "mixture-layout")
 
 
-def _targets(totals: DataFrame) -> DataFrame:
+def _targets(totals: DataFrame, block_words: int) -> DataFrame:
     """Add each source's number, target and count of blocks and draws.
 
     If sources are taken in the order in which they reach their limit, the share
@@ -124,7 +138,7 @@ def _targets(totals: DataFrame) -> DataFrame:
     before = by_limit.rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy()
     left = F.sum("source_size").over(everything) - F.coalesce(F.sum("most").over(before), F.lit(0))
-    blocks = F.ceil(F.col("source_size") / BLOCK_WORDS)
+    blocks = F.ceil(F.col("source_size") / block_words)
     draws = F.round(F.col("target") / F.col("source_size") * F.col("blocks")).cast("long")
     return (
         totals.withColumn("source_no", F.row_number().over(order))
@@ -216,32 +230,37 @@ def permuted(places: np.ndarray, rounds: np.ndarray, size: int, seed: int) -> np
     return out.astype(np.int64)
 
 
-def _blocks_of(laid: DataFrame) -> DataFrame:
+def _blocks_of(laid: DataFrame, block_words: int) -> DataFrame:
     """Which blocks each document lies in, with the words it has there."""
     start, end = F.col("start"), F.col("start") + F.col("size")
-    block = F.explode(F.sequence(F.floor(start / BLOCK_WORDS), F.floor((end - 1) / BLOCK_WORDS)))
+    block = F.explode(F.sequence(F.floor(start / block_words), F.floor((end - 1) / block_words)))
     return (
         laid.where("size > 0")
         .select("source_no", "start", "size", block.alias("block"))
         .withColumn(
             "words",
-            F.least(end, (F.col("block") + 1) * BLOCK_WORDS) - F.greatest(start, F.col("block") * BLOCK_WORDS),
+            F.least(end, (F.col("block") + 1) * block_words) - F.greatest(start, F.col("block") * block_words),
         )
     )
 
 
-def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut each document's text where blocks end."""
+def _pieces(block_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Cut each document's text where blocks end; within a piece white space stays as it is."""
     names = ["doc_id", "source_no", "block", "first_word", "n_words", "text"]
     types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.string()]
-    for batch in batches:
-        for row in range(batch.num_rows):
-            columns = [batch.column(name)[row] for name in ("doc_id", "source_no", "start", "text")]
-            doc_id, source_no, start = (value.as_py() for value in columns[:3])
-            words = columns[3].as_buffer().to_pybytes().split()
-            cuts = [0, *range(BLOCK_WORDS - start % BLOCK_WORDS, len(words), BLOCK_WORDS), len(words)]
-            rows = [
-                (doc_id, source_no, (start + a) // BLOCK_WORDS, a, b - a, b" ".join(words[a:b]).decode())
-                for a, b in zip(cuts, cuts[1:])
-            ]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [batch.column(name).to_pylist() for name in ("doc_id", "source_no", "start")]
+            for texts in texts_of(batch.column("text")):
+                rows = []
+                for row, a, b in zip(range(texts.rows.start, texts.rows.stop), texts.bounds[:-1], texts.bounds[1:]):
+                    doc_id, source_no, start = (column[row] for column in columns)
+                    size = int(b - a)
+                    cuts = [0, *range(block_words - start % block_words, size, block_words), size]
+                    for first, last in zip(cuts, cuts[1:]):
+                        text = texts.data[texts.starts[a + first] : texts.ends[a + last - 1]].tobytes().decode()
+                        rows.append((doc_id, source_no, (start + first) // block_words, first, last - first, text))
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+
+    return cut
