@@ -1,13 +1,20 @@
 """Exact top-k search by BM25 with whole texts as queries.
 
-The queries' words are few next to the documents' and are sent to every executor.
-Each task turns its documents into an inverted index, a few million words at a
-time, and adds up the scores of all its documents for each query.  Nothing is
-left out: a document's score counts every different word of the query's text.
-
-The tenth best score among a sample of the documents is a lower limit for the
-tenth best of all.  Documents below it are never passed on, so what tasks return
-stays in proportion to the queries.
+The queries' words are few next to the documents' and are sent to every executor with
+their frequencies among all documents.  Each task turns its documents into inverted
+indexes and searches them by block-max WAND, in bulk:
+
+* A query's words are taken by the most that each adds to any score.  Those of the
+  frequent words that together can't lift a document to the query's limit, the lowest
+  score still of interest, are set aside; only documents with another word can pass.
+* Documents lie in blocks of similar ones, and each frequent word has its maximum in
+  each block.  A document is scored in full only if what it has so far and the maxima
+  of its block reach the limit.
+
+The limit starts as the tenth best score among a sample of the documents and rises as
+better ones are found, so no document is lost, and what tasks return stays in
+proportion to the queries.  Scores are whole multiples of a small unit, which makes
+their sums independent of the order: equal texts get equal scores.
 """
 
 from __future__ import annotations
@@ -27,7 +34,13 @@ from tradeflow.llm.words import Texts, texts_of
 BEST = 10
 K1, B = 1.2, 0.75
 QUERY_WORDS_AT_ONCE = 4_000_000
-INDEX_WORDS = 4_000_000
+INDEX_WORDS, FIRST_WORDS = 2_000_000, 50_000
+"""An index has so many words of queries.  The first one is small, and each is at most twice as large as
+the one before, so that limits rise early."""
+FREQUENT_CELLS = 1 << 23
+"""The scores of the most frequent words are kept for every document, up to so many in all."""
+BLOCK = 64
+UNIT = 2.0**-32
 SAMPLE_EVERY, SAMPLE_DOCUMENTS = 8, 8_000
 """One document in eight is in the sample, which is searched in parts of 8,000."""
 
@@ -57,7 +70,8 @@ def similar_documents(documents: DataFrame, queries: DataFrame, best: int = BEST
     white space; A-Z count as a-z.  Returns ``query_id``, ``rank``, ``doc_id`` and
     ``score``; equal scores are ranked by doc_id.  Documents without any of the
     words aren't returned.  Null and empty texts neither find nor are found, and
-    rows without a doc_id are left out.
+    rows without a doc_id are left out.  Queries with the same id are one query of all
+    their words; documents with the same id are ranked one by one.
     """
     documents, queries = (
         table.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
@@ -143,21 +157,71 @@ def _counted(sent) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBat
     return count
 
 
-def _indexed(batches: Iterator[pa.RecordBatch], queries: Queries) -> Iterator[tuple[np.ndarray, dict]]:
-    """Some documents' ids, and for each word the documents that hold it with their scores."""
-    ids, lengths, rows, places = [], [], [], []
-    documents = size = 0
+@dataclass
+class Index:
+    """Some documents, and the scores of the words that they share with queries, in units."""
 
-    def index() -> tuple[np.ndarray, dict]:
-        keys, times = np.unique(np.concatenate(places) * documents + np.concatenate(rows), return_counts=True)
+    ids: np.ndarray
+    starts: np.ndarray
+    """Where each word's documents start; word i has holders[starts[i]] to holders[starts[i + 1] - 1]."""
+    holders: np.ndarray
+    scores: np.ndarray
+    frequent: np.ndarray
+    """The row that a word has in the following tables, or -1."""
+    dense: np.ndarray
+    """Each frequent word's score in every document."""
+    block_most: np.ndarray
+    most: np.ndarray
+
+    @classmethod
+    def of(cls, ids: np.ndarray, lengths: np.ndarray, rows: np.ndarray, places: np.ndarray, queries: Queries) -> Index:
+        # Documents are ordered by their first word, whose choice is random: similar documents tend to share it.
+        firsts = np.full(len(ids), len(queries.words))
+        np.minimum.at(firsts, rows, places)
+        order = np.argsort(firsts, kind="stable")
+        moved = np.empty_like(order)
+        moved[order] = np.arange(len(order))
+        ids, lengths, documents = ids[order], lengths[order], len(ids)
+
+        keys, times = np.unique(places * documents + moved[rows], return_counts=True)
         words, holders = np.divmod(keys, documents)
-        norm = K1 * (1 - B + B * np.concatenate(lengths) / queries.length)
-        scores = queries.rarities[words] * times * (K1 + 1) / (times + norm[holders])
-        starts = np.flatnonzero(np.diff(words, prepend=-1))
-        ends = [*starts[1:].tolist(), len(words)]
-        lists = {word: (holders[a:b], scores[a:b]) for word, a, b in zip(words[starts].tolist(), starts.tolist(), ends)}
-        return np.concatenate(ids), lists
-
+        norm = K1 * (1 - B + B * lengths / queries.length)
+        scores = np.rint(queries.rarities[words] * times * (K1 + 1) / (times + norm[holders]) / UNIT)
+        held = np.bincount(words, minlength=len(queries.words))
+        starts = np.concatenate([[0], np.cumsum(held)])
+
+        common = np.argsort(-held, kind="stable")[: min(FREQUENT_CELLS // documents, np.count_nonzero(held))]
+        frequent = np.full(len(held), -1)
+        frequent[common] = np.arange(len(common))
+        dense = np.zeros((len(common), documents))
+        inside = frequent[words] >= 0
+        dense[frequent[words[inside]], holders[inside]] = scores[inside]
+        block_most = np.maximum.reduceat(dense, np.arange(0, documents, BLOCK), axis=1)
+        return cls(ids, starts, holders, scores, frequent, dense, block_most, block_most.max(axis=1, initial=0))
+
+    def search(self, words: np.ndarray, limit: float) -> tuple[np.ndarray, np.ndarray]:
+        """The documents that score ``limit`` or more for a query's words, and their scores."""
+        rows = self.frequent[words]
+        rows = rows[rows >= 0]
+        rows = rows[np.argsort(self.most[rows])]
+        aside = rows[: np.searchsorted(np.cumsum(self.most[rows]), limit)]
+        needed = words[~np.isin(self.frequent[words], aside)]
+        counts = self.starts[needed + 1] - self.starts[needed]
+        ends = np.cumsum(counts)
+        if not len(ends) or not ends[-1]:
+            return np.zeros(0, dtype=np.int64), np.zeros(0)
+        entries = np.arange(ends[-1]) + np.repeat(self.starts[needed] - ends + counts, counts)
+        scores = np.bincount(self.holders[entries], self.scores[entries], len(self.ids))
+        reach = np.repeat(self.block_most[aside].sum(axis=0), BLOCK)[: len(scores)]
+        found = np.flatnonzero((scores > 0) & (scores + reach >= limit))
+        full = scores[found] + self.dense[np.ix_(aside, found)].sum(axis=0)
+        return found[full >= limit], full[full >= limit]
+
+
+def _indexes(batches: Iterator[pa.RecordBatch], queries: Queries) -> Iterator[Index]:
+    ids, lengths, rows, places = [], [], [], []
+    documents = size = 0
+    enough = FIRST_WORDS
     for batch in batches:
         for texts in texts_of(batch.column("text")):
             found, known = _known(texts, queries.words)
@@ -167,34 +231,33 @@ def _indexed(batches: Iterator[pa.RecordBatch], queries: Queries) -> Iterator[tu
             ids.append(batch.column("doc_id").slice(texts.rows.start, len(lengths[-1])).to_numpy())
             documents += len(lengths[-1])
             size += len(known)
-            if size >= INDEX_WORDS:
-                yield index()
+            if size >= enough:
+                yield Index.of(*map(np.concatenate, (ids, lengths, rows, places)), queries)
                 ids, lengths, rows, places = [], [], [], []
                 documents = size = 0
-    if documents:
-        yield index()
+                enough = min(2 * enough, INDEX_WORDS)
+    if size:
+        yield Index.of(*map(np.concatenate, (ids, lengths, rows, places)), queries)
 
 
 def _searched(sent, best: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         queries = sent.value
-        least = queries.least.copy()
-        for ids, lists in _indexed(batches, queries):
+        limits = queries.least / UNIT
+        # The best scores so far of each query, the lowest first.
+        leaders = np.zeros((len(queries.ids), best))
+        for index in _indexes(batches, queries):
             found = []
             for i, query in enumerate(queries.ids):
-                words = queries.places[queries.bounds[i] : queries.bounds[i + 1]].tolist()
-                held = [lists[word] for word in words if word in lists]
-                if not held:
+                rows, scores = index.search(queries.places[queries.bounds[i] : queries.bounds[i + 1]], limits[i])
+                if not len(rows):
                     continue
-                # Words are added in the same order everywhere, so equal texts get equal scores.
-                scores = np.bincount(
-                    np.concatenate([rows for rows, _ in held]), np.concatenate([scores for _, scores in held]), len(ids)
-                )
-                top = np.flatnonzero((scores >= least[i]) & (scores > 0))
-                if len(top) >= best:
-                    top = top[np.lexsort((ids[top], -scores[top]))[:best]]
-                    least[i] = scores[top[-1]]
-                found.append((np.full(len(top), query), ids[top], scores[top]))
+                if len(rows) > best:
+                    top = np.lexsort((index.ids[rows], -scores))[:best]
+                    rows, scores = rows[top], scores[top]
+                leaders[i] = np.sort(np.concatenate([leaders[i], scores]))[-best:]
+                limits[i] = max(limits[i], leaders[i, 0])
+                found.append((np.full(len(rows), query), index.ids[rows], scores * UNIT))
             if found:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(column)) for column in zip(*found)], ["query_id", "doc_id", "score"]
