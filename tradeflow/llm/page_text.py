@@ -39,6 +39,9 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 # An element of these kinds ends when another one of its group starts.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
+# What a head may hold; any other element ends it, also without an end tag.
+HEAD = frozenset("base link meta noscript script style template title".split())
+
 # Words in class names, ids and roles that tell main text from everything around it.
 CONTENT_NAMES = frozenset("article content post entry story main text body".split())
 OTHER_NAMES = frozenset(
@@ -47,6 +50,11 @@ OTHER_NAMES = frozenset(
     navigation newsletter notice notification pager pagination popup promo promoted recommended related replies reply
     respond search share sharing sidebar signup social sponsor sponsored subscribe tags toolbar widget""".split()
 )
+# Of these, some mean the same wherever they stand in a name.  The others must come first: share-buttons, not market-share.
+CERTAIN_NAMES = frozenset(
+    """ads advert advertisement breadcrumb breadcrumbs comment comments cookie cookies disqus footer gdpr menu nav navbar
+    navigation newsletter pagination popup replies sidebar sponsored toolbar widget""".split()
+)
 PROSE = frozenset("blockquote dd dl dt figcaption h1 h2 h3 h4 h5 h6 li ol p pre table tbody td th tr ul".split())
 MEANINGFUL = frozenset("article main nav footer header aside form menu dialog".split())
 
@@ -59,6 +67,9 @@ PRIOR = {
     "within other": -30.0, "element within content": 0.0, "text within content": 6.0,
 }
 
+# Within content, all text counts.  Fitting must not turn a short or linked line, or one with a ©, against it.
+HELD = ("text", "length", "links", "sentence", "copyright", "text within content")
+
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _WITH = re.compile(r"\b(?:has|with|no)[-_]\w+")
 _MARKED = r"(?i)<(article|main)[\s>]"
@@ -112,7 +123,7 @@ class Tree(HTMLParser):
         if self._hidden:
             if tag == self._hidden[-1]:
                 self._hidden.append(tag)
-            elif tag == "body":
+            elif tag == "body" or self._hidden == ["head"] and tag not in HEAD:
                 self._hidden.clear()
             else:
                 return
@@ -176,11 +187,11 @@ def _element_signs(tag: str, attrs: list[tuple[str, str | None]]) -> dict[str, f
     signs = {"prose" if tag in PROSE else tag: 1.0}
     for name, value in attrs:
         if name in ("class", "id", "role"):
-            names = {word.lower() for word in _NAME.findall(_WITH.sub("", value or ""))}
-            if names & CONTENT_NAMES:
-                signs["content name"] = 1.0
-            elif names & OTHER_NAMES and tag != "body":
+            names = [[word.lower() for word in _NAME.findall(part)] for part in _WITH.sub("", value or "").split()]
+            if tag != "body" and any(words and (words[0] in OTHER_NAMES or CERTAIN_NAMES & set(words)) for words in names):
                 signs["other name"] = 1.0
+            elif any(CONTENT_NAMES & set(words) for words in names):
+                signs["content name"] = 1.0
         elif name == "hidden" or name == "style" and "display:none" in (value or "").replace(" ", ""):
             signs["hidden"] = 1.0
     return signs
@@ -254,6 +265,7 @@ def fitted(pages: list[str]) -> dict[str, float]:
                 change[_edge(tree, node)] += (content[node] * below - edges[node][1]) * share
         for sign in weights:
             weights[sign] += STEP * (change[sign] + PRIOR_STRENGTH * (PRIOR[sign] - weights[sign]))
+        weights |= {sign: max(weights[sign], PRIOR[sign]) for sign in HELD}
     return weights
 
 

@@ -34,9 +34,9 @@ from tradeflow.llm.words import Texts, texts_of
 BEST = 10
 K1, B = 1.2, 0.75
 QUERY_WORDS_AT_ONCE = 4_000_000
-INDEX_WORDS, FIRST_WORDS = 2_000_000, 50_000
-"""An index has so many words of queries.  The first one is small, and each is at most twice as large as
-the one before, so that limits rise early."""
+INDEX_WORDS, SAMPLE_WORDS = 4_000_000, 50_000
+"""An index has so many words of queries.  Those of the sample start small and double in size, so that
+limits rise early."""
 FREQUENT_CELLS = 1 << 23
 """The scores of the most frequent words are kept for every document, up to so many in all."""
 BLOCK = 64
@@ -104,7 +104,7 @@ def _found(documents: DataFrame, asked: DataFrame, best: int) -> DataFrame:
 
     sample = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE_EVERY)) == 0)
     sample = sample.repartition(1 + int(count) // SAMPLE_EVERY // SAMPLE_DOCUMENTS)
-    limits = _ranked(sample.mapInArrow(_searched(send(queries), best), FOUND)).where(F.col("rank") == best).toArrow()
+    limits = _ranked(sample.mapInArrow(_searched(send(queries), best, SAMPLE_WORDS), FOUND)).where(F.col("rank") == best).toArrow()
     queries.least[np.searchsorted(queries.ids, limits["query_id"].to_numpy())] = limits["score"].to_numpy()
     return documents.mapInArrow(_searched(send(queries), best), FOUND)
 
@@ -218,10 +218,9 @@ class Index:
         return found[full >= limit], full[full >= limit]
 
 
-def _indexes(batches: Iterator[pa.RecordBatch], queries: Queries) -> Iterator[Index]:
+def _indexes(batches: Iterator[pa.RecordBatch], queries: Queries, enough: int) -> Iterator[Index]:
     ids, lengths, rows, places = [], [], [], []
     documents = size = 0
-    enough = FIRST_WORDS
     for batch in batches:
         for texts in texts_of(batch.column("text")):
             found, known = _known(texts, queries.words)
@@ -240,27 +239,28 @@ def _indexes(batches: Iterator[pa.RecordBatch], queries: Queries) -> Iterator[In
         yield Index.of(*map(np.concatenate, (ids, lengths, rows, places)), queries)
 
 
-def _searched(sent, best: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _searched(sent, best: int, enough: int = INDEX_WORDS) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         queries = sent.value
         limits = queries.least / UNIT
-        # The best scores so far of each query, the lowest first.
-        leaders = np.zeros((len(queries.ids), best))
-        for index in _indexes(batches, queries):
-            found = []
-            for i, query in enumerate(queries.ids):
-                rows, scores = index.search(queries.places[queries.bounds[i] : queries.bounds[i + 1]], limits[i])
+        found: list[tuple[np.ndarray, np.ndarray] | None] = [None] * len(limits)
+        for index in _indexes(batches, queries, enough):
+            for i, limit in enumerate(limits):
+                rows, scores = index.search(queries.places[queries.bounds[i] : queries.bounds[i + 1]], limit)
                 if not len(rows):
                     continue
-                if len(rows) > best:
-                    top = np.lexsort((index.ids[rows], -scores))[:best]
-                    rows, scores = rows[top], scores[top]
-                leaders[i] = np.sort(np.concatenate([leaders[i], scores]))[-best:]
-                limits[i] = max(limits[i], leaders[i, 0])
-                found.append((np.full(len(rows), query), index.ids[rows], scores * UNIT))
-            if found:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(column)) for column in zip(*found)], ["query_id", "doc_id", "score"]
-                )
+                ids = index.ids[rows]
+                if found[i]:
+                    ids, scores = np.concatenate([found[i][0], ids]), np.concatenate([found[i][1], scores])
+                if len(ids) >= best:
+                    top = np.lexsort((ids, -scores))[:best]
+                    ids, scores = ids[top], scores[top]
+                    limits[i] = max(limit, scores[-1])
+                found[i] = ids, scores
+        some = [i for i, best_ones in enumerate(found) if best_ones]
+        if some:
+            ids, scores = (np.concatenate(column) for column in zip(*(found[i] for i in some)))
+            asked = np.repeat(queries.ids[some], [len(found[i][0]) for i in some])
+            yield pa.RecordBatch.from_arrays([pa.array(asked), pa.array(ids), pa.array(scores * UNIT)], ["query_id", "doc_id", "score"])
 
     return search
