@@ -200,6 +200,19 @@ def test_secrets_by_format_and_by_likelihood(spark):
     assert clean[0] == "[secret]' and an-ordinary-name-0-of-a-file"
 
 
+def test_short_secrets_are_scored_too(spark):
+    """Made-up passwords: three capitals, a sign and four digits."""
+
+    def password():
+        return "".join(RANDOM.choices("ABCDXYZ", k=3)) + "_" + "".join(RANDOM.choices("0123456789", k=4))
+
+    ordinary = [f"item{i} in version-{i}.{i % 7} of part{i}b" for i in range(300)]
+    documents = [*enumerate(ordinary), *((1000 + i, f"password: {password()}") for i in range(200)), (2000, f"it is {password()} now")]
+    got = {r["doc_id"]: r for r in leaked_secrets(table(spark, documents)).collect()}
+    assert got[2000]["spans"] == "assign:6:14" and got[2000]["n_assign"] == 0
+    assert not any(got[i]["spans"] for i in range(300))
+
+
 def test_token_lengths_match_greedy_cuts():
     pieces = {"a", "b", "c", "ab", "abc", "bcb", "a</w>", "b</w>", "cb</w>", "c</w>", "abcba</w>"}
 

@@ -17,11 +17,14 @@ class Automaton:
         self.counts: list[dict[str, int]] = [{}]
         self.next: list[dict[str, int]] = [{}]
 
-    def log_likelihood(self, symbols: str, alphabet: int) -> float:
-        """The natural logarithm of the probability of ``symbols``; what was never seen gets a small share."""
+    def log_likelihood(self, symbols: str, alphabet: int, ends: bool = True) -> float:
+        """The natural logarithm of the probability of ``symbols``; what was never seen gets a small share.
+
+        With ``ends`` it counts how likely strings end there, so that the length matters.
+        """
         state: int | None = 0
         total = 0.0
-        for symbol in symbols:
+        for symbol in [*symbols, END] if ends else symbols:
             counts = self.counts[state] if state is not None else {}
             seen = sum(counts.values())
             total += math.log((counts.get(symbol, 0) + 0.1) / (seen + 0.1 * (alphabet + 1)))

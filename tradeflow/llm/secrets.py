@@ -3,8 +3,9 @@
 Assignments to names such as ``password``, access key ids and long hexadecimal
 strings are found by their format.  From these labelled credentials a
 probabilistic automaton per kind learns how they are written, and another learns
-ordinary long strings.  Every other long string with letters and digits is then
-scored by how much likelier a credential's automaton makes it.
+ordinary strings.  Every other string with letters and digits is then scored by how
+much likelier a credential's automaton makes it.  Strings of digits or letters alone
+are left to the formats: they are card numbers and words.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ ORDINARY = 3
 TRAINING_STRINGS = 1000
 """Each automaton learns from so many different strings at most, chosen by their hash."""
 LEAST_STRINGS = 20
-LEAST_LENGTH, MOST_SYMBOLS = 16, 64
+LEAST_LENGTH, LONG, MOST_SYMBOLS = 6, 16, 64
 SCORE_PER_SYMBOL = 0.5
 """A credential is at least e^0.5 times likelier per character than an ordinary string."""
 
@@ -38,7 +39,12 @@ _ASSIGN = re.compile(
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]++")
 _HEX = re.compile(r"[0-9a-f]{24,}+")
-_LONG = re.compile(rf"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{{{LEAST_LENGTH},}}+")
+_SIGNS = "+/_.=-"
+# Strings of any length that a credential may have, if they mix letters and digits, and other long strings.
+_STRING = re.compile(
+    rf"(?<![A-Za-z0-9{_SIGNS}])(?:(?=[A-Za-z{_SIGNS}]*+[0-9])(?=[0-9{_SIGNS}]*+[A-Za-z])[A-Za-z0-9{_SIGNS}]{{{LEAST_LENGTH},}}+"
+    rf"|[A-Za-z0-9{_SIGNS}]{{{LONG},}}+)"
+)
 # Digits, letters up to f and other letters, by case; signs stand for themselves.
 _SYMBOLS = str.maketrans(
     "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", "9" * 10 + "a" * 6 + "z" * 20 + "A" * 6 + "Z" * 20
@@ -83,7 +89,7 @@ def without_secrets(documents: DataFrame) -> DataFrame:
 def redacted(text: str, machines: dict[int, Automaton]) -> str:
     base, _ = fixed_formats(text)
     spans = [(start, end) for _, start, end in base]
-    spans += [m.span() for m in outside(_LONG.finditer(text), spans) if likeliest(m[0], machines) is not None]
+    spans += [m.span() for m in outside(_STRING.finditer(text), spans) if likeliest(m[0], machines) is not None]
     parts, end = [], 0
     for start, stop in sorted(spans):
         if start >= end:
@@ -93,7 +99,7 @@ def redacted(text: str, machines: dict[int, Automaton]) -> str:
 
 
 def _scanned(documents: DataFrame) -> DataFrame:
-    """The finds by format and all long strings of each text."""
+    """The finds by format and the other strings to score of each text."""
     return stored(
         documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
             _scan,
@@ -128,7 +134,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             base, examples = fixed_formats(text)
             bases.append([dict(zip(("kind", "start", "end"), span)) for span in base])
             taken = [(start, end) for _, start, end in base]
-            others = [(ORDINARY, m.start(), m[0]) for m in outside(_LONG.finditer(text), taken)]
+            others = [(ORDINARY, m.start(), m[0]) for m in outside(_STRING.finditer(text), taken)]
             strings.append([dict(zip(("kind", "start", "string"), item)) for item in examples + others])
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(bases, base_type), pa.array(strings, string_type)],
@@ -154,7 +160,8 @@ def likeliest(string: str, machines: dict[int, Automaton]) -> int | None:
     if string.isalpha() or not any(map(str.isdigit, string)) or not any(map(str.isalpha, string)):
         return None
     symbols = string.translate(_SYMBOLS)
-    scores = {kind: machine.log_likelihood(symbols, _ALPHABET) for kind, machine in machines.items()}
+    ends = len(symbols) < MOST_SYMBOLS  # where examples are cut
+    scores = {kind: machine.log_likelihood(symbols, _ALPHABET, ends) for kind, machine in machines.items()}
     least = scores.pop(ORDINARY) + SCORE_PER_SYMBOL * len(symbols)
     best = max(scores, key=lambda kind: (scores[kind], kind), default=None)
     return best if best is not None and scores[best] >= least else None
