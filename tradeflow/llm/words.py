@@ -90,6 +90,8 @@ def texts_of(column: pa.Array) -> Iterator[Texts]:
         limits = offsets[first : last + 1] - offsets[first]
         yield _split(slice(first, last), data[offsets[first] : offsets[last]], limits)
         first = last
+    # Workers live on between tasks; memory that Arrow keeps for itself would add up on an executor.
+    pa.default_memory_pool().release_unused()
 
 
 def _split(rows: slice, data: np.ndarray, limits: np.ndarray) -> Texts:
