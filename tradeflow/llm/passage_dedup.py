@@ -60,8 +60,10 @@ def without_repeated_passages(documents: DataFrame) -> DataFrame:
     documents = documents.join(few(stored(copies, "passage-copies")), "doc_id", "left_anti")
     anchors = documents.mapInArrow(_anchors, "anchor long, doc_id long, position int")
     common = anchors.groupBy("anchor").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
+    # Joins with written tables can be split where a passage is very frequent; joins with aggregates can't.
+    common = stored(common.where("least != most").select("anchor"), "passage-anchors")
     places = (
-        anchors.join(common.where("least != most").select("anchor"), "anchor")
+        anchors.join(common, "anchor")
         .groupBy("doc_id")
         .agg(F.collect_list("position").alias("positions"))
     )
@@ -69,7 +71,8 @@ def without_repeated_passages(documents: DataFrame) -> DataFrame:
     suspects = stored(suspects, "passage-suspects")
 
     runs = stored(suspects.mapInArrow(_runs, "run long, doc_id long, text_key long, start int"), "passage-runs")
-    earliest = runs.groupBy("run").agg(F.min("doc_id").alias("earliest"))
+    earliest = runs.groupBy("run").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
+    earliest = stored(earliest.where("earliest < latest").drop("latest"), "passage-earliest")
     repeated = (
         runs.join(earliest, "run")
         .where("earliest < doc_id")
