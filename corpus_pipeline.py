@@ -30,8 +30,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group with nearly the same text, and one of equal rows."""
-    copies = stored(near_duplicates(docs, SIMILARITY_PERCENT).where("not kept").select("doc_id").distinct(), "near-copies")
-    kept = docs.join(copies, "doc_id", "left_anti")
+    copies = near_duplicates(docs, SIMILARITY_PERCENT).where("not kept").select(F.col("doc_id").alias("copy_id"), "text_key")
+    copies = stored(copies.distinct(), "near-copies")
+    same = (docs["doc_id"] == copies["copy_id"]) & (F.xxhash64(docs["text"].cast("string")) == copies["text_key"])
+    kept = docs.join(copies, same, "left_anti")
     return kept.dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 

@@ -47,7 +47,7 @@ _OFFSETS = _RANDOM.integers(0, 1 << 32, MINIMA, dtype=np.uint32)
 _ROWS_AT_ONCE = 1024
 
 SKETCH = (
-    "doc_id long, n_shingles long, set_key binary, buckets array<long>, signature array<long>"
+    "doc_id long, text_key long, n_shingles long, set_key binary, buckets array<long>, signature array<long>"
 )
 
 
@@ -73,69 +73,73 @@ def near_duplicates(documents: DataFrame, percent: int = SIMILARITY_PERCENT) ->
       single shingle; a null text or one without words has none;
     * ``component_id``, the smallest doc_id reachable over links.  Documents
       without shingles are linked with nothing;
-    * ``kept``, true for the document that gives its component the name.
+    * ``kept``, true for the document that gives its component the name;
+    * ``text_key``, Spark's ``xxhash64`` of the text, which tells rows of one doc_id apart.
 
-    Rows without a doc_id are left out.  Other columns are ignored.
+    Where rows share a doc_id, each is judged by its own text.  Rows without a doc_id
+    are left out.  Other columns are ignored.
     """
     if not LEAST_PERCENT <= percent <= 99:
         raise ValueError(f"percent must be from {LEAST_PERCENT} to 99, not {percent}")
     documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where(
         "doc_id is not null"
     )
+    documents = documents.withColumn("text_key", F.xxhash64("text"))
     sketches = stored(documents.mapInArrow(_sketches(band_count(percent)), SKETCH), "near-sketches")
     classes = stored(
         sketches.where("n_shingles > 0")
         .groupBy("set_key")
-        .agg(F.min(F.struct("doc_id", "n_shingles", "buckets", "signature")).alias("first"))
-        .select("set_key", "first.*"),
+        .agg(F.min(F.struct("doc_id", "text_key", "n_shingles", "buckets", "signature")).alias("first"))
+        .select("set_key", "first.*", F.monotonically_increasing_id().alias("node")),
         "near-classes",
     )
-    links = _links(classes, documents, percent)
-    names = components(links)
+    names = components(_links(classes, documents, percent))
+    least = names.join(classes.select("node", "doc_id"), "node").groupBy("component").agg(F.min("doc_id").alias("least"))
+    names = names.join(stored(least, "near-components"), "component").select("node", "least")
     classes = (
-        classes.select("set_key", F.col("doc_id").alias("node"))
+        classes.select("set_key", "node", "doc_id")
         .join(names, "node", "left")
-        .select("set_key", F.coalesce("component", "node").alias("component"))
+        .select("set_key", F.coalesce("least", "doc_id").alias("component"))
     )
     return (
-        sketches.select("doc_id", "n_shingles", "set_key")
+        sketches.select("doc_id", "text_key", "n_shingles", "set_key")
         .join(classes, "set_key", "left")
-        .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
-        .withColumn("kept", F.col("doc_id") == F.col("component_id"))
+        .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"), "text_key")
+        .select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"), "text_key")
     )
 
 
 def _links(classes: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that connect whatever is linked; within a component some may be left out."""
-    members = classes.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
+    """Links (a, b) between nodes that connect whatever is linked; within a component some may be left out."""
+    members = classes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
     crowded = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = stored(members.join(crowded, "bucket"), "near-members")
 
-    sets = documents.join(few(members.select("doc_id").distinct()), "doc_id", "left_semi")
-    sets = stored(
-        sets.mapInArrow(_sets, "doc_id long, shingles binary").dropDuplicates(["doc_id"]), "near-sets"
-    )
-    company = members.groupBy("doc_id").agg(F.sum("size").alias("company"))
+    # Each node's text is that of the row that stands for it, which its doc_id and text_key tell.
+    crowd = classes.join(members.select("node").distinct(), "node").select("node", "doc_id", "text_key")
+    sets = documents.join(few(stored(crowd, "near-crowd")), ["doc_id", "text_key"])
+    sets = stored(sets.select("node", "text").mapInArrow(_sets, "node long, shingles binary").dropDuplicates(["node"]), "near-sets")
+    company = members.groupBy("node").agg(F.sum("size").alias("company"))
     leaders = (
-        members.join(company, "doc_id")
+        members.join(company, "node")
         .groupBy("bucket")
-        .agg(F.max(F.struct("company", -F.col("doc_id"), "doc_id")).alias("top"))
-        .select("bucket", F.col("top.doc_id").alias("leader"))
+        .agg(F.max(F.struct("company", -F.col("node"), "node")).alias("top"))
+        .select("bucket", F.col("top.node").alias("leader"))
     )
     members = stored(members.join(leaders, "bucket"), "near-led")
-    led = members.where("doc_id != leader").select(F.col("doc_id").alias("a"), F.col("leader").alias("b"))
+    led = members.where("node != leader").select(F.col("node").alias("a"), F.col("leader").alias("b"))
     led = stored(_compared(led.distinct(), sets, percent), "near-leader-pairs")
     links = led.where("linked").select("a", "b")
 
     names = components(links)
     members = (
-        members.join(names.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .join(led.select(F.col("a").alias("doc_id"), F.col("b").alias("leader"), "common"), ["doc_id", "leader"], "left")
+        members.join(names, "node", "left")
+        .join(led.select(F.col("a").alias("node"), F.col("b").alias("leader"), "common"), ["node", "leader"], "left")
         .select(
             "bucket",
-            "doc_id",
+            "node",
             "n_shingles",
-            F.coalesce("component", "doc_id").alias("component"),
+            F.coalesce("component", "node").alias("component"),
             F.coalesce("common", "n_shingles").alias("common"),
         )
     )
@@ -143,7 +147,7 @@ def _links(classes: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
         F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("size")
     )
     members = members.join(mixed.where("least != most and size > 2").select("bucket"), "bucket")
-    members = stored(members.join(classes.select("doc_id", "buckets", "signature"), "doc_id"), "near-open")
+    members = stored(members.join(classes.select("node", "buckets", "signature"), "node"), "near-open")
     rest = stored(_compared(_open_pairs(members, percent), sets, percent), "near-open-pairs")
     return links.union(rest.where("linked").select("a", "b"))
 
@@ -162,12 +166,12 @@ def _open_pairs(members: DataFrame, percent: int) -> DataFrame:
     return a.join(
         b,
         (F.col("a.bucket") == F.col("b.bucket"))
-        & (F.col("a.doc_id") < F.col("b.doc_id"))
+        & (F.col("a.node") < F.col("b.node"))
         & (F.col("a.component") != F.col("b.component"))
         & (most_common >= least_common)
         & (estimate(F.col("a.signature"), F.col("b.signature")) >= least_estimate(percent))
         & (F.array_intersect("a.buckets", "b.buckets")[0] == F.col("a.bucket")),
-    ).select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
+    ).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
 
 
 def estimate(a: Column, b: Column) -> Column:
@@ -189,8 +193,8 @@ def estimate(a: Column, b: Column) -> Column:
 
 def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Count what the full sets of each pair (a, b) have in common."""
-    first = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("first"))
-    second = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("second"))
+    first = sets.select(F.col("node").alias("a"), F.col("shingles").alias("first"))
+    second = sets.select(F.col("node").alias("b"), F.col("shingles").alias("second"))
     return (
         pairs.join(first, "a").join(second, "b").select("a", "b", "first", "second")
         .mapInArrow(_overlaps(percent), "a long, b long, common long, linked boolean")
@@ -259,12 +263,13 @@ def _sketches(bands: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id").slice(texts.rows.start, len(sizes)),
+                        batch.column("text_key").slice(texts.rows.start, len(sizes)),
                         pa.array(sizes, pa.int64()),
                         pa.array(keys, pa.binary()),
                         _lists(buckets.view(np.int64)),
                         _lists(packed),
                     ],
-                    ["doc_id", "n_shingles", "set_key", "buckets", "signature"],
+                    ["doc_id", "text_key", "n_shingles", "set_key", "buckets", "signature"],
                 )
 
     return sketch
@@ -286,5 +291,5 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for texts in texts_of(batch.column("text")):
             sets = [shingles.tobytes() for shingles in _shingle_sets(texts)]
-            ids = batch.column("doc_id").slice(texts.rows.start, len(sets))
-            yield pa.RecordBatch.from_arrays([ids, pa.array(sets, pa.binary())], ["doc_id", "shingles"])
+            nodes = batch.column("node").slice(texts.rows.start, len(sets))
+            yield pa.RecordBatch.from_arrays([nodes, pa.array(sets, pa.binary())], ["node", "shingles"])
