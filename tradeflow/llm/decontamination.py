@@ -41,13 +41,13 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``first_word`` (the window's place in the document, from 0) and ``n_words``,
     less than the item's where the document begins or ends within it.
 
-    Null and empty texts hold nothing.  Items of fewer than five words are too
-    common to tell a leak from chance and are left out, as are rows without an
-    id.  Other columns are ignored.
+    An item of one to four words is a single shingle, so that only the same words in
+    the same order count as a leak.  Null and empty texts, and items without words,
+    match nothing.  Rows without an id are left out.  Other columns are ignored.
     """
     items = benchmark.select("item_id", _words(F.col("text")).alias("words"))
-    items = items.where(f"item_id is not null and size(words) >= {SHINGLE_WORDS}").withColumn(
-        "shingles", _shingles(F.col("words"))
+    items = items.where("item_id is not null and size(words) > 0").withColumn(
+        "shingles", _shingles(F.col("words"), _shingle_size(F.size("words")))
     )
     items = stored(items.select("item_id", F.size("words").alias("n_words"), "shingles", _simhash(F.col("words")).alias("print")).distinct(), "benchmark-items")
     places = stored(_places(documents, items), "benchmark-places")
@@ -73,7 +73,7 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
             "first_word",
             "item_words",
             F.size("words").alias("n_words"),
-            _shingles(F.col("words")).alias("found"),
+            _shingles(F.col("words"), _shingle_size(F.col("item_words"))).alias("found"),
             _simhash(F.col("words")).alias("found_print"),
         )
     )
@@ -101,14 +101,19 @@ def _hashes(words: Column) -> Column:
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
-def _shingles(words: Column) -> Column:
-    """A hash of every five consecutive words."""
+def _shingle_size(item_words: Column) -> Column:
+    """How many words make a shingle of an item."""
+    return F.least(item_words, F.lit(SHINGLE_WORDS))
+
+
+def _shingles(words: Column, size: Column | int = SHINGLE_WORDS) -> Column:
+    """A hash of every ``size`` consecutive words."""
 
     def hashed(words: Column) -> Column:
-        starts = F.when(
-            F.size(words) >= SHINGLE_WORDS, F.sequence(F.lit(1), F.size(words) - SHINGLE_WORDS + 1)
-        ).otherwise(F.array().cast("array<int>"))
-        return F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, SHINGLE_WORDS)))
+        starts = F.when(F.size(words) >= size, F.sequence(F.lit(1), F.size(words) - size + 1)).otherwise(
+            F.array().cast("array<int>")
+        )
+        return F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, size)))
 
     return _with(_hashes(words), hashed)
 
@@ -133,8 +138,16 @@ def _places(documents: DataFrame, items: DataFrame) -> DataFrame:
     words before it and another has as many more at its end.
     """
     wanted = items.select(F.col("n_words").alias("item_words"), F.posexplode("shingles").alias("offset", "shingle")).distinct()
+    wanted = stored(wanted, "benchmark-shingles")
     words = documents.where("doc_id is not null").select("doc_id", _words(F.col("text")).alias("words"))
-    held = words.select("doc_id", F.posexplode(_shingles(F.col("words"))).alias("position", "shingle"))
+    short = wanted.where(f"item_words < {SHINGLE_WORDS}").select("item_words").distinct().collect()
+    held = reduce(
+        DataFrame.union,
+        (
+            words.select("doc_id", F.posexplode(_shingles(F.col("words"), size)).alias("position", "shingle"))
+            for size in [SHINGLE_WORDS, *(row["item_words"] for row in short)]
+        ),
+    )
     start = F.col("position") - F.col("offset")
 
     def window(size: Column) -> Column:
@@ -142,7 +155,7 @@ def _places(documents: DataFrame, items: DataFrame) -> DataFrame:
 
     whole, rest = F.col("item_words"), F.col("item_words") + F.least(start, F.lit(0))
     return (
-        held.join(few(stored(wanted, "benchmark-shingles")), "shingle")
+        held.join(few(wanted), "shingle")
         .select("doc_id", F.explode(F.array_distinct(F.array(window(whole), window(rest)))).alias("window"))
         .groupBy("doc_id")
         .agg(F.collect_set("window").alias("windows"))
