@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeflow.llm.stored import stored
@@ -77,7 +77,7 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
         .limit(TRAINING_ROWS)
     )
     labelled = stored(documents.join(F.broadcast(chosen), "doc_id"), "toxicity-labelled")
-    measured = _measured(_word_list(labelled))
+    measured = _measured(_word_list(labelled.where(_learned_from())))
     training = stored(
         measured(labelled).join(labelled.select("doc_id", "label").distinct(), "doc_id"), "toxicity-training"
     )
@@ -91,11 +91,17 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _model(training: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """Fit the trees on three quarters of the rows, and the calibration on all of them."""
-    training = training.withColumn("features", array_to_vector("values"))
-    share = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(4))
+    """Fit the trees on three quarters of the rows, and the calibration on the quarter that they haven't seen.
+
+    Where either part has labels of one kind only, all rows serve for both.
+    """
+    parts = training.groupBy(_learned_from().alias("learned_from")).agg(F.countDistinct("label").alias("kinds"))
+    if parts.where("kinds = 2").count() == 2:
+        unseen, training = training.where(~_learned_from()), training.where(_learned_from())
+    else:
+        unseen = training
     trees = GBTClassifier(maxIter=20, maxDepth=3, stepSize=0.2, minInstancesPerNode=3, seed=1).fit(
-        training.where(share > 0).coalesce(1)
+        training.withColumn("features", array_to_vector("values")).coalesce(1)
     )
 
     def raw(rows: DataFrame) -> DataFrame:
@@ -103,11 +109,16 @@ def _model(training: DataFrame) -> Callable[[DataFrame], DataFrame]:
         return rows.withColumn("raw", vector_to_array("probability")[1])
 
     curve = IsotonicRegression(featuresCol="raw", labelCol="label", predictionCol="score").fit(
-        raw(training.drop("features")).select("raw", "label")
+        raw(unseen).select("raw", "label")
     )
     return lambda rows: curve.transform(raw(rows))
 
 
+def _learned_from() -> Column:
+    """Whether words and trees are learned from a labelled document; the others calibrate the scores."""
+    return F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(4)) > 0
+
+
 def _word_list(labelled: DataFrame) -> frozenset[str]:
     """The insults, and stems with a closing hyphen that stand out in toxic documents.
 
