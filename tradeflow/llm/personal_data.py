@@ -12,6 +12,7 @@ number with a wrong check digit or without its country code.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -29,8 +30,9 @@ ROUNDS = 2
 LEAST_SEEDS = 5
 """A pattern needs so many different identifiers of a kind around it."""
 CONFIDENCE = 0.8
+IDENTIFIER = "<identifier>"
+"""Stands for a neighbouring identifier in a pattern."""
 CONTEXT_WORDS = 2
-_CONTEXT_CHARACTERS = 80
 
 # No pattern starts within a run of its own first characters, so that long runs take linear time.
 _LOCAL = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-"
@@ -189,17 +191,27 @@ def _mentions(text: str, base: list[Span]) -> list[dict]:
         kinds = (12 <= digits <= 19) << CARD | (digits <= 15) << PHONE | (match[0].count(".") == 3) << IP
         if kinds:
             found.append((kinds, -1, *match.span()))
-    return [
-        {"kinds": kinds, "known": known, "start": start, "end": end,
-         "instance": _hash(text[start:end]), "patterns": _patterns(text, start, end)}
-        for kinds, known, start, end in found
-    ]
-
-
-def _patterns(text: str, start: int, end: int) -> list[int]:
-    before = text[max(0, start - _CONTEXT_CHARACTERS) : start].lower().split()[-CONTEXT_WORDS:]
-    after = text[end : end + _CONTEXT_CHARACTERS].lower().split()[:CONTEXT_WORDS]
-    return [_hash(" ".join(words)) for words in ([*before, "_"], ["_", *after]) if len(words) > CONTEXT_WORDS]
+    starts, ends = sorted(mention[2] for mention in found), sorted(mention[3] for mention in found)
+    mentions = []
+    for kinds, known, start, end in found:
+        # The context ends at the next identifier on either side, so that no part of a text is read over and over.
+        last, following = bisect_right(ends, start), bisect_left(starts, end)
+        before = text[ends[last - 1] if last else 0 : start].rsplit(None, CONTEXT_WORDS)[-CONTEXT_WORDS:]
+        after = text[end : starts[following] if following < len(starts) else None].split(None, CONTEXT_WORDS)[:CONTEXT_WORDS]
+        if last and len(before) < CONTEXT_WORDS:
+            before = [IDENTIFIER, *before]
+        if following < len(starts) and len(after) < CONTEXT_WORDS:
+            after = [*after, IDENTIFIER]
+        patterns = [
+            _hash(" ".join(words).lower())
+            for words in ([*before, "_"], ["_", *after])
+            if len(words) > CONTEXT_WORDS
+        ]
+        mentions.append(
+            {"kinds": kinds, "known": known, "start": start, "end": end,
+             "instance": _hash(text[start:end]), "patterns": patterns}
+        )
+    return mentions
 
 
 def _hash(text: str) -> int:
