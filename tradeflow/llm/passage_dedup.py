@@ -47,7 +47,9 @@ def without_repeated_passages(documents: DataFrame) -> DataFrame:
         "doc_id is not null"
     )
     whole = stored(documents.mapInArrow(_whole, "doc_id long, n_words long, sha binary"), "passage-texts")
-    first = whole.where(f"n_words >= {RUN_WORDS}").groupBy("sha").agg(F.min("doc_id").alias("first_id"))
+    first = whole.where(f"n_words >= {RUN_WORDS}").groupBy("sha").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    # Joins with written tables can be split where a text or passage is very frequent; joins with aggregates can't.
+    first = stored(first.where("first_id < last_id").drop("last_id"), "passage-first-copies")
 
     # All of a copy is in the first document of its kind, so only that one is searched.
     copies = (
@@ -60,7 +62,6 @@ def without_repeated_passages(documents: DataFrame) -> DataFrame:
     documents = documents.join(few(stored(copies, "passage-copies")), "doc_id", "left_anti")
     anchors = documents.mapInArrow(_anchors, "anchor long, doc_id long, position int")
     common = anchors.groupBy("anchor").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
-    # Joins with written tables can be split where a passage is very frequent; joins with aggregates can't.
     common = stored(common.where("least != most").select("anchor"), "passage-anchors")
     places = (
         anchors.join(common, "anchor")
