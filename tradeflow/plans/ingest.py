@@ -33,7 +33,7 @@ from tradeflow.sources.sheets import (
     trade_sheets,
     year_columns,
 )
-from tradeflow.workspace import new_job_dir
+from tradeflow.workspace import new_job_dir, open_partitions
 
 LONG_TABLE_COLUMNS = [
     "flow", "source_file", "sheet_row", "year", "reporter", "partner",
@@ -60,7 +60,8 @@ def strict_sheets(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 def to_long_table(wide: DataFrame) -> DataFrame:
     """Wide sheet rows to long-table rows, one per distinct sheet row and year."""
-    return long_rows(dedupe_copies(wide), LONG_KEYS).select(*LONG_TABLE_COLUMNS)
+    # Hardly any rows are copies, so looking for them before the shuffle would only sort the rows twice.
+    return long_rows(dedupe_copies(wide.repartition("source_file", "sheet_row")), LONG_KEYS).select(*LONG_TABLE_COLUMNS)
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -89,14 +90,8 @@ def load_long_table(spark: SparkSession, wide: DataFrame, table_dir: str) -> str
         done = loaded.select("flow", "source_file").distinct()
         wide = wide.join(done, ["flow", "source_file"], "left_anti")
     rows = to_long_table(wide).withColumn("load_id", F.lit(load_id))
-    (
-        # Sorted by the partition columns first, so the writer adds no sort of
-        # its own; file-ordered rows give tight row-group statistics.
-        rows.sortWithinPartitions("flow", "year", "source_file", "sheet_row")
-        .write.mode("append")
-        .partitionBy("flow", "year")
-        .parquet(f"{table_dir}/rows")
-    )
+    with open_partitions(spark, len(FLOWS) * len(year_columns(wide))):
+        rows.write.mode("append").partitionBy("flow", "year").parquet(f"{table_dir}/rows")
     files = (
         wide.select("flow", "source_file").distinct()
         .withColumn("load_id", F.lit(load_id))
