@@ -21,7 +21,7 @@ def plans_of(spark, job, folder):
     return [re.split(r"\n\n\n", text.split("== Initial Plan ==")[-1])[0] for text in texts]
 
 
-@pytest.mark.parametrize("job", ["ingest_trade_workbooks"])
+@pytest.mark.parametrize("job", ["ingest_trade_workbooks", "stream_trade_workbooks"])
 def test_long_rows_are_written_unsorted(spark, scratch, job):
     plans = plans_of(spark, job, write_sheets(spark, scratch))
     writes = [plan for plan in plans if "WriteFiles" in plan and "Generate" in plan]

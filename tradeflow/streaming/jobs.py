@@ -28,13 +28,16 @@ from tradeflow.plans.ingest import LONG_KEYS, LONG_TABLE_COLUMNS, LONG_TABLE_SCH
 from tradeflow.plans.revisions import DEFAULT_BUCKETS, merge_into_current, read_current
 from tradeflow.sources.sheets import (
     EXPORT,
+    FLOWS,
     IMPORT,
     SheetSpec,
     landed_schema,
     normalize_sheet,
     sheet_schema,
     with_absent_marked,
+    year_columns,
 )
+from tradeflow.workspace import open_partitions
 
 TOTALS_SCHEMA = "flow string, reporter string, year int, total decimal(30,2)"
 
@@ -122,10 +125,8 @@ def start_trade_ingest(spark: SparkSession, exports: Landing, imports: Landing,
             written = written.where((F.col("batch_id") < batch_id) & F.col("published_at").between(first, last))
             new = batch.dropDuplicates(row).join(written.select(*row).distinct(), row, "left_anti")
             out = long_rows(new, LONG_KEYS).select(*LONG_TABLE_COLUMNS, F.lit(batch_id).alias("batch_id"))
-            _overwrite_partitions(
-                out.sortWithinPartitions("flow", "year", "batch_id", "source_file", "sheet_row"),
-                table_dir, "flow", "year", "batch_id",
-            )
+            with open_partitions(batch.sparkSession, len(FLOWS) * len(year_columns(batch))):
+                _overwrite_partitions(out, table_dir, "flow", "year", "batch_id")
         finally:
             batch.unpersist()
 
