@@ -21,6 +21,16 @@ def plans_of(spark, job, folder):
     return [re.split(r"\n\n\n", text.split("== Initial Plan ==")[-1])[0] for text in texts]
 
 
+@pytest.mark.parametrize("job, shuffles", [
+    ("stream_upsert_revisions", 1),
+])
+def test_no_step_shuffles_more_than_needed(spark, scratch, job, shuffles):
+    plans = plans_of(spark, job, write_sheets(spark, scratch))
+    # Reports are planned with their reading steps; a job's largest step is its write.
+    steps = [plan for plan in plans if "WriteFiles" in plan] or plans
+    assert max(len(re.findall(r"[-+:] Exchange \(", plan)) for plan in steps) == shuffles
+
+
 @pytest.mark.parametrize("job", ["ingest_trade_workbooks", "stream_trade_workbooks"])
 def test_long_rows_are_written_unsorted(spark, scratch, job):
     plans = plans_of(spark, job, write_sheets(spark, scratch))

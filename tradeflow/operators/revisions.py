@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tradeflow.functions.text import strip_space
@@ -20,6 +20,80 @@ from tradeflow.sources.sheets import holds, year_columns
 MERGE_KEY = ["flow", "reporter", "partner", "product_code"]
 
 
+def _newest_first(key: Sequence[str], *then: str) -> WindowSpec:
+    """The rows of each ``key`` by file, newest first.
+
+    The key's last column differs most, so comparing it first makes sorting faster.
+    """
+    return Window.partitionBy(*reversed(key)).orderBy(F.desc("published_at"), F.desc("source_file"), *then)
+
+
+def without_copies(rows: DataFrame, key: Sequence[str] = MERGE_KEY) -> DataFrame:
+    """Keep one of each set of copies of a sheet row, and leave the rows sorted by ``key`` and file.
+
+    Copies share their key, so they are found next to each other.  What follows by
+    ``key`` needs no shuffle of its own.
+    """
+    row = F.struct("source_file", "sheet_row")
+    before = F.lag(row).over(_newest_first(key, "sheet_row"))
+    return rows.withColumn("copy", before.eqNullSafe(row)).where("not copy").drop("copy")
+
+
+def counting_years(rows: DataFrame, key: Sequence[str] = MERGE_KEY) -> DataFrame:
+    """Keep of each row the years for which its file is the newest one that holds the ``key``.
+
+    ``rows`` are wide.  Rows left without a year are dropped.
+    """
+    files = _newest_first(key)
+    same_file = files.rangeBetween(Window.currentRow, Window.currentRow)
+    # What newer files hold is what all rows up to the one before a file's first hold.
+    rows = rows.withColumn("up_to_here", F.bit_or("held").over(files))
+    rows = rows.withColumn("before", F.coalesce(F.lag("up_to_here").over(files), F.lit(0).cast("long")))
+    taken = F.bit_and("before").over(same_file)
+    left = rows.withColumn("held", F.col("held").bitwiseAND(F.bitwise_not(taken))).where("held != 0")
+    return left.drop("up_to_here", "before").withColumns({c: F.when(holds(y), F.col(c)) for y, c in year_columns(rows)})
+
+
+def latest_file_rows(wide: DataFrame, key: Sequence[str] = MERGE_KEY) -> DataFrame:
+    """The sheet rows of the latest file that holds the key and year; other years of a row are blank.
+
+    Labels are taken as they stand.  The rows are shuffled once, by ``key``.
+    """
+    return counting_years(without_copies(wide, key), key)
+
+
+def merged_sheet_rows(rows: DataFrame, key: Sequence[str] = MERGE_KEY) -> DataFrame:
+    """The sheet rows that still count, of old and new ones together; copies are dropped.
+
+    What an earlier merge dropped can't count again, since the file that replaced it stays.
+    ``alone`` says that a row is the only one that its file has for the key.
+    """
+    rows = without_copies(rows.withColumn("partner", strip_space("partner")), key)
+    same_file = _newest_first(key).rangeBetween(Window.currentRow, Window.currentRow)
+    return counting_years(rows.withColumn("alone", F.count(F.lit(1)).over(same_file) == 1), key)
+
+
+def file_sums(merged: DataFrame) -> DataFrame:
+    """Per merge key and file, the yearly sums of rows from :func:`merged_sheet_rows`.
+
+    Only rows that aren't alone are shuffled to be added up.
+    """
+    keys = [*MERGE_KEY, "source_file", "published_at"]
+    if "alone" not in merged.columns:  # tables written before rows were marked
+        return sum_years(merged, keys)
+    alone = F.coalesce("alone", F.lit(False))
+    single = merged.where(alone).select(*keys, "held", *[c for _, c in year_columns(merged)])
+    return sum_years(merged.where(~alone), keys).unionByName(single, allowMissingColumns=True)
+
+
+def revised_file_values(wide: DataFrame) -> DataFrame:
+    """Per merge key that several files hold, and file: the file's yearly sums (NULL when all blank)."""
+    rows = without_copies(wide.withColumn("partner", strip_space("partner")))
+    file, holders = F.struct("published_at", "source_file"), Window.partitionBy(*reversed(MERGE_KEY))
+    rows = rows.withColumn("revised", F.min(file).over(holders) != F.max(file).over(holders)).where("revised")
+    return sum_years(rows, [*MERGE_KEY, "source_file", "published_at"])
+
+
 def file_values(wide: DataFrame) -> DataFrame:
     """Per merge key and file: the file's yearly sums (NULL when all blank).
 
@@ -30,20 +104,6 @@ def file_values(wide: DataFrame) -> DataFrame:
     return sum_years(rows, [*MERGE_KEY, "source_file", "published_at"])
 
 
-def counting_years(rows: DataFrame) -> DataFrame:
-    """Keep of each row the years for which its file is the newest one that holds the key.
-
-    ``rows`` are wide and have one row or more per key and file.  Rows left without a
-    year are dropped.  A key's window spans the files that hold the key.
-    """
-    files = Window.partitionBy(*MERGE_KEY).orderBy(F.desc("published_at"), F.desc("source_file"))
-    newer = Window.partitionBy(*MERGE_KEY).orderBy("file_rank").rangeBetween(Window.unboundedPreceding, -1)
-    taken = F.coalesce(F.bit_or("held").over(newer), F.lit(0).cast("long"))
-    ranked = rows.withColumn("file_rank", F.dense_rank().over(files))
-    left = ranked.withColumn("held", F.col("held").bitwiseAND(F.bitwise_not(taken))).where("held != 0").drop("file_rank")
-    return left.withColumns({c: F.when(holds(y), F.col(c)) for y, c in year_columns(rows)})
-
-
 def latest_file_sums(wide: DataFrame, detail: Sequence[str] = ()) -> DataFrame:
     """Per merge key and ``detail``, the yearly sums in the latest file that holds the key and year.
 
@@ -53,15 +113,6 @@ def latest_file_sums(wide: DataFrame, detail: Sequence[str] = ()) -> DataFrame:
     return counting_years(sum_years(dedupe_copies(wide), [*MERGE_KEY, *detail, "source_file", "published_at"]))
 
 
-def merged_sheet_rows(rows: DataFrame) -> DataFrame:
-    """The sheet rows that still count, of old and new ones together; copies are dropped.
-
-    What an earlier merge dropped can't count again, since the file that replaced it stays.
-    """
-    rows = rows.withColumn("partner", strip_space("partner"))
-    return counting_years(rows.dropDuplicates([*MERGE_KEY, "source_file", "sheet_row"]))
-
-
 def current_rows(per_file: DataFrame) -> DataFrame:
     """One row per merge key and year with the value of the file that counts."""
     return explode_years(

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.functions.text import AGGREGATE_LABEL, strip_space
-from tradeflow.operators.aggregates import sum_years, yearly_totals
+from tradeflow.operators.aggregates import yearly_totals
 from tradeflow.operators.revisions import (
     MERGE_KEY,
     changed_values,
     counting_years,
     current_rows,
+    file_sums,
     file_values,
     merged_sheet_rows,
 )
@@ -43,7 +44,8 @@ def merge_into_current(
     """
     spark = sheets.sparkSession
     key = [strip_space("partner") if name == "partner" else F.col(name) for name in MERGE_KEY]
-    sheets = sheets.drop("product").withColumn("bucket", F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int"))
+    spread = F.xxhash64(*key)
+    sheets = sheets.drop("product").withColumn("bucket", F.pmod(spread, F.lit(buckets)).cast("int"))
     stored = latest_buckets(spark, table_dir, version)
     touched = {row["bucket"] for row in sheets.select("bucket").distinct().collect()}
     if not touched:
@@ -52,7 +54,10 @@ def merge_into_current(
         version = max(stored.values(), default=-1) + 1
     old = read_buckets(spark, table_dir, {bucket: stored[bucket] for bucket in touched & stored.keys()})
     rows = sheets if old is None else sheets.unionByName(old, allowMissingColumns=True)
-    write_buckets(merged_sheet_rows(rows), table_dir, version, touched)
+    # One shuffle serves both the merge, by key, and the files, by bucket.
+    rows = rows.withColumn("spread", spread).repartitionByRange("bucket", "spread")
+    merged = merged_sheet_rows(rows, [*MERGE_KEY, "spread", "bucket"]).drop("spread")
+    write_buckets(merged, table_dir, version, touched)
 
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -60,7 +65,7 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
     rows = read_buckets(spark, table_dir, latest_buckets(spark, table_dir))
     if rows is None:
         return spark.createDataFrame([], CURRENT_SCHEMA)
-    return current_rows(sum_years(rows, [*MERGE_KEY, "source_file", "published_at"]))
+    return current_rows(file_sums(rows))
 
 
 def upsert_revised_workbooks(

@@ -44,12 +44,11 @@ def read_buckets(spark: SparkSession, table_dir: str, buckets: dict[int, int]) -
 def write_buckets(rows: DataFrame, table_dir: str, version: int, buckets: Collection[int]) -> None:
     """Write ``rows``, which hold all that ``buckets`` have from now on, as update ``version``.
 
-    The column ``bucket`` says where a row belongs.  Writing the same version again
-    replaces what an earlier attempt left.
+    The column ``bucket`` says where a row belongs.  Each task writes a file for every
+    bucket that it has rows of, so ``rows`` should be partitioned by ranges of it.
+    Writing the same version again replaces what an earlier attempt left.
     """
     spark = rows.sparkSession
-    # Rebalancing gives small buckets one file each, and splits those too large for one task.
-    dealt = rows.hint("rebalance", F.col("bucket"))
-    dealt.write.mode("overwrite").partitionBy("bucket").parquet(f"{table_dir}/rows/version={version}")
+    rows.write.mode("overwrite").partitionBy("bucket").parquet(f"{table_dir}/rows/version={version}")
     written = spark.range(max(buckets) + 1).select(F.col("id").cast("int").alias("bucket")).where(F.col("bucket").isin(*buckets))
     written.coalesce(1).write.mode("overwrite").parquet(f"{table_dir}/updates/version={version}")
