@@ -24,6 +24,7 @@ def plans_of(spark, job, folder):
 @pytest.mark.parametrize("job, shuffles", [
     ("stream_upsert_revisions", 1),
     ("refresh_from_workbook_files", 1),
+    ("upsert_revised_workbooks", 1),
 ])
 def test_no_step_shuffles_more_than_needed(spark, scratch, job, shuffles):
     plans = plans_of(spark, job, write_sheets(spark, scratch))
