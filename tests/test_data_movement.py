@@ -25,6 +25,7 @@ def plans_of(spark, job, folder):
     ("stream_upsert_revisions", 1),
     ("refresh_from_workbook_files", 1),
     ("upsert_revised_workbooks", 1),
+    ("publish_dashboard_table", 2),
 ])
 def test_no_step_shuffles_more_than_needed(spark, scratch, job, shuffles):
     plans = plans_of(spark, job, write_sheets(spark, scratch))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tradeflow.functions.text import AGGREGATE_LABEL, strip_space
 from tradeflow.operators.aggregates import dedupe_copies, yearly_totals
-from tradeflow.operators.revisions import latest_file_sums
+from tradeflow.operators.revisions import latest_file_rows, latest_file_sums
 from tradeflow.plans.quality import faults
 from tradeflow.sources.sheets import trade_sheets, year_columns
 from tradeflow.workspace import new_job_dir
@@ -37,10 +37,10 @@ def publish_dashboard_table(spark: SparkSession, data_dir: str, out_dir: str | N
     dedupe_copies(checked.where("size(reasons) > 0")).write.parquet(f"{out_dir}/set_aside/{run}")
 
     sound = _by_country(checked.where("size(reasons) = 0")).withColumn("product", strip_space("product"))
-    sums = latest_file_sums(sound, ["product"])
+    counting = latest_file_rows(sound)
     panels = [("year", F.lit("")), ("product", F.col("product")), ("country", F.col("partner"))]
     items = F.inline(F.array(*[F.struct(F.lit(panel).alias("panel"), item.alias("item")) for panel, item in panels]))
-    rows = sums.select("flow", "reporter", items, "held", *[c for _, c in year_columns(sums)])
+    rows = counting.select("flow", "reporter", items, "held", *[c for _, c in year_columns(counting)])
     yearly_totals(rows, ["flow", "reporter", "panel", "item"]).write.parquet(f"{out_dir}/totals/{run}")
     schema = "flow string, reporter string, panel string, item string, year int, total decimal(30,2)"
     return spark.read.schema(schema).parquet(f"{out_dir}/totals/{run}").select(
