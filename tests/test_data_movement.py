@@ -26,6 +26,7 @@ def plans_of(spark, job, folder):
     ("refresh_from_workbook_files", 1),
     ("upsert_revised_workbooks", 1),
     ("publish_dashboard_table", 2),
+    ("export_specialisation", 7),
 ])
 def test_no_step_shuffles_more_than_needed(spark, scratch, job, shuffles):
     plans = plans_of(spark, job, write_sheets(spark, scratch))

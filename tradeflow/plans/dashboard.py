@@ -100,8 +100,8 @@ def export_specialisation(spark: SparkSession, data_dir: str) -> DataFrame:
     wide = trade_sheets(spark, data_dir, flows=("export",)).where(
         "reporter is not null and product_code is not null and product is not null"
     )
-    sums = latest_file_sums(_by_country(wide).withColumn("product", strip_space("product")), ["product"])
-    exports = yearly_totals(sums, ["reporter", "product"], "exports")
+    rows = latest_file_rows(_by_country(wide).withColumn("product", strip_space("product")))
+    exports = yearly_totals(rows, ["reporter", "product"], "exports")
     # One row per year.
     world = F.broadcast(exports.groupBy("year").agg(F.sum("exports").alias("world")))
     rows = exports.join(world, "year").select(
