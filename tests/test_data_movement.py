@@ -27,6 +27,7 @@ def plans_of(spark, job, folder):
     ("upsert_revised_workbooks", 1),
     ("publish_dashboard_table", 2),
     ("export_specialisation", 7),
+    ("revision_changes", 1),
 ])
 def test_no_step_shuffles_more_than_needed(spark, scratch, job, shuffles):
     plans = plans_of(spark, job, write_sheets(spark, scratch))

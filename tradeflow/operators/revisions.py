@@ -94,16 +94,6 @@ def revised_file_values(wide: DataFrame) -> DataFrame:
     return sum_years(rows, [*MERGE_KEY, "source_file", "published_at"])
 
 
-def file_values(wide: DataFrame) -> DataFrame:
-    """Per merge key and file: the file's yearly sums (NULL when all blank).
-
-    Copies of a sheet row count once.  Each step is partially aggregated before its
-    shuffle, so a file or key holding many rows never lands whole on one task.
-    """
-    rows = dedupe_copies(wide).withColumn("partner", strip_space("partner"))
-    return sum_years(rows, [*MERGE_KEY, "source_file", "published_at"])
-
-
 def latest_file_sums(wide: DataFrame, detail: Sequence[str] = ()) -> DataFrame:
     """Per merge key and ``detail``, the yearly sums in the latest file that holds the key and year.
 

@@ -12,11 +12,11 @@ from tradeflow.operators.aggregates import yearly_totals
 from tradeflow.operators.revisions import (
     MERGE_KEY,
     changed_values,
-    counting_years,
     current_rows,
     file_sums,
-    file_values,
+    latest_file_rows,
     merged_sheet_rows,
+    revised_file_values,
 )
 from tradeflow.sources.buckets import latest_buckets, read_buckets, write_buckets
 from tradeflow.sources.sheets import trade_sheets
@@ -107,7 +107,8 @@ def refresh_from_workbook_files(
 
 def current_total_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly flow totals per reporter after applying late revisions, without World keys."""
-    rows = counting_years(file_values(trade_sheets(spark, data_dir))).where(
+    wide = trade_sheets(spark, data_dir).withColumn("partner", strip_space("partner"))
+    rows = latest_file_rows(wide).where(
         ~F.coalesce(F.col("partner") == AGGREGATE_LABEL, F.lit(False))
     )
     return yearly_totals(rows, ["flow", "reporter"]).select("flow", "reporter", "year", "total")
@@ -115,8 +116,7 @@ def current_total_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revision_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values a later file changed against the previous file holding the same key and year."""
-    per_file = file_values(trade_sheets(spark, data_dir))
-    return changed_values(per_file).select(
+    return changed_values(revised_file_values(trade_sheets(spark, data_dir))).select(
         "flow", "reporter", "partner", "product_code", "year",
         "old_file", "new_file", "old_value", "new_value",
     )
