@@ -28,6 +28,7 @@ def plans_of(spark, job, folder):
     ("publish_dashboard_table", 2),
     ("export_specialisation", 7),
     ("revision_changes", 1),
+    ("fill_blanks_from_partners", 1),
 ])
 def test_no_step_shuffles_more_than_needed(spark, scratch, job, shuffles):
     plans = plans_of(spark, job, write_sheets(spark, scratch))

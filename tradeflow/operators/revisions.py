@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tradeflow.functions.text import strip_space
-from tradeflow.operators.aggregates import dedupe_copies, explode_years, sum_years
+from tradeflow.operators.aggregates import explode_years, sum_years
 from tradeflow.sources.sheets import holds, year_columns
 
 MERGE_KEY = ["flow", "reporter", "partner", "product_code"]
@@ -94,15 +94,6 @@ def revised_file_values(wide: DataFrame) -> DataFrame:
     return sum_years(rows, [*MERGE_KEY, "source_file", "published_at"])
 
 
-def latest_file_sums(wide: DataFrame, detail: Sequence[str] = ()) -> DataFrame:
-    """Per merge key and ``detail``, the yearly sums in the latest file that holds the key and year.
-
-    Rows are added up per file before files are ranked, so a key's window holds
-    one row for each file and detail.  ``partner`` is taken as it stands.
-    """
-    return counting_years(sum_years(dedupe_copies(wide), [*MERGE_KEY, *detail, "source_file", "published_at"]))
-
-
 def current_rows(per_file: DataFrame) -> DataFrame:
     """One row per merge key and year with the value of the file that counts."""
     return explode_years(

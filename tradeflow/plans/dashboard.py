@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradeflow.functions.text import AGGREGATE_LABEL, strip_space
-from tradeflow.operators.aggregates import dedupe_copies, yearly_totals
-from tradeflow.operators.revisions import latest_file_rows, latest_file_sums
+from tradeflow.operators.aggregates import TOTAL, dedupe_copies, yearly_totals
+from tradeflow.operators.revisions import latest_file_rows
 from tradeflow.plans.quality import faults
 from tradeflow.sources.sheets import trade_sheets, year_columns
 from tradeflow.workspace import new_job_dir
@@ -56,18 +56,24 @@ def fill_blanks_from_partners(spark: SparkSession, data_dir: str) -> DataFrame:
     it is: ``reported``, ``partner``, or ``none`` where both are blank.
     """
     wide = trade_sheets(spark, data_dir).where("reporter is not null and product_code is not null")
-    sums = latest_file_sums(_by_country(wide))
-    years = year_columns(sums)
+    years = year_columns(wide)
     exports = F.col("flow") == "export"
     sides = {"export": exports, "import": ~exports}
-    trades = sums.groupBy(
+    trade = ["exporter", "importer", "product_code"]
+    rows = _by_country(wide).select(
         F.when(exports, F.col("reporter")).otherwise(F.col("partner")).alias("exporter"),
         F.when(exports, F.col("partner")).otherwise(F.col("reporter")).alias("importer"),
-        "product_code",
-    ).agg(
-        *[F.bit_or(F.when(side, F.col("held"))).alias(f"{flow}_held") for flow, side in sides.items()],
-        *[F.max(F.when(side, F.col(c))).alias(f"{flow}_{y}") for flow, side in sides.items() for y, c in years],
+        "product_code", "flow", "source_file", "sheet_row", "published_at", "held", *[c for _, c in years],
     )
+    # The rows of both sides come together once and are sorted once.  They are added up in that
+    # order, since a hash table of nearly as many trades as rows wouldn't fit in memory.
+    counting = latest_file_rows(rows.repartition(*trade), ["flow", *trade])
+    both = Window.partitionBy(*reversed(trade))
+    sums = {f"{flow}_held": F.bit_or(F.when(side, F.col("held"))).over(both) for flow, side in sides.items()} | {
+        f"{flow}_{y}": F.sum(F.when(side, F.col(c))).over(both).cast(TOTAL) for flow, side in sides.items() for y, c in years
+    }
+    numbered = counting.withColumns(sums | {"number": F.row_number().over(both.orderBy("flow"))})
+    trades = numbered.where("number = 1").select(*trade, *sums)
     cells = [
         F.struct(
             F.lit(flow).alias("flow"),
