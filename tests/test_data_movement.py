@@ -29,6 +29,7 @@ def plans_of(spark, job, folder):
     ("export_specialisation", 7),
     ("revision_changes", 1),
     ("fill_blanks_from_partners", 1),
+    ("duplicate_partner_product_rows", 1),
 ])
 def test_no_step_shuffles_more_than_needed(spark, scratch, job, shuffles):
     plans = plans_of(spark, job, write_sheets(spark, scratch))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -113,17 +113,18 @@ def duplicate_partner_product_rows(spark: SparkSession, data_dir: str) -> DataFr
     """Partner and product pairs listed on more than one row of the same sheet.
 
     Copies of a row share its ``sheet_row``, so counting distinct row numbers
-    counts them once.
+    counts them once.  Pairs with a single row number are left out before
+    anything is counted, since there are nearly as many of them as rows.
     """
-    wide = trade_sheets(spark, data_dir)
-    return (
-        wide.groupBy("flow", "source_file", "partner", "product_code")
-        .agg(
-            F.countDistinct("sheet_row").alias("row_count"),
-            F.min("sheet_row").alias("first_row"),
-            F.max("sheet_row").alias("last_row"),
-        )
-        .where(F.col("row_count") >= 2)
+    pair = ["flow", "source_file", "partner", "product_code"]
+    rows = Window.partitionBy(*reversed(pair))
+    listed = trade_sheets(spark, data_dir).select(
+        *pair, "sheet_row", F.min("sheet_row").over(rows).alias("first_row"), F.max("sheet_row").over(rows).alias("last_row")
+    )
+    return listed.where("first_row < last_row").groupBy(*pair).agg(
+        F.countDistinct("sheet_row").alias("row_count"),
+        F.min("first_row").alias("first_row"),
+        F.max("last_row").alias("last_row"),
     )
 
 
