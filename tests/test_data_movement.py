@@ -32,6 +32,8 @@ def plans_of(spark, job, folder):
     ("duplicate_partner_product_rows", 1),
 ])
 def test_no_step_shuffles_more_than_needed(spark, scratch, job, shuffles):
+    files = spark.createDataFrame([], "file_path string, reporter string, content binary, published_at timestamp")
+    files.write.parquet(f"{scratch}/raw_workbooks.parquet")
     plans = plans_of(spark, job, write_sheets(spark, scratch))
     # Reports are planned with their reading steps; a job's largest step is its write.
     steps = [plan for plan in plans if "WriteFiles" in plan] or plans
