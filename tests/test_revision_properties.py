@@ -13,7 +13,7 @@ from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
 from tradeflow.plans import revisions
-from tradeflow.sources.buckets import latest_buckets
+from tradeflow.sources.buckets import latest_buckets, write_buckets
 from tradeflow.sources.sheets import EXPORT, IMPORT, sheet_schema
 
 COLUMNS = 3
@@ -109,3 +109,20 @@ def test_a_delivery_rewrites_only_buckets_it_has_rows_for(spark, scratch):
     assert sorted(after.values()) == [0] * 15 + [1]
     values = {(r["partner"], r["year"]): r["value"] for r in got.collect()}
     assert len(values) == 601 and values["Country 0", 2019] == 0 and values["Country 0", 2022] == 1
+
+
+def test_large_merges_are_shared_out_by_their_rows(spark, scratch, monkeypatch):
+    monkeypatch.setattr(revisions, "ROWS_A_TASK", 10)
+    tasks = []
+
+    def write(rows, *where):
+        tasks.append(rows.rdd.getNumPartitions())
+        write_buckets(rows, *where)
+
+    monkeypatch.setattr(revisions, "write_buckets", write)
+    rows = [(f"Country {i}", "0906", [i, None, 1], False) for i in range(400)]
+    for name, day in [("a", 0), ("b", 1)]:
+        folder = land(spark, f"{scratch}/{name}", [(name, day, 2019, rows)])
+        got = table_of(revisions.upsert_revised_workbooks(spark, folder, f"{scratch}/table"))
+        assert len(got) == 1200 and {file for _, file in got.values()} == {name}
+    assert tasks == [40, 80]  # the second merge also has the rows of the first

@@ -29,6 +29,8 @@ CURRENT_SCHEMA = (
 )
 DEFAULT_BUCKETS = 16
 """Into how many buckets a new current table is divided; an update rewrites those it has rows for."""
+ROWS_A_TASK = 100_000
+"""So many rows a task merges, however large a delivery is; sorting them takes some 60 MB of memory."""
 
 
 def merge_into_current(
@@ -47,15 +49,18 @@ def merge_into_current(
     spread = F.xxhash64(*key)
     sheets = sheets.drop("product").withColumn("bucket", F.pmod(spread, F.lit(buckets)).cast("int"))
     stored = latest_buckets(spark, table_dir, version)
-    touched = {row["bucket"] for row in sheets.select("bucket").distinct().collect()}
+    touched = {row["bucket"]: row["count"] for row in sheets.groupBy("bucket").count().collect()}
     if not touched:
         return
     if version is None:
         version = max(stored.values(), default=-1) + 1
-    old = read_buckets(spark, table_dir, {bucket: stored[bucket] for bucket in touched & stored.keys()})
+    old = read_buckets(spark, table_dir, {bucket: stored[bucket] for bucket in touched.keys() & stored.keys()})
     rows = sheets if old is None else sheets.unionByName(old, allowMissingColumns=True)
+    tasks = (sum(touched.values()) + (0 if old is None else old.count())) // ROWS_A_TASK
+    # Spark shares out what is small by itself, but merges larger parts than fit in memory.
+    number = [tasks] if tasks > spark.sparkContext.defaultParallelism else []
     # One shuffle serves both the merge, by key, and the files, by bucket.
-    rows = rows.withColumn("spread", spread).repartitionByRange("bucket", "spread")
+    rows = rows.withColumn("spread", spread).repartitionByRange(*number, "bucket", "spread")
     merged = merged_sheet_rows(rows, [*MERGE_KEY, "spread", "bucket"]).drop("spread")
     write_buckets(merged, table_dir, version, touched)
 
